@@ -1,0 +1,23 @@
+-- Both history runs: each target member's 30 most frequent active postings
+-- among valid clicks, bookmarks and replies, and among shown items.
+WITH targets AS (
+  SELECT DISTINCT user_id FROM target_members WHERE user_id IS NOT NULL
+), active AS (
+  SELECT DISTINCT item_id FROM postings WHERE active_during_test = '1' AND item_id IS NOT NULL
+), imp_lists AS (
+  SELECT user_id, list_filter(string_split(items, ','), lambda x: x <> '') AS toks FROM impressions
+), events AS (
+  SELECT 'hist_interactions' AS run, user_id, item_id FROM interactions
+  WHERE user_id IS NOT NULL AND item_id IS NOT NULL AND ts IS NOT NULL AND interaction_type IN (1, 2, 3)
+  UNION ALL
+  SELECT 'hist_impressions', user_id, CAST(t AS BIGINT) FROM (
+    SELECT user_id, unnest(toks) AS t FROM imp_lists
+    WHERE len(toks) > 0 AND NOT list_bool_or(list_transform(toks, lambda x: TRY_CAST(x AS BIGINT) IS NULL)))
+), counts AS (
+  SELECT run, user_id, item_id, CAST(count(*) AS DOUBLE) AS score FROM events
+  WHERE user_id IN (SELECT user_id FROM targets) AND item_id IN (SELECT item_id FROM active)
+  GROUP BY run, user_id, item_id
+)
+SELECT run, user_id, item_id, CAST(rank AS INTEGER) AS rank, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY run, user_id ORDER BY score DESC, item_id) AS rank FROM counts
+) WHERE rank <= 30
