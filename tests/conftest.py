@@ -63,9 +63,19 @@ def frames_equal(spark_df, oracle_pdf, keys, float_cols=(), tol=1e-6):
             diff = ((a.astype(float) - b.astype(float)).abs() > tol) & ~(a.isna() & b.isna())
             assert not diff.any(), (c, left[diff].head(), right[diff].head())
         else:
-            same = (a.astype(object).where(a.notna(), None).tolist()
-                    == b.astype(object).where(b.notna(), None).tolist())
-            if not same:
-                mism = [(i, x, y) for i, (x, y) in enumerate(zip(a.tolist(), b.tolist())) if x != y
-                        and not (x != x and y != y)]
-                assert not mism, (c, mism[:5])
+            xs, ys = [_plain(x) for x in a.tolist()], [_plain(y) for y in b.tolist()]
+            mism = [(i, x, y) for i, (x, y) in enumerate(zip(xs, ys)) if x != y]
+            assert not mism, (c, mism[:5])
+
+
+def _plain(v):
+    """Comparable form of a cell: arrays as tuples, NaN and None as None, numbers as Python numbers."""
+    if v is None:
+        return None
+    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
+    if isinstance(v, float) and v != v:
+        return None
+    return v
