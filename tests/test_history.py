@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from importlib import resources
-
 from rankloom.plans import history
+from rankloom.plans.sql_spec import FLAGSHIP_RECOMMENDATIONS, HISTORY_RECOMMENDATIONS
 from tests.conftest import duck_views, frames_equal, scale_dir
 
 
-def sql(name: str) -> str:
-    return resources.files("rankloom.plans").joinpath("sql", f"{name}.sql").read_text()
-
-
 def test_history_runs_match_sql(spark):
     d = scale_dir("0.01")
     got = history.history_recommendations(spark, d)
-    want = duck_views(d).execute(sql("history_runs")).df()
+    want = duck_views(d).execute(HISTORY_RECOMMENDATIONS).df()
     frames_equal(got, want, ["run", "user_id", "rank"], float_cols=["score"])
 
 
 def test_flagship_matches_sql(spark):
     d = scale_dir("0.01")
     got = history.flagship_recommendations(spark, d)
-    want = duck_views(d).execute(sql("flagship_recommendations")).df()
+    want = duck_views(d).execute(FLAGSHIP_RECOMMENDATIONS).df()
     frames_equal(got, want, ["user_id", "rank"], float_cols=["score"])
 
 
