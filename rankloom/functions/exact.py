@@ -1,9 +1,15 @@
-"""Exact score arithmetic.
+"""Exact score arithmetic in fixed point.
 
 Fused scores are sums of many small terms. Summing doubles in shuffle order
-can flip the order of two items whose exact sums tie, so every term is cast
-to a fixed-point decimal before it is summed and the total is turned back
-into a double only after ranking.
+can flip the order of two items whose exact sums tie, so every term is
+turned into a whole number of units of 10^-9 (a LONG) before it is summed.
+Long sums are exact, fast, and stay in generated code; scores become
+doubles only after ranking.
+
+Parameters such as ``3`` or ``0.00025`` are converted exactly and must have
+at most nine decimal places. Terms that are doubles by nature (a power, a
+ratio) are rounded half away from zero to the nearest unit, so equal terms
+always give equal sums.
 """
 
 from __future__ import annotations
@@ -12,19 +18,28 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-# 20 integer digits and 18 fractional digits: room for sums over many runs
-# of terms such as 3 - rank * 0.0001 or 18.9 * 1000 / N * weight.
-EXACT = DecimalType(38, 18)
+DIGITS = 9
+UNIT = 10 ** DIGITS
 
 
-def exact(value) -> Column:
-    """A literal or column as an exact decimal."""
-    if isinstance(value, Column):
-        return value.cast(EXACT)
-    return F.lit(Decimal(repr(value)) if isinstance(value, float) else Decimal(value)).cast(EXACT)
+def fixed(value) -> int:
+    """A parameter in units of 10^-9; raises if it has more than nine decimal places."""
+    scaled = Decimal(str(value)) * UNIT
+    if scaled != scaled.to_integral_value():
+        raise ValueError(f"{value!r} has more than {DIGITS} decimal places")
+    return int(scaled)
+
+
+def fixed_lit(value) -> Column:
+    return F.lit(fixed(value)).cast("long")
+
+
+def fixed_from_double(col: Column) -> Column:
+    """A double term rounded to the nearest 10^-9 unit, as a LONG."""
+    return F.round(col * F.lit(float(UNIT))).cast("long")
 
 
 def to_double(col: Column) -> Column:
-    return col.cast("double")
+    """A fixed-point LONG back to a double score."""
+    return col.cast("double") / F.lit(float(UNIT))

@@ -18,7 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.functions.exact import EXACT
+from rankloom.functions.exact import UNIT, fixed_from_double, fixed_lit, to_double
 from rankloom.operators.scoring import (score_by_evaluation, score_constant, score_exponential,
                                         score_linear)
 from rankloom.operators.topk import top_k_by_score
@@ -35,13 +35,13 @@ def colocate(runs: DataFrame) -> DataFrame:
 def fuse_terms(scored: DataFrame, how: str = "sum", k: int | None = 30) -> DataFrame:
     """Reduce the ``term`` column per ``(user_id, item_id)`` and keep the best ``k``.
 
-    ``how`` is ``sum`` (exact decimal sum) or ``max``. Scores are ranked as
-    exact decimals and only then turned into doubles.
+    ``how`` is ``sum`` or ``max`` of the fixed-point terms. Scores are ranked
+    as exact fixed-point numbers and only then turned into doubles.
     """
     agg = {"sum": F.sum("term"), "max": F.max("term")}[how]
-    fused = scored.groupBy("user_id", "item_id").agg(agg.cast(EXACT).alias("score"))
+    fused = scored.groupBy("user_id", "item_id").agg(agg.alias("score"))
     ranked = top_k_by_score(fused, k)
-    return ranked.select("user_id", "item_id", "rank", F.col("score").cast("double").alias("score"))
+    return ranked.select("user_id", "item_id", "rank", to_double(F.col("score")).alias("score"))
 
 
 def fuse_linear(runs: DataFrame, params: Mapping[str, tuple[float, float]], k: int | None = 30) -> DataFrame:
@@ -92,9 +92,9 @@ def fuse_interleave(runs: DataFrame, values: Mapping[str, float], k: int | None
     first = first_occurrences(colocate(runs)).where(F.col("run").isin(list(values)))
     value = None
     for run, v in values.items():
-        lit = F.lit(float(v))
+        lit = fixed_lit(v)
         value = F.when(F.col("run") == run, lit) if value is None else value.when(F.col("run") == run, lit)
-    worth = (value - (F.col("rank") - 1)).cast(EXACT)
+    worth = value - (F.col("rank").cast("long") - 1) * F.lit(UNIT)
     return fuse_terms(first.withColumn("term", worth), "max", k)
 
 
@@ -118,4 +118,4 @@ def fuse_scores(scored: DataFrame, weights: Mapping[str, float] | None, how: str
             w = F.when(F.col("run") == run, lit) if w is None else w.when(F.col("run") == run, lit)
         first = first.where(F.col("run").isin(list(weights or {})))
         term = w * F.col("score")
-    return fuse_terms(first.withColumn("term", term.cast(EXACT)), how, k)
+    return fuse_terms(first.withColumn("term", fixed_from_double(term)), how, k)

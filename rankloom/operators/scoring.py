@@ -1,7 +1,8 @@
 """Rank-based scorers: turn a ranked list into per-entry scores.
 
 All scorers take the long form ``run, user_id, item_id, rank`` and add a
-``term`` column, an exact decimal that fusers sum. Per-run parameters are
+``term`` column, an exact fixed-point LONG (see :mod:`rankloom.functions.exact`)
+that fusers sum. Per-run parameters are
 given as dictionaries keyed by run and become a CASE expression, so no join
 is needed and the whole step stays inside generated code.
 """
@@ -13,17 +14,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.exact import EXACT, exact
+from rankloom.functions.exact import fixed_from_double, fixed_lit
 
 
-def _by_run(params: Mapping[str, object], default=None) -> Column:
+def _by_run(params: Mapping[str, Column]) -> Column:
+    """CASE on ``run`` over per-run column expressions (NULL for other runs)."""
     expr = None
     for run, value in params.items():
-        lit = exact(value)
-        expr = F.when(F.col("run") == run, lit) if expr is None else expr.when(F.col("run") == run, lit)
-    if expr is None:
-        return F.lit(default).cast(EXACT)
-    return expr.otherwise(F.lit(default).cast(EXACT))
+        expr = F.when(F.col("run") == run, value) if expr is None else expr.when(F.col("run") == run, value)
+    return expr if expr is not None else F.lit(None)
 
 
 def score_linear(runs: DataFrame, params: Mapping[str, tuple[float, float]]) -> DataFrame:
@@ -31,29 +30,28 @@ def score_linear(runs: DataFrame, params: Mapping[str, tuple[float, float]]) ->
 
     A negative decay reverses a list. Runs missing from ``params`` are dropped.
     """
-    value = _by_run({r: p[0] for r, p in params.items()})
-    decay = _by_run({r: p[1] for r, p in params.items()})
-    term = (value - F.col("rank").cast(EXACT) * decay).cast(EXACT)
+    value = _by_run({r: fixed_lit(p[0]) for r, p in params.items()})
+    decay = _by_run({r: fixed_lit(p[1]) for r, p in params.items()})
+    term = value - F.col("rank").cast("long") * decay
     return runs.where(F.col("run").isin(list(params))).withColumn("term", term)
 
 
 def score_constant(runs: DataFrame, weights: Mapping[str, float]) -> DataFrame:
     """The same value for every entry of a run (a vote of that weight)."""
-    return runs.where(F.col("run").isin(list(weights))).withColumn("term", _by_run(weights))
+    term = _by_run({r: fixed_lit(w) for r, w in weights.items()})
+    return runs.where(F.col("run").isin(list(weights))).withColumn("term", term)
 
 
 def score_exponential(runs: DataFrame, params: Mapping[str, tuple[float, float]]) -> DataFrame:
     """``value ** (1 - decay * (rank - 1))``: rank 1 scores ``value``.
 
     A value of 1 scores 1 everywhere and a value below 1 rises with rank.
-    The power is computed in double precision and then fixed to a decimal so
-    that equal terms sum to equal totals.
+    The power is computed in double precision and then rounded to fixed
+    point so that equal terms sum to equal totals.
     """
-    value = {r: float(p[0]) for r, p in params.items()}
-    decay = {r: float(p[1]) for r, p in params.items()}
-    v = _by_run(value).cast("double")
-    d = _by_run(decay).cast("double")
-    term = F.pow(v, F.lit(1.0) - d * (F.col("rank") - 1).cast("double")).cast(EXACT)
+    v = _by_run({r: F.lit(float(p[0])) for r, p in params.items()})
+    d = _by_run({r: F.lit(float(p[1])) for r, p in params.items()})
+    term = fixed_from_double(F.pow(v, F.lit(1.0) - d * (F.col("rank") - 1).cast("double")))
     return runs.where(F.col("run").isin(list(params))).withColumn("term", term)
 
 
@@ -86,7 +84,7 @@ def score_by_evaluation(runs: DataFrame, scores: Mapping[str, float], curve: Dat
         last = F.max("rank").over(Window.partitionBy("run", "user_id"))
         entries = entries.withColumn("_last", last).where(F.col("rank") < F.col("_last")).drop("_last")
     first = entries.groupBy("run", "user_id", "item_id").agg(F.min("rank").alias("rank"))
-    s = _by_run(scores).cast("double")
+    s = _by_run({r: F.lit(float(v)) for r, v in scores.items()})
     base = s * F.lit(1000.0) / F.col("entries").cast("double")
     scored = first.join(sizes, "run")
     if curve is not None:
@@ -98,5 +96,5 @@ def score_by_evaluation(runs: DataFrame, scores: Mapping[str, float], curve: Dat
         term = base * F.col("weight")
     else:
         term = base
-    return scored.withColumn("term", term.cast(EXACT)).select("run", "user_id", "item_id", "rank",
-                                                               "term")
+    return scored.withColumn("term", fixed_from_double(term)).select("run", "user_id", "item_id", "rank",
+                                                                      "term")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.exact import EXACT
+from rankloom.functions.exact import fixed
 from rankloom.operators.fusion import colocate
 from rankloom.operators.metrics import metrics_from_hits, per_user_metrics, truth_sizes
 from rankloom.operators.topk import top_k
@@ -49,10 +49,8 @@ def grid_configs(runs: Sequence[str], values: Sequence[float] = (0, 1, 2),
 def config_table(spark: SparkSession, runs: Sequence[str],
                  configs: Sequence[tuple[int, list[float], list[float]]]) -> DataFrame:
     """``config_id, run, value, decay`` with one row per configuration and run."""
-    rows = [(cid, run, str(v), str(d)) for cid, vals, decs in configs for run, v, d in zip(runs, vals, decs)]
-    df = spark.createDataFrame(rows, "config_id int, run string, value string, decay string")
-    return df.select("config_id", "run", F.col("value").cast(EXACT).alias("value"),
-                     F.col("decay").cast(EXACT).alias("decay"))
+    rows = [(cid, run, fixed(v), fixed(d)) for cid, vals, decs in configs for run, v, d in zip(runs, vals, decs)]
+    return spark.createDataFrame(rows, "config_id int, run string, value long, decay long")
 
 
 def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int = 30,
@@ -71,7 +69,7 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
     marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))))
     expanded = marked.join(F.broadcast(configs), "run")
-    term = (F.col("value") - F.col("rank").cast(EXACT) * F.col("decay")).cast(EXACT)
+    term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
     fused = expanded.groupBy("config_id", "user_id", "item_id").agg(
         F.sum(term).alias("score"), F.max("hit").alias("hit"))
     top = top_k(fused, ["config_id", "user_id"], k, [F.col("score").desc(), F.col("item_id")])

@@ -20,10 +20,19 @@ REPORT_COUNTS = ["members", "postings", "test_users", "test_users_in_members", "
                  "active_interactions", "members_without_interactions", "members_without_impressions",
                  "members_with_nothing", "test_users_with_nothing"]
 
-# Relative standard error of the distinct-count sketches: a 2% bound is
-# four standard errors, and per-posting reach (5% bound) is ten.
-REPORT_RSD = 0.005
-REACH_RSD = 0.005
+# Size (log2 of the number of registers) of the HyperLogLog sketches.
+# A sketch keeps an exact list of hashed ids until it grows, so small sets
+# are counted almost exactly; past that its relative standard error is
+# about 1.04 / sqrt(2^lg_k): 0.4% at 16 for the report (2% bound) and 0.8%
+# at 14 for per-posting reach (5% bound), where one sketch per posting
+# must stay small. Sketches are binary values, so partial sketches merge
+# across partitions, and could be stored and merged across days.
+REPORT_LG_K = 16
+REACH_LG_K = 14
+
+
+def _distinct_estimate(col, lg_k: int) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
 
 
 def _ids(df: DataFrame, col: str) -> DataFrame:
@@ -147,30 +156,43 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
-def approx_dataset_report(spark: SparkSession, data_dir: str, rsd: float = REPORT_RSD) -> DataFrame:
-    """Sketch-based distinct counts of the report, each within 2% of the exact count."""
+def approx_dataset_report(spark: SparkSession, data_dir: str, lg_k: int = REPORT_LG_K) -> DataFrame:
+    """Sketch-based distinct counts of the report, each within 2% of the exact count.
+
+    Each table is scanned once with its sketches side by side in one
+    aggregate; sketches merge across partitions without shuffling ids.
+    """
     inputs = Inputs(spark, data_dir)
     inter = inputs.raw("interactions")
     shown = events.shown_items(inputs.raw("impressions"))
-    figures = [
-        _figure("members", F.approx_count_distinct("user_id", rsd), inputs.raw("members")),
-        _figure("members_with_interactions", F.approx_count_distinct("user_id", rsd), inter),
-        _figure("interacted_items", F.approx_count_distinct("item_id", rsd), inter),
-        _figure("shown_items", F.approx_count_distinct("item_id", rsd), shown),
-        _figure("member_item_pairs",
-                F.approx_count_distinct(F.when(F.col("user_id").isNotNull() & F.col("item_id").isNotNull(),
-                                               F.struct("user_id", "item_id")), rsd), inter),
-    ]
+    pair = F.when(F.col("user_id").isNotNull() & F.col("item_id").isNotNull(),
+                  F.xxhash64("user_id", "item_id"))
+    members = inputs.raw("members").agg(_distinct_estimate(F.col("user_id"), lg_k).alias("members"))
+    acts = inter.agg(_distinct_estimate(F.col("user_id"), lg_k).alias("members_with_interactions"),
+                     _distinct_estimate(F.col("item_id"), lg_k).alias("interacted_items"),
+                     _distinct_estimate(pair, lg_k).alias("member_item_pairs"))
+    shows = shown.agg(_distinct_estimate(F.col("item_id"), lg_k).alias("shown_items"))
+    rows = (members.select(F.lit("members").alias("metric"), F.col("members").alias("value"))
+            .unionByName(acts.select(F.explode(F.create_map(
+                F.lit("members_with_interactions"), F.col("members_with_interactions"),
+                F.lit("interacted_items"), F.col("interacted_items"),
+                F.lit("member_item_pairs"), F.col("member_item_pairs"))).alias("metric", "value")))
+            .unionByName(shows.select(F.lit("shown_items").alias("metric"), F.col("shown_items").alias("value"))))
     names = ["members", "members_with_interactions", "interacted_items", "shown_items", "member_item_pairs"]
-    return _pivot(figures, names).select(*[F.col(n).cast("double") for n in names])
+    return rows.agg(*[F.max(F.when(F.col("metric") == n, F.col("value"))).cast("double").alias(n)
+                      for n in names])
 
 
-def approx_posting_reach(spark: SparkSession, data_dir: str, rsd: float = REACH_RSD) -> DataFrame:
-    """Exact valid events per posting beside a sketch of its distinct members."""
+def approx_posting_reach(spark: SparkSession, data_dir: str, lg_k: int = REACH_LG_K) -> DataFrame:
+    """Exact valid events per posting beside a sketch estimate of its distinct members.
+
+    One partial-then-final aggregate: map tasks build per-posting sketches,
+    so only sketches (not member ids) cross the shuffle, whatever the skew.
+    """
     valid = Inputs(spark, data_dir).interactions
     return valid.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reach"))
+        _distinct_estimate(F.col("user_id"), lg_k).alias("reach"))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str,

@@ -126,6 +126,16 @@ def _dec(expr: str) -> str:
     return f"CAST({expr} AS DECIMAL(38, 18))"
 
 
+def _fixed(expr: str) -> str:
+    """A double term rounded half away from zero to a whole number of 10^-9 units, as the jobs round it."""
+    return f"CAST(round(({expr}) * 1000000000.0) AS BIGINT)"
+
+
+def _fixed_sum(expr: str) -> str:
+    """Exact sum of fixed-point terms, as a double score."""
+    return f"(sum({_fixed(expr)}) / 1000000000.0)"
+
+
 # ------------------------------------------------------------- history
 
 HISTORY_RECOMMENDATIONS = f"WITH {HISTORY} SELECT run, user_id, item_id, rank, score FROM hist"
@@ -245,7 +255,7 @@ RANK_AVERAGE_ENSEMBLE = f"WITH {TEN}\n{_top30('first', 'floor(sum(rank) / count(
 INTERLEAVE_ENSEMBLE = f"WITH {TEN}\n{_top30('first', 'max(30 - (rank - 1))')}"
 
 EXPONENTIAL_ENSEMBLE = f"""WITH {TEN}
-{_top30('first', "sum(" + _dec("pow(2.0, 1.0 - 0.0001 * (rank - 1))") + ")")}"""
+{_top30('first', _fixed_sum("pow(2.0, 1.0 - 0.0001 * (rank - 1))"))}"""
 
 _FLAT_VALUE = ("CASE WHEN run LIKE 'cf_%' THEN 1 WHEN run = 'hist_interactions' THEN 6 "
                "WHEN run = 'hist_impressions' THEN 5 ELSE 1 END")
@@ -269,16 +279,16 @@ FLAT_EVALUATION_ENSEMBLE = f"""WITH {TEN}, sizes_n AS (
   SELECT run, user_id, item_id, min(rank) AS rank FROM cut GROUP BY run, user_id, item_id
 ), terms AS (
   SELECT c.user_id, c.item_id,
-         {_dec("CAST(" + _EVAL_SCORE + " AS DOUBLE) * 1000.0 / CAST(s.n AS DOUBLE) * w.weight")} AS term
+         CAST(({_EVAL_SCORE}) AS DOUBLE) * 1000.0 / CAST(s.n AS DOUBLE) * w.weight AS term
   FROM cut_first c JOIN sizes_n s ON s.run = c.run JOIN rank_curve w ON w.rank = c.rank
 )
-{_top30('terms', 'sum(term)')}"""
+{_top30('terms', _fixed_sum('term'))}"""
 
 WEIGHTED_AVERAGE_ENSEMBLE = f"""WITH {SCORED}, sc_first AS (
   SELECT run, user_id, item_id, arg_min(score, position) AS score FROM scored
   WHERE item_id IS NOT NULL GROUP BY run, user_id, item_id
 ), n_runs AS (SELECT count(DISTINCT run) AS n FROM scored)
-{_top30('(SELECT f.*, 1.0 / n AS w FROM sc_first f, n_runs)', "sum(" + _dec("w * score") + ")")}"""
+{_top30('(SELECT f.*, CAST(1.0 AS DOUBLE) / n AS w FROM sc_first f, n_runs)', _fixed_sum("w * score"))}"""
 
 MAX_BLEND_ENSEMBLE = f"""WITH {SCORED}, sc_first AS (
   SELECT run, user_id, item_id, arg_min(score, position) AS score FROM scored
