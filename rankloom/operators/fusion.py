@@ -27,9 +27,14 @@ from rankloom.sources.runs import first_occurrences
 FUSED_COLUMNS = ["user_id", "item_id", "rank", "score"]
 
 
-def colocate(runs: DataFrame) -> DataFrame:
-    """Hash-partition run entries by member so every later step stays local."""
-    return runs.repartition("user_id")
+def colocate(runs: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition run entries by member so every later step stays local.
+
+    Without ``partitions`` adaptive execution may merge small partitions; a
+    caller that multiplies rows after this step (a parameter grid) passes an
+    explicit count so the expanded work stays spread over all tasks.
+    """
+    return runs.repartition(partitions, "user_id") if partitions else runs.repartition("user_id")
 
 
 def fuse_terms(scored: DataFrame, how: str = "sum", k: int | None = 30) -> DataFrame:

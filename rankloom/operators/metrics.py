@@ -46,27 +46,19 @@ def _ideal_dcg(n: Column, cutoff: int) -> Column:
                        lambda acc, r: acc + F.lit(1.0) / F.log(r.cast("double") + 1.0))
 
 
-def metrics_from_hits(members: DataFrame, hits: DataFrame, sizes: DataFrame, keys: Sequence[str],
-                      cutoff: int = 30) -> DataFrame:
-    """Per-member metrics from list members, hit ranks and truth sizes.
-
-    ``members``: ``<keys>, user_id`` (every member of every list, empty lists
-    included); ``hits``: ``<keys>, user_id, rank`` of first-occurrence hits;
-    ``sizes``: ``user_id, n``. Hit rows are few (at most the truth size per
-    member), so the running hit count is a small per-list window.
-    """
-    keys = list(keys)
-    w = Window.partitionBy(*keys, "user_id").orderBy("rank")
-    h = hits.withColumn("cum", F.row_number().over(w).cast("double"))
+def _hit_stats(hits: DataFrame, keys: Sequence[str], cutoff: int) -> list[Column]:
+    """Aggregates over hit rows carrying ``rank`` and ``cum`` (hits up to and including that rank)."""
     r = F.col("rank")
     aggs = [F.count_if(r <= k).alias(f"h{k}") for k in sorted(set(PRECISION_AT) | {cutoff})]
     aggs += [F.sum(F.when(r <= k, F.col("cum") / r.cast("double")).otherwise(0.0)).alias(f"aps{k}")
              for k in AP_AT]
     aggs.append(F.sum(F.when(r <= cutoff, F.lit(1.0) / F.log(r.cast("double") + 1.0))
                       .otherwise(0.0)).alias("dcg"))
-    stats = h.groupBy(*keys, "user_id").agg(*aggs)
-    scored = members.join(sizes, "user_id").join(stats, [*keys, "user_id"], "left").fillna(
-        0, subset=[c for c in stats.columns if c not in keys and c != "user_id"])
+    return aggs
+
+
+def _finish(stats: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
+    """Metric columns from per-member hit counts, AP sums, DCG and truth size ``n``."""
     n = F.col("n").cast("double")
     hk = {k: F.col(f"h{k}").cast("double") for k in sorted(set(PRECISION_AT) | {cutoff})}
     cols = {f"p{k}": hk[k] / F.lit(float(k)) for k in PRECISION_AT}
@@ -76,12 +68,50 @@ def metrics_from_hits(members: DataFrame, hits: DataFrame, sizes: DataFrame, key
         cols[f"ap{k}"] = F.col(f"aps{k}") / F.least(n, F.lit(float(k)))
     cols["dcg"] = F.col("dcg")
     cols["ndcg"] = F.col("dcg") / _ideal_dcg(F.col("n"), cutoff)
-    out = scored.select(*keys, "user_id", *[v.alias(k) for k, v in cols.items()])
+    out = stats.select(*keys, "user_id", *[v.alias(k) for k, v in cols.items()])
     challenge = (20.0 * (F.col("p2") + F.col("p4") + F.col("success").cast("double") + F.col("recall"))
                  + 10.0 * (F.col("p6") + F.col("p20")))
     return out.withColumn("challenge", challenge)
 
 
+def metrics_from_hits(members: DataFrame, hits: DataFrame, sizes: DataFrame, keys: Sequence[str],
+                      cutoff: int = 30) -> DataFrame:
+    """Per-member metrics from list members, hit ranks and truth sizes.
+
+    ``members``: ``<keys>, user_id`` (every member of every list, empty lists
+    included); ``hits``: ``<keys>, user_id, rank`` of first-occurrence hits;
+    ``sizes``: ``user_id, n``. Hit rows are few (at most the truth size per
+    member), so the running hit count is a small per-list window.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "user_id").orderBy("rank")
+    h = hits.withColumn("cum", F.row_number().over(w).cast("double"))
+    stats = h.groupBy(*keys, "user_id").agg(*_hit_stats(h, keys, cutoff))
+    counted = [c for c in stats.columns if c not in keys and c != "user_id"]
+    scored = (members.join(sizes, "user_id").join(stats, [*keys, "user_id"], "left")
+              .fillna(0, subset=counted))
+    return _finish(scored, keys, cutoff)
+
+
+def metrics_from_ranked(ranked: DataFrame, sizes: DataFrame, keys: Sequence[str], cutoff: int = 30) -> DataFrame:
+    """Per-member metrics of lists without repeats that carry ``hit`` and ``cum`` on every row.
+
+    ``ranked``: ``<keys>, user_id, rank, hit, cum`` where ``cum`` counts hits
+    up to and including the row's rank. One aggregate gives both the list
+    members and their hit statistics, so the lists are read once.
+    """
+    keys = list(keys)
+    only_hits = F.col("hit")
+    r = F.col("rank")
+    aggs = [F.count_if(only_hits & (r <= k)).alias(f"h{k}") for k in sorted(set(PRECISION_AT) | {cutoff})]
+    aggs += [F.sum(F.when(only_hits & (r <= k), F.col("cum") / r.cast("double")).otherwise(0.0)).alias(f"aps{k}")
+             for k in AP_AT]
+    aggs.append(F.sum(F.when(only_hits & (r <= cutoff), F.lit(1.0) / F.log(r.cast("double") + 1.0))
+                      .otherwise(0.0)).alias("dcg"))
+    stats = ranked.groupBy(*keys, "user_id").agg(*aggs)
+    return _finish(stats.join(sizes, "user_id"), keys, cutoff)
+
+
 def per_user_metrics(ranked: DataFrame, truth: DataFrame, keys: Sequence[str] = ("run",),
                      cutoff: int = 30) -> DataFrame:
     """Metrics of every member with truth in every list of ``ranked``.

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.exact import fixed
 from rankloom.operators.fusion import colocate
-from rankloom.operators.metrics import metrics_from_hits, per_user_metrics, truth_sizes
-from rankloom.operators.topk import top_k
+from rankloom.operators.metrics import metrics_from_ranked, per_user_metrics, truth_sizes
 from rankloom.sources.runs import first_occurrences
 
 
@@ -54,28 +53,36 @@ def config_table(spark: SparkSession, runs: Sequence[str],
 
 
 def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int = 30,
-                cutoff: int = 30) -> DataFrame:
+                cutoff: int = 30, partitions: int | None = None) -> DataFrame:
     """Challenge score of the linear fusion under every configuration, in one plan.
 
     Hits are marked once on the first-occurrence entries, which are then
-    hash-partitioned by member; the configuration table (a parameter table
-    of configurations times runs, built on the driver) is broadcast, and the
-    per-configuration sums, top-k windows and metrics all run inside that
-    member partitioning, so the expanded rows are never shuffled.
+    hash-partitioned by member into ``partitions`` parts (default: the
+    session's shuffle partitions, never merged, since the rows multiply
+    next). The configuration table, a parameter table of configurations
+    times runs built on the driver, is broadcast; the per-configuration sums,
+    the top-k window (which also counts hits cumulatively) and the metrics
+    all run inside the member partitioning, so expanded rows never shuffle
+    and are computed once.
 
     Returns ``config_id, competition_score``.
     """
+    spark = runs.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = first_occurrences(runs)
     marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
-    marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))))
+    marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), parts)
     expanded = marked.join(F.broadcast(configs), "run")
     term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
     fused = expanded.groupBy("config_id", "user_id", "item_id").agg(
         F.sum(term).alias("score"), F.max("hit").alias("hit"))
-    top = top_k(fused, ["config_id", "user_id"], k, [F.col("score").desc(), F.col("item_id")])
-    members = top.select("config_id", "user_id").distinct()
-    hits = top.where(F.col("hit")).select("config_id", "user_id", "rank")
-    per_user = metrics_from_hits(members, hits, truth_sizes(truth), ["config_id"], cutoff)
+    w = Window.partitionBy("config_id", "user_id").orderBy(F.col("score").desc(), F.col("item_id"))
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    top = (fused.select("config_id", "user_id", "hit",
+                        F.row_number().over(w).cast("int").alias("rank"),
+                        F.sum(F.col("hit").cast("int")).over(running).cast("double").alias("cum"))
+           .where(F.col("rank") <= k))
+    per_user = metrics_from_ranked(top, truth_sizes(truth), ["config_id"], cutoff)
     totals = per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
     ids = configs.select("config_id").distinct()
     return ids.join(totals, "config_id", "left").select(
