@@ -436,6 +436,217 @@ SAMPLE_TEST_USERS = f"""WITH {CLEAN_LISTS}, flags AS (
 SELECT user_id, cold, items FROM flags
 WHERE {_DRAW.format(seed=2016, col='user_id')} < CASE WHEN cold THEN 0.02505 ELSE 0.1157 END"""
 
+# ------------------------------------------------------------- profiles
+
+def _z(c: str) -> str:
+    """A raw field with exact 'NULL' read as '0'."""
+    return f"(CASE WHEN {c} = 'NULL' THEN '0' ELSE {c} END)"
+
+
+def _strict_list(c: str) -> str:
+    return (f"(CASE WHEN {_z(c)} = '' THEN []::BIGINT[] "
+            f"ELSE list_transform(string_split({_z(c)}, ','), lambda t: TRY_CAST(t AS BIGINT)) END)")
+
+
+def _lenient_list(c: str) -> str:
+    return (f"list_transform(list_filter(string_split({_z(c)}, ','), lambda t: t <> ''), "
+            f"lambda t: TRY_CAST(t AS BIGINT))")
+
+
+def _region(country: str, region: str) -> str:
+    return (f"(CASE WHEN {country} = 'de' THEN {region} WHEN {country} = 'at' THEN 18 "
+            f"WHEN {country} = 'non_dach' THEN 19 ELSE 17 END)")
+
+
+_MEMBER_INTS = ["discipline_id", "industry_id", "experience_n_entries_class", "experience_years_experience",
+                "experience_years_in_current"]
+
+MEMBER_TYPED = f"""m_rows AS (
+  SELECT user_id, min((jobroles, career_level, discipline_id, industry_id, country, region,
+                       experience_n_entries_class, experience_years_experience, experience_years_in_current,
+                       edu_degree, edu_fieldofstudies)) AS r
+  FROM members WHERE user_id IS NOT NULL GROUP BY user_id
+), m_raw AS (
+  SELECT user_id, r[1] AS jobroles, r[2] AS career_level, r[3] AS discipline_id, r[4] AS industry_id,
+         r[5] AS country, r[6] AS region, r[7] AS experience_n_entries_class,
+         r[8] AS experience_years_experience, r[9] AS experience_years_in_current, r[10] AS edu_degree,
+         r[11] AS edu_fieldofstudies
+  FROM m_rows
+), m_typed AS (
+  SELECT user_id, {_strict_list('jobroles')} AS jobroles,
+         CASE WHEN {_z('career_level')} IN ('', '0') THEN 3 ELSE TRY_CAST({_z('career_level')} AS INTEGER) END
+           AS career_level,
+         {', '.join(f"TRY_CAST({_z(c)} AS INTEGER) AS {c}" for c in _MEMBER_INTS)},
+         {_z('country')} AS country, TRY_CAST({_z('region')} AS INTEGER) AS region_given,
+         CASE WHEN {_z('edu_degree')} = '' THEN 0 ELSE TRY_CAST({_z('edu_degree')} AS INTEGER) END AS edu_degree,
+         {_strict_list('edu_fieldofstudies')} AS edu_fieldofstudies
+  FROM m_raw
+), m_ok AS (
+  SELECT * FROM m_typed WHERE NOT coalesce(list_bool_or(list_transform(jobroles, lambda x: x IS NULL)), false)
+    AND NOT coalesce(list_bool_or(list_transform(edu_fieldofstudies, lambda x: x IS NULL)), false)
+    AND career_level IS NOT NULL AND region_given IS NOT NULL AND edu_degree IS NOT NULL
+    AND {' AND '.join(f'{c} IS NOT NULL' for c in _MEMBER_INTS)})"""
+
+LOAD_MEMBER_PROFILES = f"""WITH {MEMBER_TYPED}
+SELECT user_id, jobroles, career_level, discipline_id, industry_id, country,
+       CAST({_region('country', 'region_given')} AS INTEGER) AS region,
+       experience_n_entries_class, experience_years_experience, experience_years_in_current, edu_degree,
+       edu_fieldofstudies
+FROM m_ok"""
+
+_POSTING_INTS = ["discipline_id", "industry_id", "employment", "active_during_test"]
+
+POSTING_TYPED = f"""p_rows AS (
+  SELECT item_id, min((title, career_level, discipline_id, industry_id, country, region, latitude, longitude,
+                       employment, tags, ts, active_during_test)) AS r
+  FROM postings WHERE item_id IS NOT NULL GROUP BY item_id
+), p_raw AS (
+  SELECT item_id, r[1] AS title, r[2] AS career_level, r[3] AS discipline_id, r[4] AS industry_id,
+         r[5] AS country, r[6] AS region, r[7] AS latitude, r[8] AS longitude, r[9] AS employment,
+         r[10] AS tags, r[11] AS ts, r[12] AS active_during_test
+  FROM p_rows
+), p_typed AS (
+  SELECT item_id, {_lenient_list('title')} AS title,
+         CASE WHEN {_z('career_level')} = '' THEN 3 ELSE TRY_CAST({_z('career_level')} AS INTEGER) END
+           AS career_level,
+         {', '.join(f"TRY_CAST({_z(c)} AS INTEGER) AS {c}" for c in _POSTING_INTS)},
+         {_z('country')} AS country, TRY_CAST({_z('region')} AS INTEGER) AS region_given,
+         TRY_CAST({_z('latitude')} AS DOUBLE) AS latitude, TRY_CAST({_z('longitude')} AS DOUBLE) AS longitude,
+         {_lenient_list('tags')} AS tags, TRY_CAST({_z('ts')} AS BIGINT) AS ts
+  FROM p_raw
+), p_ok AS (
+  SELECT * FROM p_typed WHERE NOT coalesce(list_bool_or(list_transform(title, lambda x: x IS NULL)), false)
+    AND NOT coalesce(list_bool_or(list_transform(tags, lambda x: x IS NULL)), false)
+    AND career_level IS NOT NULL AND region_given IS NOT NULL AND latitude IS NOT NULL
+    AND longitude IS NOT NULL AND ts IS NOT NULL AND {' AND '.join(f'{c} IS NOT NULL' for c in _POSTING_INTS)})"""
+
+LOAD_POSTINGS = f"""WITH {POSTING_TYPED}
+SELECT item_id, title, career_level, discipline_id, industry_id, country,
+       CAST({_region('country', 'region_given')} AS INTEGER) AS region, latitude, longitude, employment, tags, ts,
+       active_during_test
+FROM p_ok"""
+
+VALIDATE_RAW_TABLES = f"""WITH {MEMBER_TYPED}, {POSTING_TYPED}, c AS (
+  SELECT 'members' AS "table", 'repeat' AS "check", (SELECT count(*) FROM members) -
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM members)) AS rows, 1 AS o
+  UNION ALL SELECT 'members', 'unparsable',
+         (SELECT count(*) FROM m_typed) - (SELECT count(*) FROM m_ok), 2
+  UNION ALL SELECT 'postings', 'unparsable',
+         (SELECT count(*) FROM p_typed) - (SELECT count(*) FROM p_ok), 3
+  UNION ALL SELECT 'interactions', 'repeat', (SELECT count(*) FROM interactions) -
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM interactions)), 4
+  UNION ALL SELECT 'interactions', 'missing', (SELECT count(*) FROM interactions WHERE user_id IS NULL
+         OR item_id IS NULL OR interaction_type IS NULL OR ts IS NULL), 5
+  UNION ALL SELECT 'interactions', 'bad_type', (SELECT count(*) FROM interactions
+         WHERE interaction_type IS NOT NULL AND interaction_type NOT IN (1, 2, 3, 4)), 6
+  UNION ALL SELECT 'interactions', 'unknown_member', (SELECT count(*) FROM interactions i
+         WHERE NOT EXISTS (SELECT 1 FROM members m WHERE m.user_id = i.user_id)), 7
+  UNION ALL SELECT 'interactions', 'unknown_posting', (SELECT count(*) FROM interactions i
+         WHERE NOT EXISTS (SELECT 1 FROM postings p WHERE p.item_id = i.item_id)), 8
+  UNION ALL SELECT 'impressions', 'repeat', (SELECT count(*) FROM impressions) -
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM impressions)), 9
+  UNION ALL SELECT 'impressions', 'empty_list', (SELECT count(*) FROM impressions
+         WHERE len(list_filter(string_split(items, ','), lambda x: x <> '')) = 0), 10
+  UNION ALL SELECT 'submissions', 'repeat', (SELECT count(*) FROM submissions) -
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM submissions)), 11
+  UNION ALL SELECT 'submissions', 'blank_member', (SELECT count(*) FROM submissions WHERE user_id IS NULL), 12
+  UNION ALL SELECT 'holdout', 'empty_list', (SELECT count(*) FROM holdout
+         WHERE len(list_filter(string_split(items, ','), lambda x: x <> '')) = 0), 13
+)
+SELECT "table", "check", CAST(rows AS BIGINT) AS rows FROM c"""
+
+# ------------------------------------------------------------- stacks
+
+def _linear_layer(name: str, source: str, params: dict[str, tuple[str, str]]) -> str:
+    """One layer of the linear stack over ``source`` (run, user_id, item_id, rank) as CTE ``name``."""
+    value = "CASE run " + " ".join(f"WHEN '{r}' THEN {v}" for r, (v, _) in params.items()) + " END"
+    decay = "CASE run " + " ".join(f"WHEN '{r}' THEN {d}" for r, (_, d) in params.items()) + " END"
+    runs_in = ", ".join(f"'{r}'" for r in params)
+    return f"""{name}_first AS (
+  SELECT run, user_id, item_id, min(rank) AS rank FROM {source}
+  WHERE item_id IS NOT NULL AND run IN ({runs_in}) GROUP BY run, user_id, item_id
+), {name}_sum AS (
+  SELECT user_id, item_id,
+         sum({_dec(value)} - {_dec('rank')} * {_dec(decay)}) AS score
+  FROM {name}_first GROUP BY user_id, item_id
+), {name} AS (
+  SELECT user_id, item_id, CAST(rank AS INTEGER) AS rank, CAST(score AS DOUBLE) AS score FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY score DESC, item_id) AS rank FROM {name}_sum)
+  WHERE rank <= 30)"""
+
+
+_CF = ["cf_user_knn", "cf_item_knn", "cf_als", "cf_bpr", "cf_item_sim", "cf_cooccur"]
+
+LINEAR_STACK = f"""{TEN},
+{_linear_layer('l11', 'ten', {r: ('1', '0.0001') for r in _CF})},
+{_linear_layer('l12', 'ten', {'cb_tfidf': ('1', '0.0001'), 'cb_concepts': ('1', '0.00025')})},
+l2_in AS (
+  SELECT 'layer_1.1' AS run, user_id, item_id, rank FROM l11
+  UNION ALL SELECT 'layer_1.2', user_id, item_id, rank FROM l12
+),
+{_linear_layer('l2', 'l2_in', {'layer_1.1': ('1', '0.0001'), 'layer_1.2': ('1', '0.00015')})},
+l3_in AS (
+  SELECT run, user_id, item_id, rank FROM ten WHERE run IN ('hist_interactions', 'hist_impressions')
+  UNION ALL SELECT 'layer_2', user_id, item_id, rank FROM l2
+),
+{_linear_layer('l3', 'l3_in', {'hist_interactions': ('2', '0.0001'), 'hist_impressions': ('2', '-0.0001'),
+                               'layer_2': ('1', '0.0001')})}"""
+
+LAYERED_LINEAR_ENSEMBLE = f"WITH {LINEAR_STACK}\nSELECT user_id, item_id, rank, score FROM l3"
+
+LAYER_METRICS = f"""WITH {LINEAR_STACK}, {CLEAN.replace(ACTIVE + ', ', '', 1)}, lists AS (
+  SELECT run AS key, user_id, item_id, rank FROM ten
+  UNION ALL SELECT 'layer_1.1', user_id, item_id, rank FROM l11
+  UNION ALL SELECT 'layer_1.2', user_id, item_id, rank FROM l12
+  UNION ALL SELECT 'layer_2', user_id, item_id, rank FROM l2
+  UNION ALL SELECT 'layer_3', user_id, item_id, rank FROM l3
+), {METRICS}, stage_names AS (
+  SELECT unnest(['cf_user_knn', 'cf_item_knn', 'cf_als', 'cf_bpr', 'cf_item_sim', 'cf_cooccur', 'cb_tfidf',
+                 'cb_concepts', 'hist_interactions', 'hist_impressions', 'layer_1.1', 'layer_1.2', 'layer_2',
+                 'layer_3']) AS stage
+)
+SELECT n.stage, CAST(count(s.user_id) AS BIGINT) AS users, avg(s.recall) AS recall, avg(s.ndcg) AS ndcg,
+       CAST(coalesce(sum(s.challenge), 0) AS DOUBLE) AS competition_score
+FROM stage_names n LEFT JOIN scored s ON s.key = n.stage GROUP BY n.stage"""
+
+# ------------------------------------------------------------- sampling
+
+_TRAIN = f"""{CLEAN_LISTS}, test_flags AS (
+  SELECT k.user_id, k.items,
+         NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = k.user_id) AS cold FROM kept k
+), test AS (
+  SELECT user_id, cold, items FROM test_flags
+  WHERE {_DRAW.format(seed=2016, col='user_id')} < CASE WHEN cold THEN 0.02505 ELSE 0.1157 END
+), pool AS (
+  SELECT m.user_id, NOT EXISTS (SELECT 1 FROM interactions i WHERE i.user_id = m.user_id) AS cold
+  FROM (SELECT DISTINCT user_id FROM members WHERE user_id IS NOT NULL) m
+  WHERE m.user_id NOT IN (SELECT user_id FROM test)
+), cold_draw AS (
+  SELECT user_id, cold FROM (SELECT *, {_DRAW.format(seed=2017, col='user_id')} AS h FROM pool WHERE cold)
+  WHERE h < 0.016 ORDER BY h, user_id LIMIT 9000
+), warm_draw AS (
+  SELECT user_id, cold FROM (SELECT *, {_DRAW.format(seed=2018, col='user_id')} AS h FROM pool WHERE NOT cold)
+  WHERE h < 0.028 ORDER BY h, user_id LIMIT 21000
+), sampled AS (
+  SELECT user_id, 'train' AS role, cold FROM cold_draw
+  UNION ALL SELECT user_id, 'train', cold FROM warm_draw
+  UNION ALL SELECT user_id, 'test', cold FROM test
+)"""
+
+SAMPLE_TRAINING_USERS = f"WITH {_TRAIN}\nSELECT user_id, role, cold FROM sampled"
+
+SAMPLE_POSTINGS = f"""WITH {_TRAIN}, items AS (SELECT DISTINCT item_id FROM postings WHERE item_id IS NOT NULL
+), interacted AS (
+  SELECT DISTINCT item_id FROM interactions WHERE user_id IN (SELECT user_id FROM sampled)
+), in_truth AS (SELECT DISTINCT unnest(items) AS item_id FROM test)
+SELECT item_id, CASE WHEN item_id IN (SELECT item_id FROM interacted) THEN 'interacted'
+                     WHEN item_id IN (SELECT item_id FROM in_truth) THEN 'truth'
+                     ELSE 'sampled' END AS reason
+FROM items
+WHERE item_id IN (SELECT item_id FROM interacted) OR item_id IN (SELECT item_id FROM in_truth)
+   OR {_DRAW.format(seed=2019, col='item_id')} < 0.045"""
+
+
 # Query name -> statement, for the queries whose result the SQL states.
 BY_QUERY = {
     "history_recommendations": HISTORY_RECOMMENDATIONS,
@@ -475,4 +686,11 @@ BY_QUERY = {
     "run_statistics": RUN_STATISTICS,
     "metrics_by_segment": METRICS_BY_SEGMENT,
     "sample_test_users": SAMPLE_TEST_USERS,
+    "load_member_profiles": LOAD_MEMBER_PROFILES,
+    "load_postings": LOAD_POSTINGS,
+    "validate_raw_tables": VALIDATE_RAW_TABLES,
+    "layered_linear_ensemble": LAYERED_LINEAR_ENSEMBLE,
+    "layer_metrics": LAYER_METRICS,
+    "sample_training_users": SAMPLE_TRAINING_USERS,
+    "sample_postings": SAMPLE_POSTINGS,
 }
