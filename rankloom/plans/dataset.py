@@ -14,7 +14,7 @@ from rankloom.functions.hashing import unit_hash
 from rankloom.operators.sampling import capped_draw, stratified_draw
 from rankloom.plans.evaluation import cold_flags
 from rankloom.plans.inputs import Inputs
-from rankloom.session import job_folder
+from rankloom.session import job_folder, materialize
 from rankloom.sources.profiles import MEMBER_FIELDS, POSTING_FIELDS
 from rankloom.sources.truth import clean_truth_lists
 
@@ -113,8 +113,8 @@ def build_sample_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     inputs = Inputs(spark, data_dir)
     out = out_dir or job_folder(spark, "sample_dataset")
-    test = _test_members(inputs).checkpoint()
-    sampled = _training_members(inputs, test).checkpoint()
+    test = materialize(_test_members(inputs))
+    sampled = materialize(_training_members(inputs, test))
     postings = _sampled_postings(inputs, sampled, test)
     keep_users = sampled.select("user_id")
     exports = {

@@ -17,6 +17,7 @@ from rankloom.operators.metrics import per_user_metrics, summarize
 from rankloom.operators.stacking import (as_run, config_table, grid_configs, grid_search, list_score,
                                          rank_configurations, union_runs)
 from rankloom.plans.inputs import COLLABORATIVE_RUNS, CONTENT_RUNS, TEN_RUNS, Inputs
+from rankloom.session import materialize
 from rankloom.sources.runs import write_submissions
 
 # (value, decay) of every input, per layer of the linear stack.
@@ -180,7 +181,7 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
     for name, members, values in plan:
         _, _, winner = _best_of_layer(spark, runs, truth, members, {m: scores[m] for m in members},
                                       values, decays)
-        winner = winner.checkpoint()
+        winner = materialize(winner)
         if out_dir:
             write_submissions(winner.withColumn("run", F.lit(name)), out_dir, mode="append")
         runs = runs.unionByName(as_run(winner, name))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package: adaptive execution re-plans
 # joins and shuffle sizes at runtime and splits skewed partitions.
@@ -63,3 +64,18 @@ def job_folder(spark: SparkSession, job: str) -> str:
 def data_path(data_dir: str, table: str) -> str:
     """Location of one Parquet table in a data folder."""
     return f"{data_dir.rstrip('/')}/{table}.parquet"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The checkpoint files live in the shared checkpoint folder, so the result
+    survives the loss of the executors that computed it. ``df`` is persisted
+    while the checkpoint is written, so the plan runs once rather than once
+    for the count and again for the files.
+    """
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
