@@ -53,7 +53,7 @@ def linear_stack(inputs: Inputs, layers: Mapping[str, Mapping[str, tuple[float,
 def _write_layers(layers: Mapping[str, DataFrame], out_dir: str | None) -> None:
     if out_dir:
         for name, df in layers.items():
-            write_submissions(df.withColumn("run", F.lit(name)), out_dir, mode="append")
+            write_submissions(df.withColumn("run", F.lit(name)), out_dir)
 
 
 def layered_linear_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -183,7 +183,7 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
                                       values, decays)
         winner = materialize(winner)
         if out_dir:
-            write_submissions(winner.withColumn("run", F.lit(name)), out_dir, mode="append")
+            write_submissions(winner.withColumn("run", F.lit(name)), out_dir)
         runs = runs.unionByName(as_run(winner, name))
         result = winner
     return result

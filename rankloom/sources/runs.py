@@ -103,14 +103,16 @@ def submission_lines(runs: DataFrame) -> DataFrame:
                                  ",").alias("recommended_items")))
 
 
-def write_submissions(runs: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_submissions(runs: DataFrame, path: str) -> None:
     """Write one folder per run holding tab-separated ``user_id, recommended_items``.
 
     Every part file has the header line ``user_id<TAB>recommended_items``; empty
-    lists are written as empty fields, not as quotes.
+    lists are written as empty fields, not as quotes. Only the folders of the
+    runs being written are replaced, so writing several runs one after the
+    other, or writing a run again after a failure, leaves one copy of each.
     """
-    (submission_lines(runs).write.mode(mode).partitionBy("run")
-     .option("sep", "\t").option("header", True).option("emptyValue", "")
+    (submission_lines(runs).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run").option("sep", "\t").option("header", True).option("emptyValue", "")
      .option("quote", "\u0000").csv(path))
 
 

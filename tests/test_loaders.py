@@ -143,3 +143,13 @@ def test_similarity_lists(spark):
     assert not [r for r in got if r.id == 2]
     three = [r.neighbor_id for r in got if r.id == 3]
     assert three == list(range(1, 31))
+
+
+def test_submission_writes_replace_only_their_runs(spark, scratch_dir):
+    a = runs.ranked_runs(spark.createDataFrame([("a", 1, "1,2")], "run string, user_id bigint, recommended_items string"))
+    b = runs.ranked_runs(spark.createDataFrame([("b", 1, "3")], "run string, user_id bigint, recommended_items string"))
+    runs.write_submissions(a, scratch_dir)
+    runs.write_submissions(b, scratch_dir)
+    runs.write_submissions(a, scratch_dir)  # written again, as after a retry
+    back = lists(runs.ranked_runs(runs.read_submissions(spark, scratch_dir)))
+    assert back == {("a", 1): [(1, 1), (2, 2)], ("b", 1): [(3, 1)]}
