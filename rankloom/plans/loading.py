@@ -7,7 +7,7 @@ table as Parquet under ``out_dir/<table>`` and rejected rows under
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.plans.inputs import Inputs
@@ -107,8 +107,12 @@ def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (inputs.raw("tag_counts").where(F.col("user_id").isNotNull())
               .join(inputs.targets, "user_id", "left_semi")
               .groupBy("user_id", "tag").agg(F.max("count").alias("count")))
-    top = F.max("count").over(Window.partitionBy("user_id"))
-    weighted = counts.withColumn("top", top).select(
+    # Each member's largest count comes from a partial-then-final aggregate
+    # (one row per member) joined back, so a member with a huge number of
+    # tags is never gathered into one task; the join's large side can be
+    # split by adaptive skew handling.
+    top = counts.groupBy("user_id").agg(F.max("count").alias("top"))
+    weighted = counts.join(top, "user_id").select(
         "user_id", "tag", F.try_divide(F.col("count").cast("double"), F.col("top").cast("double"))
         .alias("weight"))
     return inputs.targets.join(weighted, "user_id", "left").select("user_id", "tag", "weight")
