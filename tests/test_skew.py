@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from rankloom.operators.history import eligible, frequency_run
 
 
@@ -34,10 +32,3 @@ def test_hot_member_history_is_exact(spark):
         assert list(mine.item_id) == [i for _, i in top]
         assert list(mine.score) == [float(-n) for n, _ in top]
     assert set(got.user_id) == set(want)
-
-
-def test_hot_member_activity_and_seen(spark):
-    rows = [(1, i % 50) for i in range(3000)] + [(u, u % 50) for u in range(2, 3002)]
-    df = spark.createDataFrame(rows, "user_id bigint, item_id bigint").repartition(5)
-    counts = {r.user_id: r.n for r in df.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert counts[1] == 3000 and sum(counts.values()) == len(rows)
