@@ -147,8 +147,11 @@ def _best_of_layer(spark: SparkSession, runs: DataFrame, truth: DataFrame, names
 def select_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Layer 1.1's best linear configuration if it strictly beats the evaluation-weighted fusion."""
     inputs = Inputs(spark, data_dir)
+    # The layer's runs and the truth feed the search and both candidates: compute them once.
+    layer_runs = materialize(inputs.learner_runs.where(F.col("run").isin(COLLABORATIVE_RUNS)))
+    truth = materialize(inputs.truth)
     variant, config_id, lists = _best_of_layer(
-        spark, inputs.learner_runs, inputs.truth, COLLABORATIVE_RUNS, EVALUATION_LAYERS["layer_1.1"],
+        spark, layer_runs, truth, COLLABORATIVE_RUNS, EVALUATION_LAYERS["layer_1.1"],
         (0, 1, 2), (0.001, 0.0015, 0.002))
     return lists.select(F.lit(variant).alias("variant"), F.lit(config_id).cast("int").alias("config_id"),
                         "user_id", "item_id", "rank")
@@ -164,8 +167,9 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
     thousands.
     """
     inputs = Inputs(spark, data_dir)
-    truth = inputs.truth
-    runs = inputs.ten_runs().unionByName(inputs.run(baseline))
+    # Every layer's search reads these; compute them once instead of once per job.
+    truth = materialize(inputs.truth)
+    runs = materialize(inputs.ten_runs().unionByName(inputs.run(baseline)))
     decays = (0.001, 0.0015, 0.002)
     plan = [
         ("layer_1.1", COLLABORATIVE_RUNS, (0, 1, 2)),
@@ -173,7 +177,8 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
         ("layer_2", ["layer_1.1", "layer_1.2"], (0, 1)),
         ("layer_3", ["hist_interactions", "hist_impressions", "layer_2", baseline], (0, 1, 2)),
     ]
-    baseline_score = list_score(inputs.run(baseline).select("user_id", "item_id", "rank"), truth).first()[0]
+    baseline_score = list_score(runs.where(F.col("run") == baseline).select("user_id", "item_id", "rank"),
+                                truth).first()[0]
     scores = {**EVALUATION_LAYERS["layer_1.1"], **EVALUATION_LAYERS["layer_1.2"],
               **EVALUATION_LAYERS["layer_2"], **EVALUATION_LAYERS["layer_3"],
               baseline: baseline_score / 1000.0}
