@@ -54,15 +54,22 @@ def evaluate_runs_leaderboard(spark: SparkSession, data_dir: str, out_dir: str |
     """
     inputs = Inputs(spark, data_dir)
     fresh = _summary(inputs).select(F.col("run").alias("name"), *[c for c in LEDGER_COLUMNS if c != "name"])
-    ledger = inputs.raw("results_ledger").select(*LEDGER_COLUMNS)
-    kept = ledger.join(fresh.select("name"), "name", "left_anti")
-    merged = kept.unionByName(fresh.select(*LEDGER_COLUMNS))
+    merged = upsert_ledger(inputs.raw("results_ledger"), fresh)
     if out_dir:
         (merged.orderBy(F.col("recall").desc(), F.col("name")).coalesce(1).write.mode("overwrite")
          .option("header", True).csv(f"{out_dir}/results_ledger"))
     return merged
 
 
+def upsert_ledger(ledger: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Ledger rows whose name has no fresh entry, plus the fresh entries (one per name).
+
+    Upserting the same entries into the result again gives the same rows.
+    """
+    kept = ledger.select(*LEDGER_COLUMNS).join(fresh.select("name"), "name", "left_anti")
+    return kept.unionByName(fresh.select(*LEDGER_COLUMNS))
+
+
 def perfect_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The truth scored against itself: the best metrics any run could reach."""
     inputs = Inputs(spark, data_dir)

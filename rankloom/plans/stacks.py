@@ -153,8 +153,10 @@ def select_best_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     variant, config_id, lists = _best_of_layer(
         spark, layer_runs, truth, COLLABORATIVE_RUNS, EVALUATION_LAYERS["layer_1.1"],
         (0, 1, 2), (0.001, 0.0015, 0.002))
-    return lists.select(F.lit(variant).alias("variant"), F.lit(config_id).cast("int").alias("config_id"),
-                        "user_id", "item_id", "rank")
+    # The winner is kept in the shared checkpoint folder for the next layer to read.
+    return materialize(lists.select(F.lit(variant).alias("variant"),
+                                    F.lit(config_id).cast("int").alias("config_id"),
+                                    "user_id", "item_id", "rank"))
 
 
 def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "pop_baseline",
