@@ -158,3 +158,37 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("challenge").alias("competition_score")).select(
         "run", "segment", F.col("users").cast("bigint"), "recall", "ndcg",
         F.col("competition_score").cast("double"))
+
+
+def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue coverage of each submitted run.
+
+    Per run: members, entries, distinct items, distinct active items, the
+    share of the active postings it recommends anywhere (``catalog_coverage``)
+    and the share of its entries that name inactive or unknown postings. A
+    run can score well while recommending a handful of popular postings to
+    everyone; coverage shows that.
+    """
+    inputs = Inputs(spark, data_dir)
+    runs = inputs.learner_runs
+    active = inputs.active
+    entries = (runs.where(F.col("item_id").isNotNull())
+               .join(active.withColumn("active", F.lit(True)), "item_id", "left"))
+    per_run = entries.groupBy("run").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("item_id").alias("distinct_items"),
+        F.count_distinct(F.when(F.col("active"), F.col("item_id"))).alias("active_items"),
+        F.count_if(F.col("active").isNull()).alias("inactive_entries"))
+    members = run_members(runs).groupBy("run").agg(F.count(F.lit(1)).alias("users"))
+    # One number: the size of the active catalogue.
+    n_active = active.count()
+    totals = per_run.join(members, "run", "right").withColumn("n_active", F.lit(n_active))
+    return totals.select(
+        "run", F.col("users").cast("bigint"),
+        F.coalesce("entries", F.lit(0)).cast("bigint").alias("entries"),
+        F.coalesce("distinct_items", F.lit(0)).cast("bigint").alias("distinct_items"),
+        F.coalesce("active_items", F.lit(0)).cast("bigint").alias("active_items"),
+        F.try_divide(F.coalesce("active_items", F.lit(0)).cast("double"), F.col("n_active").cast("double"))
+        .alias("catalog_coverage"),
+        F.try_divide(F.col("inactive_entries").cast("double"), F.col("entries").cast("double"))
+        .alias("inactive_entry_share"))

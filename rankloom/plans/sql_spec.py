@@ -647,6 +647,23 @@ WHERE item_id IN (SELECT item_id FROM interacted) OR item_id IN (SELECT item_id
    OR {_DRAW.format(seed=2019, col='item_id')} < 0.045"""
 
 
+RUN_COVERAGE = f"""WITH {ACTIVE}, {RUNS}, e AS (
+  SELECT r.run, r.item_id, r.item_id IN (SELECT item_id FROM active) AS is_active FROM runs r
+  WHERE r.item_id IS NOT NULL
+), per_run AS (
+  SELECT run, count(*) AS entries, count(DISTINCT item_id) AS distinct_items,
+         count(DISTINCT item_id) FILTER (WHERE is_active) AS active_items,
+         count(*) FILTER (WHERE NOT is_active) AS inactive_entries
+  FROM e GROUP BY run
+), members AS (SELECT run, count(DISTINCT user_id) AS users FROM runs GROUP BY run)
+SELECT m.run, CAST(m.users AS BIGINT) AS users, CAST(coalesce(p.entries, 0) AS BIGINT) AS entries,
+       CAST(coalesce(p.distinct_items, 0) AS BIGINT) AS distinct_items,
+       CAST(coalesce(p.active_items, 0) AS BIGINT) AS active_items,
+       coalesce(p.active_items, 0) / nullif((SELECT count(*) FROM active), 0) AS catalog_coverage,
+       CAST(p.inactive_entries AS DOUBLE) / nullif(p.entries, 0) AS inactive_entry_share
+FROM members m LEFT JOIN per_run p ON p.run = m.run"""
+
+
 # Query name -> statement, for the queries whose result the SQL states.
 BY_QUERY = {
     "history_recommendations": HISTORY_RECOMMENDATIONS,
@@ -693,4 +710,5 @@ BY_QUERY = {
     "layer_metrics": LAYER_METRICS,
     "sample_training_users": SAMPLE_TRAINING_USERS,
     "sample_postings": SAMPLE_POSTINGS,
+    "run_coverage": RUN_COVERAGE,
 }

@@ -12,11 +12,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankloom.operators import fusion
 from rankloom.operators.fusion import fuse_evaluation, fuse_linear
 from rankloom.operators.metrics import per_user_metrics, summarize
 from rankloom.operators.stacking import (as_run, config_table, grid_configs, grid_search, list_score,
                                          rank_configurations, union_runs)
-from rankloom.plans.inputs import COLLABORATIVE_RUNS, CONTENT_RUNS, TEN_RUNS, Inputs
+from rankloom.plans.ensembles import EVALUATION_SCORES, FLAT_LINEAR_PARAMS
+from rankloom.plans.inputs import COLLABORATIVE_RUNS, CONTENT_RUNS, HISTORY_RUNS, TEN_RUNS, Inputs
 from rankloom.session import materialize
 from rankloom.sources.runs import write_submissions
 
@@ -194,3 +196,33 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
         runs = runs.unionByName(as_run(winner, name))
         result = winner
     return result
+
+
+def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
+    """Every ensemble method scored against the held-out truth, one row per method.
+
+    Methods: plain and weighted voting, rank averaging, interleaving, the
+    single-layer linear and evaluation-weighted fusions, and layer 3 of the
+    linear and evaluation-weighted stacks. All fused lists are stacked under a
+    ``method`` key and scored in one plan with one join to the truth, so the
+    table compares methods on exactly the same members and truth.
+    """
+    inputs = Inputs(spark, data_dir)
+    runs = inputs.ten_runs()
+    curve = inputs.raw("rank_curve")
+    methods = {
+        "voting": fusion.fuse_votes(runs, {r: 1 for r in TEN_RUNS}),
+        "weighted_voting": fusion.fuse_votes(runs, {r: (4 if r in HISTORY_RUNS else 1) for r in TEN_RUNS}),
+        "rank_average": fusion.fuse_rank_average(runs),
+        "interleave": fusion.fuse_interleave(runs, {r: 30 for r in TEN_RUNS}),
+        "flat_linear": fusion.fuse_linear(runs, FLAT_LINEAR_PARAMS),
+        "flat_evaluation": fusion.fuse_evaluation(runs, EVALUATION_SCORES, curve),
+        "layered_linear": layered_linear_ensemble(spark, data_dir),
+        "layered_evaluation": layered_evaluation_ensemble(spark, data_dir),
+    }
+    lists = union_runs([df.select(F.lit(name).alias("method"), "user_id", "item_id", "rank")
+                        for name, df in methods.items()])
+    per_user = per_user_metrics(lists, inputs.truth, ["method"], cutoff)
+    names = spark.createDataFrame([(m,) for m in methods], "method string")
+    s = summarize(per_user, names, ["method"])
+    return s.select("method", "users", "recall", "ndcg", "competition_score")

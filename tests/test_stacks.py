@@ -66,3 +66,19 @@ def test_layered_linear_is_fusion_of_layer_outputs(spark):
     got = layers["layer_3"].toPandas().sort_values(["user_id", "rank"])
     assert got[["user_id", "item_id", "rank"]].reset_index(drop=True).equals(
         again[["user_id", "item_id", "rank"]].reset_index(drop=True))
+
+
+def test_ensemble_results_match_each_method_scored_alone(spark):
+    from rankloom.plans import ensembles
+    d = scale_dir("0.01")
+    inputs = Inputs(spark, d)
+    table = stacks.ensemble_results(spark, d).toPandas().set_index("method")
+    assert list(table.index) == ["voting", "weighted_voting", "rank_average", "interleave", "flat_linear",
+                                 "flat_evaluation", "layered_linear", "layered_evaluation"]
+    alone = {
+        "voting": ensembles.voting_ensemble(spark, d),
+        "flat_evaluation": ensembles.flat_evaluation_ensemble(spark, d),
+        "layered_linear": stacks.layered_linear_ensemble(spark, d),
+    }
+    for method, df in alone.items():
+        assert table.loc[method, "competition_score"] == pytest.approx(list_score(df, inputs.truth).first()[0])
