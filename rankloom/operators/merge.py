@@ -56,10 +56,22 @@ def splice(primary: DataFrame, secondary: DataFrame, n: int = 20, m: int = 10) -
     return keep_members(merged, _members(primary, secondary)).select("user_id", "item_id", "rank")
 
 
-def drop_seen(run: DataFrame, seen: DataFrame, head: int = 50) -> DataFrame:
-    """Remove seen items from the first ``head`` entries, keep order and repeats, renumber from 1."""
+def drop_seen(run: DataFrame, seen: DataFrame | list[DataFrame], head: int = 50) -> DataFrame:
+    """Remove seen items from the first ``head`` entries, keep order and repeats, renumber from 1.
+
+    ``seen`` is one or more ``user_id, item_id`` tables (repeats allowed). Each
+    is first cut to the run's own (member, item) pairs with a semi join, whose
+    small side the planner can broadcast, so the full event history is never
+    shuffled just to drop a few entries per member.
+    """
     entries = run.where(F.col("item_id").isNotNull() & (F.col("rank") <= head))
-    kept = entries.join(seen, ["user_id", "item_id"], "left_anti")
+    pairs = entries.select("user_id", "item_id").distinct()
+    sources = seen if isinstance(seen, list) else [seen]
+    hit = None
+    for src in sources:
+        part = src.select("user_id", "item_id").join(pairs, ["user_id", "item_id"], "left_semi")
+        hit = part if hit is None else hit.unionByName(part)
+    kept = entries.join(hit, ["user_id", "item_id"], "left_anti")
     renumbered = top_k(kept.withColumnRenamed("rank", "src_rank"), ["user_id"], None,
                        [F.col("src_rank")]).select("user_id", "item_id", "rank")
     return keep_members(renumbered, _members(run)).select("user_id", "item_id", "rank")

@@ -60,11 +60,16 @@ def seen_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return seen_pairs(Inputs(spark, data_dir))
 
 
-def seen_pairs(inputs: Inputs) -> DataFrame:
-    raw = inputs.raw("interactions")
-    acted = raw.select("user_id", "item_id").where(
+def seen_sources(inputs: Inputs) -> list[DataFrame]:
+    """Interaction pairs of any type and shown items, repeats included."""
+    acted = inputs.raw("interactions").select("user_id", "item_id").where(
         F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    return acted.unionByName(inputs.shown).distinct()
+    return [acted, inputs.shown]
+
+
+def seen_pairs(inputs: Inputs) -> DataFrame:
+    acted, shown = seen_sources(inputs)
+    return acted.unionByName(shown).distinct()
 
 
 def member_activity(spark: SparkSession, data_dir: str) -> DataFrame:
