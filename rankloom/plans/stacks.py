@@ -137,12 +137,13 @@ def _best_of_layer(spark: SparkSession, runs: DataFrame, truth: DataFrame, names
     table, _ = _grid(spark, layer_runs, truth, names, values, decays)
     # One row: the position-1 configuration of a table with one row per configuration.
     best = table.where(F.col("position") == 1).first()
-    linear = fuse_linear(layer_runs, {r: (v, d) for r, v, d in zip(names, best.value_list, best.decay_list)})
     evaluation = fuse_evaluation(layer_runs, eval_scores, None, max_rank=None, keep_last=True)
-    lin_score = round(list_score(linear, truth).first()[0], 6)
+    # The grid already scored the winning configuration's lists.
+    lin_score = round(best.competition_score, 6)
     ev_score = round(list_score(evaluation, truth).first()[0], 6)
     if lin_score > ev_score:
-        return "linear", best.config_id, linear
+        params = {r: (v, d) for r, v, d in zip(names, best.value_list, best.decay_list)}
+        return "linear", best.config_id, fuse_linear(layer_runs, params)
     return "evaluation", None, evaluation
 
 
