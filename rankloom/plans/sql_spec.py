@@ -609,6 +609,34 @@ SELECT n.stage, CAST(count(s.user_id) AS BIGINT) AS users, avg(s.recall) AS reca
        CAST(coalesce(sum(s.challenge), 0) AS DOUBLE) AS competition_score
 FROM stage_names n LEFT JOIN scored s ON s.key = n.stage GROUP BY n.stage"""
 
+def _evaluation_layer(name: str, source: str, scores: dict[str, str]) -> str:
+    """Evaluation-weighted fusion of ``source`` as CTE ``name``: s * 1000 / N * w(rank), last entry dropped."""
+    s_case = "CASE c.run " + " ".join(f"WHEN '{r}' THEN {v}" for r, v in scores.items()) + " END"
+    runs_in = ", ".join(f"'{r}'" for r in scores)
+    return f"""{name}_in AS (SELECT * FROM {source} WHERE run IN ({runs_in})
+), {name}_n AS (SELECT run, count(item_id) AS n FROM {name}_in GROUP BY run
+), {name}_cut AS (
+  SELECT * FROM (SELECT *, max(rank) OVER (PARTITION BY run, user_id) AS last FROM {name}_in
+                 WHERE item_id IS NOT NULL AND rank <= 30)
+  WHERE rank < last
+), {name}_first AS (
+  SELECT run, user_id, item_id, min(rank) AS rank FROM {name}_cut GROUP BY run, user_id, item_id
+), {name}_terms AS (
+  SELECT c.user_id, c.item_id,
+         CAST(({s_case}) AS DOUBLE) * 1000.0 / CAST(s.n AS DOUBLE) * w.weight AS term
+  FROM {name}_first c JOIN {name}_n s ON s.run = c.run JOIN rank_curve w ON w.rank = c.rank
+), {name} AS (
+  {_top30(name + '_terms', _fixed_sum('term'))})"""
+
+
+LAYERED_EVALUATION_ENSEMBLE = f"""WITH {LINEAR_STACK}, e3_src AS (
+  SELECT run, user_id, item_id, rank FROM ten WHERE run IN ('hist_interactions', 'hist_impressions')
+  UNION ALL SELECT 'layer_2', user_id, item_id, rank FROM l2
+),
+{_evaluation_layer('e3', 'e3_src', {'hist_interactions': '82', 'hist_impressions': '116', 'layer_2': '52'})}
+SELECT user_id, item_id, rank, score FROM e3"""
+
+
 # ------------------------------------------------------------- sampling
 
 _TRAIN = f"""{CLEAN_LISTS}, test_flags AS (
@@ -711,4 +739,5 @@ BY_QUERY = {
     "sample_training_users": SAMPLE_TRAINING_USERS,
     "sample_postings": SAMPLE_POSTINGS,
     "run_coverage": RUN_COVERAGE,
+    "layered_evaluation_ensemble": LAYERED_EVALUATION_ENSEMBLE,
 }

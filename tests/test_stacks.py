@@ -82,3 +82,12 @@ def test_ensemble_results_match_each_method_scored_alone(spark):
     }
     for method, df in alone.items():
         assert table.loc[method, "competition_score"] == pytest.approx(list_score(df, inputs.truth).first()[0])
+
+
+def test_tuned_stack_lists_are_well_formed(spark):
+    d = scale_dir("0.001")
+    pdf = stacks.tuned_stack_ensemble(spark, d).toPandas()
+    assert list(pdf.columns) == ["user_id", "item_id", "rank", "score"]
+    for _, g in pdf.groupby("user_id"):
+        assert sorted(g["rank"]) == list(range(1, len(g) + 1))
+        assert g["item_id"].is_unique and len(g) <= 30
