@@ -40,21 +40,29 @@ EVALUATION_LAYERS = {
 }
 
 
-def linear_stack(inputs: Inputs, layers: Mapping[str, Mapping[str, tuple[float, float]]] = LINEAR_LAYERS
-                 ) -> dict[str, DataFrame]:
-    """All four layer outputs of the linear stack, ``user_id, item_id, rank, score`` each."""
-    runs = inputs.ten_runs()
-    l11 = fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.1"]))), layers["layer_1.1"])
-    l12 = fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.2"]))), layers["layer_1.2"])
-    l2 = fuse_linear(union_runs([as_run(l11, "layer_1.1"), as_run(l12, "layer_1.2")]), layers["layer_2"])
+def linear_stack(inputs: Inputs, layers: Mapping[str, Mapping[str, tuple[float, float]]] = LINEAR_LAYERS,
+                 keep: bool = False) -> dict[str, DataFrame]:
+    """All four layer outputs of the linear stack, ``user_id, item_id, rank, score`` each.
+
+    With ``keep`` the input runs and every layer are materialised in the
+    shared checkpoint folder as they are built, for callers that read each
+    layer several times (each lower layer feeds the next one and a report).
+    """
+    hold = materialize if keep else (lambda df: df)
+    runs = hold(inputs.ten_runs())
+    l11 = hold(fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.1"]))), layers["layer_1.1"]))
+    l12 = hold(fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.2"]))), layers["layer_1.2"]))
+    l2 = hold(fuse_linear(union_runs([as_run(l11, "layer_1.1"), as_run(l12, "layer_1.2")]), layers["layer_2"]))
     top_inputs = [runs.where(F.col("run") == r) for r in layers["layer_3"] if r != "layer_2"]
-    l3 = fuse_linear(union_runs(top_inputs + [as_run(l2, "layer_2")]), layers["layer_3"])
-    return {"layer_1.1": l11, "layer_1.2": l12, "layer_2": l2, "layer_3": l3}
+    l3 = hold(fuse_linear(union_runs(top_inputs + [as_run(l2, "layer_2")]), layers["layer_3"]))
+    return {"layer_1.1": l11, "layer_1.2": l12, "layer_2": l2, "layer_3": l3, "runs": runs}
 
 
 def _write_layers(layers: Mapping[str, DataFrame], out_dir: str | None) -> None:
     if out_dir:
         for name, df in layers.items():
+            if not name.startswith("layer_"):
+                continue
             write_submissions(df.withColumn("run", F.lit(name)), out_dir)
 
 
@@ -65,23 +73,21 @@ def layered_linear_ensemble(spark: SparkSession, data_dir: str, out_dir: str | N
     return layers["layer_3"]
 
 
-def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                                keep_last: bool = False) -> DataFrame:
-    """The stack with every input weighted by leaderboard score, run size and the rank curve.
+def evaluation_stack(inputs: Inputs, lin: Mapping[str, DataFrame], keep_last: bool = False
+                     ) -> dict[str, DataFrame]:
+    """The four layers weighted by leaderboard score, run size and the rank curve.
 
-    Layers 2 and 3 read the linear outputs of the layers below, as the
-    linear stack produces them.
+    ``lin`` is the linear stack (see :func:`linear_stack`): layers 2 and 3
+    read its outputs, as the linear stack produces them.
     """
-    inputs = Inputs(spark, data_dir)
     curve = inputs.raw("rank_curve")
-    lin = linear_stack(inputs)
-    runs = inputs.ten_runs()
+    runs = lin.get("runs") if "runs" in lin else inputs.ten_runs()
     ev = EVALUATION_LAYERS
 
     def fuse(parts: DataFrame, scores):
         return fuse_evaluation(parts, scores, curve, keep_last=keep_last)
 
-    layers = {
+    return {
         "layer_1.1": fuse(runs.where(F.col("run").isin(list(ev["layer_1.1"]))), ev["layer_1.1"]),
         "layer_1.2": fuse(runs.where(F.col("run").isin(list(ev["layer_1.2"]))), ev["layer_1.2"]),
         "layer_2": fuse(union_runs([as_run(lin["layer_1.1"], "layer_1.1"),
@@ -89,6 +95,17 @@ def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str
         "layer_3": fuse(union_runs([runs.where(F.col("run").isin("hist_interactions", "hist_impressions")),
                                     as_run(lin["layer_2"], "layer_2")]), ev["layer_3"]),
     }
+
+
+def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                keep_last: bool = False) -> DataFrame:
+    """The stack with every input weighted by leaderboard score, run size and the rank curve.
+
+    Layers 2 and 3 read the linear outputs of the layers below, as the
+    linear stack produces them.
+    """
+    inputs = Inputs(spark, data_dir)
+    layers = evaluation_stack(inputs, linear_stack(inputs), keep_last)
     _write_layers(layers, out_dir)
     return layers["layer_3"]
 
@@ -96,8 +113,9 @@ def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str
 def layer_metrics(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
     """Quality of every input run and every linear layer output, one row per stage."""
     inputs = Inputs(spark, data_dir)
-    runs = inputs.ten_runs().withColumnRenamed("run", "stage")
-    layers = linear_stack(inputs)
+    stack = linear_stack(inputs, keep=True)
+    layers = {k: v for k, v in stack.items() if k.startswith("layer_")}
+    runs = stack["runs"].withColumnRenamed("run", "stage")
     stages = union_runs([runs] + [as_run(df, name).withColumnRenamed("run", "stage")
                                   for name, df in layers.items()])
     per_user = per_user_metrics(stages, inputs.truth, ["stage"], cutoff)
@@ -209,7 +227,8 @@ def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> Da
     table compares methods on exactly the same members and truth.
     """
     inputs = Inputs(spark, data_dir)
-    runs = inputs.ten_runs()
+    lin = linear_stack(inputs, keep=True)
+    runs = lin["runs"]
     curve = inputs.raw("rank_curve")
     methods = {
         "voting": fusion.fuse_votes(runs, {r: 1 for r in TEN_RUNS}),
@@ -218,8 +237,8 @@ def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> Da
         "interleave": fusion.fuse_interleave(runs, {r: 30 for r in TEN_RUNS}),
         "flat_linear": fusion.fuse_linear(runs, FLAT_LINEAR_PARAMS),
         "flat_evaluation": fusion.fuse_evaluation(runs, EVALUATION_SCORES, curve),
-        "layered_linear": layered_linear_ensemble(spark, data_dir),
-        "layered_evaluation": layered_evaluation_ensemble(spark, data_dir),
+        "layered_linear": lin["layer_3"],
+        "layered_evaluation": evaluation_stack(inputs, lin)["layer_3"],
     }
     lists = union_runs([df.select(F.lit(name).alias("method"), "user_id", "item_id", "rank")
                         for name, df in methods.items()])
