@@ -692,6 +692,82 @@ SELECT m.run, CAST(m.users AS BIGINT) AS users, CAST(coalesce(p.entries, 0) AS B
 FROM members m LEFT JOIN per_run p ON p.run = m.run"""
 
 
+# ------------------------------------------------------------- streaming (final tables)
+
+STREAMING_HISTORY_RECOMMENDATIONS = f"""WITH {HISTORY}
+SELECT user_id, item_id, rank, score FROM hist WHERE run = 'hist_interactions'"""
+
+STREAMING_IMPRESSION_RECOMMENDATIONS = f"""WITH {HISTORY}
+SELECT user_id, item_id, rank, score FROM hist WHERE run = 'hist_impressions'"""
+
+STREAMING_WEEKLY_ACTIVITY = f"""WITH {VALID}
+SELECT user_id, CAST(isoyear(to_timestamp(ts)) AS INTEGER) AS iso_year,
+       CAST(week(to_timestamp(ts)) AS INTEGER) AS iso_week, interaction_type,
+       CAST(count(*) AS BIGINT) AS events
+FROM valid GROUP BY ALL"""
+
+# ------------------------------------------------------------- baseline and report
+
+POPULARITY_BASELINE = f"""WITH {TARGETS}, {ACTIVE}, {VALID}, warm AS (
+  SELECT user_id FROM targets WHERE user_id IN (SELECT user_id FROM valid WHERE interaction_type IN (1, 2, 3))
+), pop AS (
+  SELECT item_id, CAST(count(*) AS DOUBLE) AS score FROM valid
+  WHERE interaction_type IN (1, 2, 3) AND item_id IN (SELECT item_id FROM active)
+  GROUP BY item_id ORDER BY score DESC, item_id LIMIT 30
+), ranked AS (
+  SELECT item_id, CAST(row_number() OVER (ORDER BY score DESC, item_id) AS INTEGER) AS rank, score FROM pop
+)
+SELECT w.user_id, r.item_id, r.rank, r.score FROM warm w, ranked r"""
+
+DATASET_REPORT = f"""WITH {ACTIVE}, {SHOWN}, m AS (SELECT DISTINCT user_id FROM members WHERE user_id IS NOT NULL
+), p AS (SELECT DISTINCT item_id FROM postings WHERE item_id IS NOT NULL
+), t AS (SELECT DISTINCT user_id FROM holdout WHERE user_id IS NOT NULL
+), acted AS (SELECT DISTINCT user_id FROM interactions WHERE user_id IS NOT NULL
+), shown_to AS (SELECT DISTINCT user_id FROM shown
+), toks AS (
+  SELECT TRY_CAST(unnest(list_filter(string_split(items, ','), lambda x: x <> '')) AS BIGINT) AS item_id
+  FROM holdout
+), dt AS (SELECT DISTINCT item_id FROM toks WHERE item_id IS NOT NULL
+), c AS (
+  SELECT (SELECT count(*) FROM m) AS members, (SELECT count(*) FROM p) AS postings,
+         (SELECT count(*) FROM t) AS test_users,
+         (SELECT count(*) FROM t WHERE user_id IN (SELECT user_id FROM m)) AS test_users_in_members,
+         (SELECT count(*) FROM interactions) AS interactions,
+         (SELECT count(*) FROM m WHERE user_id IN (SELECT user_id FROM acted)) AS members_with_interactions,
+         (SELECT count(*) FROM t WHERE user_id IN (SELECT user_id FROM acted)) AS test_users_with_interactions,
+         (SELECT count(*) FROM p WHERE item_id IN (SELECT item_id FROM interactions)) AS interacted_postings,
+         (SELECT count(*) FROM toks) AS test_items,
+         (SELECT count(*) FROM dt) AS distinct_test_items,
+         (SELECT count(*) FROM dt WHERE item_id IN (SELECT item_id FROM p)) AS test_items_in_postings,
+         (SELECT count(*) FROM active) AS active_postings,
+         (SELECT count(*) FROM interactions WHERE item_id IN (SELECT item_id FROM active)) AS active_interactions,
+         (SELECT count(*) FROM m WHERE user_id NOT IN (SELECT user_id FROM acted)) AS members_without_interactions,
+         (SELECT count(*) FROM m WHERE user_id NOT IN (SELECT user_id FROM shown_to)) AS members_without_impressions,
+         (SELECT count(*) FROM m WHERE user_id NOT IN (SELECT user_id FROM acted)
+                                   AND user_id NOT IN (SELECT user_id FROM shown_to)) AS members_with_nothing,
+         (SELECT count(*) FROM t WHERE user_id NOT IN (SELECT user_id FROM acted)
+                                   AND user_id NOT IN (SELECT user_id FROM shown_to)) AS test_users_with_nothing
+)
+SELECT CAST(members AS BIGINT) AS members, CAST(postings AS BIGINT) AS postings,
+       CAST(test_users AS BIGINT) AS test_users, CAST(test_users_in_members AS BIGINT) AS test_users_in_members,
+       CAST(interactions AS BIGINT) AS interactions,
+       CAST(members_with_interactions AS BIGINT) AS members_with_interactions,
+       CAST(test_users_with_interactions AS BIGINT) AS test_users_with_interactions,
+       CAST(interacted_postings AS BIGINT) AS interacted_postings, CAST(test_items AS BIGINT) AS test_items,
+       CAST(distinct_test_items AS BIGINT) AS distinct_test_items,
+       CAST(test_items_in_postings AS BIGINT) AS test_items_in_postings,
+       CAST(active_postings AS BIGINT) AS active_postings,
+       CAST(active_postings AS DOUBLE) / nullif(postings, 0) AS active_ratio,
+       CAST(active_interactions AS BIGINT) AS active_interactions,
+       CAST(members_without_interactions AS BIGINT) AS members_without_interactions,
+       CAST(members_without_impressions AS BIGINT) AS members_without_impressions,
+       CAST(members_with_nothing AS BIGINT) AS members_with_nothing,
+       CAST(test_users_with_nothing AS BIGINT) AS test_users_with_nothing,
+       CAST(interactions AS DOUBLE) / nullif(members, 0) AS interactions_per_member,
+       CAST(test_items AS DOUBLE) / nullif(test_users, 0) AS test_items_per_user
+FROM c"""
+
+
 # Query name -> statement, for the queries whose result the SQL states.
 BY_QUERY = {
     "history_recommendations": HISTORY_RECOMMENDATIONS,
@@ -740,4 +816,11 @@ BY_QUERY = {
     "sample_postings": SAMPLE_POSTINGS,
     "run_coverage": RUN_COVERAGE,
     "layered_evaluation_ensemble": LAYERED_EVALUATION_ENSEMBLE,
+    "streaming_history_recommendations": STREAMING_HISTORY_RECOMMENDATIONS,
+    "streaming_impression_recommendations": STREAMING_IMPRESSION_RECOMMENDATIONS,
+    "streaming_weekly_activity": STREAMING_WEEKLY_ACTIVITY,
+    "incremental_profile_upsert": LOAD_MEMBER_PROFILES,
+    "incremental_run_upsert": LOAD_RUNS,
+    "popularity_baseline": POPULARITY_BASELINE,
+    "dataset_report": DATASET_REPORT,
 }
