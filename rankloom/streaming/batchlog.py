@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.functions import sum as _sum
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
@@ -37,6 +38,52 @@ class BatchLog:
             return self.spark.createDataFrame([], full)
 
 
+class CompactedLog:
+    """A batch log of additive deltas that is periodically folded into one summed table.
+
+    ``keys`` identify a row and ``value`` is summed. Every ``every`` batches
+    the sum of the previous compaction and the batches after it is written to
+    ``<root>/compacted/upto=<batch_id>``; readers combine the latest finished
+    compaction with the batches after it, so the work per read stays bounded
+    by one compaction plus at most ``every`` deltas. A compaction is keyed by
+    its batch id and written with overwrite, so a replayed batch rewrites it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: list[str], value: str,
+                 every: int = 20):
+        self.spark = spark
+        self.keys, self.value, self.every = keys, value, every
+        self.deltas = BatchLog(spark, f"{root}/deltas", schema)
+        self.compacted = BatchLog(spark, f"{root}/compacted", schema)
+
+    def _latest_compaction(self, upto: int | None) -> int | None:
+        rows = self.compacted.read().select("batch_id").distinct().collect()
+        done = [r.batch_id for r in rows if upto is None or r.batch_id <= upto]
+        return max(done) if done else None
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """Summed rows over every batch up to ``upto`` (all batches when None)."""
+        base = self._latest_compaction(upto)
+        deltas = self.deltas.read()
+        if base is not None:
+            deltas = deltas.where(deltas.batch_id > base)
+        if upto is not None:
+            deltas = deltas.where(deltas.batch_id <= upto)
+        parts = deltas.select(*self.schema_names())
+        if base is not None:
+            snap = self.compacted.read()
+            parts = snap.where(snap.batch_id == base).select(*self.schema_names()).unionByName(parts)
+        return parts.groupBy(*self.keys).agg(_sum(self.value).alias(self.value))
+
+    def schema_names(self) -> list[str]:
+        return self.deltas.schema.fieldNames()
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        self.deltas.write(df, batch_id)
+        if self.every and batch_id > 0 and batch_id % self.every == 0:
+            self.compacted.write(self.read(upto=batch_id), batch_id)
+
+
 def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """A raw table read as a stream of its files, in file order.
 

@@ -18,7 +18,7 @@ from rankloom.operators.topk import top_k_by_score
 from rankloom.plans.inputs import Inputs
 from rankloom.session import job_folder
 from rankloom.sources import events, profiles, runs
-from rankloom.streaming.batchlog import BatchLog, run_until_caught_up, table_stream
+from rankloom.streaming.batchlog import BatchLog, CompactedLog, run_until_caught_up, table_stream
 
 COUNT_SCHEMA = StructType([StructField("user_id", LongType()), StructField("item_id", LongType()),
                            StructField("n", LongType())])
@@ -35,11 +35,12 @@ def _top_from_counts(counts: DataFrame, k: int = 30) -> DataFrame:
 
 
 def _counting_job(spark: SparkSession, data_dir: str, table: str, events_of, quarantine_of, name: str,
-                  state_dir: str | None, files_per_batch: int | None, k: int) -> DataFrame:
+                  state_dir: str | None, files_per_batch: int | None, k: int, compact_every: int = 20) -> DataFrame:
     root = state_dir or job_folder(spark, name)
     inputs = Inputs(spark, data_dir)
     targets, active = inputs.targets, inputs.active
-    counts = BatchLog(spark, f"{root}/counts", COUNT_SCHEMA)
+    counts = CompactedLog(spark, f"{root}/counts", COUNT_SCHEMA, ["user_id", "item_id"], "n",
+                          every=compact_every)
     rejected = BatchLog(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
     current = BatchLog(spark, f"{root}/current", LIST_SCHEMA)
 
@@ -50,7 +51,7 @@ def _counting_job(spark: SparkSession, data_dir: str, table: str, events_of, qua
         counts.write(delta, batch_id)
         # Refresh the published top list of the members this batch touched.
         touched = delta.select("user_id").distinct()
-        fresh = _top_from_counts(counts.read().join(touched, "user_id", "left_semi"), k)
+        fresh = _top_from_counts(counts.read(upto=batch_id).join(touched, "user_id", "left_semi"), k)
         current.write(fresh, batch_id)
 
     run_until_caught_up(table_stream(spark, data_dir, table, files_per_batch), handle, f"{root}/checkpoint")
@@ -65,21 +66,25 @@ def latest_lists(log: DataFrame) -> DataFrame:
 
 
 def streaming_history_recommendations(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                      files_per_batch: int | None = None, k: int = 30) -> DataFrame:
+                                      files_per_batch: int | None = None, k: int = 30,
+                                      compact_every: int = 20) -> DataFrame:
     """Each target member's 30 most frequent interacted active postings, kept current per batch.
 
     Invalid rows are quarantined as they arrive; late rows count like any
     other, so the final lists equal the batch history run.
     """
     return _counting_job(spark, data_dir, "interactions", events.positive_interactions,
-                         events.interaction_quarantine, "stream_history", state_dir, files_per_batch, k)
+                         events.interaction_quarantine, "stream_history", state_dir, files_per_batch, k,
+                         compact_every)
 
 
 def streaming_impression_recommendations(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                                         files_per_batch: int | None = None, k: int = 30) -> DataFrame:
+                                         files_per_batch: int | None = None, k: int = 30,
+                                         compact_every: int = 20) -> DataFrame:
     """Each target member's 30 most shown active postings while impression lists stream in."""
     return _counting_job(spark, data_dir, "impressions", events.shown_pairs,
-                         events.impression_quarantine, "stream_impressions", state_dir, files_per_batch, k)
+                         events.impression_quarantine, "stream_impressions", state_dir, files_per_batch, k,
+                         compact_every)
 
 
 WEEK_SCHEMA = StructType([StructField("user_id", LongType()), StructField("iso_year", IntegerType()),

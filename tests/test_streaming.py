@@ -36,12 +36,14 @@ def test_history_stream_survives_restart(spark):
     src = scale_dir("0.001")
     data_dir, later = split_copy(src, "interactions", parts=4, first=2)
     state = tempfile.mkdtemp(prefix="rankloom-state-")
-    jobs.streaming_history_recommendations(spark, data_dir, state_dir=state, files_per_batch=1)
+    run = lambda: jobs.streaming_history_recommendations(spark, data_dir, state_dir=state, files_per_batch=1,
+                                                         compact_every=2)
+    run()
     for path, chunk in later:
         pq.write_table(chunk, path)
-    # Resume with the same state, then run once more with nothing new.
-    jobs.streaming_history_recommendations(spark, data_dir, state_dir=state, files_per_batch=1)
-    got = jobs.streaming_history_recommendations(spark, data_dir, state_dir=state, files_per_batch=1)
+    # Resume with the same state (folding deltas every two batches), then run once more with nothing new.
+    run()
+    got = run()
     want = history.history_recommendations(spark, src).where("run = 'hist_interactions'").drop("run")
     frames_equal(got, want.toPandas(), ["user_id", "rank"], float_cols=["score"])
 
