@@ -74,6 +74,11 @@ def materialize(df: DataFrame) -> DataFrame:
     while the checkpoint is written, so the plan runs once rather than once
     for the count and again for the files.
     """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        # The folder was named in the session settings only; hand it to the context.
+        spark.sparkContext.setCheckpointDir(root)
     df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return df.checkpoint(eager=True)
