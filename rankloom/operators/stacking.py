@@ -53,13 +53,15 @@ def config_table(spark: SparkSession, runs: Sequence[str],
 
 
 def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int = 30,
-                cutoff: int = 30, partitions: int | None = None) -> DataFrame:
+                cutoff: int = 30, partitions: int | None = None, rows_per_task: int = 4_000_000) -> DataFrame:
     """Challenge score of the linear fusion under every configuration, in one plan.
 
     Hits are marked once on the first-occurrence entries, which are then
-    hash-partitioned by member into ``partitions`` parts (default: the
-    session's shuffle partitions, never merged, since the rows multiply
-    next). The configuration table, a parameter table of configurations
+    hash-partitioned by member into ``partitions`` parts. By default the
+    count is sized from the data: entries times configurations divided by
+    ``rows_per_task`` expanded rows per task, and never fewer than the
+    session's shuffle partitions. These partitions are never merged, since
+    the rows multiply next. The configuration table, a parameter table of configurations
     times runs built on the driver, is broadcast; the per-configuration sums,
     the top-k window (which also counts hits cumulatively) and the metrics
     all run inside the member partitioning, so expanded rows never shuffle
@@ -68,8 +70,15 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     Returns ``config_id, competition_score``.
     """
     spark = runs.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     first = first_occurrences(runs)
+    if partitions is None:
+        # Two scalars: the configuration count and the layer's entry count
+        # (raw entries, an upper bound that needs no shuffle).
+        n_configs = configs.select("config_id").distinct().count()
+        n_entries = runs.where(F.col("item_id").isNotNull()).count()
+        base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = max(base, -(-n_entries * n_configs // rows_per_task))
+    parts = partitions
     marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
     marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), parts)
     expanded = marked.join(F.broadcast(configs), "run")
