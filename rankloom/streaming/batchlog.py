@@ -108,6 +108,15 @@ def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], N
     Progress is kept in ``checkpoint``; running again with the same folder
     resumes after the last committed batch.
     """
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # A handler reads its micro-batch several times (quarantine, deltas,
+        # touched members); keep it for the duration of the call.
+        batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
