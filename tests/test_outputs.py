@@ -77,3 +77,15 @@ def test_sample_exports(spark, scratch_dir):
     for name in counts:
         head = open(sorted(glob.glob(os.path.join(scratch_dir, name, "part-*")))[0]).readline()
         assert "\t" in head or name == "test_set"
+
+
+def test_stack_writes_every_layer(spark, scratch_dir):
+    from rankloom.plans import stacks
+    from rankloom.sources.runs import ranked_runs, read_submissions
+    d = scale_dir("0.001")
+    top = stacks.layered_linear_ensemble(spark, d, out_dir=scratch_dir)
+    folders = sorted(os.path.basename(p) for p in glob.glob(f"{scratch_dir}/run=*"))
+    assert folders == ["run=layer_1.1", "run=layer_1.2", "run=layer_2", "run=layer_3"]
+    back = ranked_runs(read_submissions(spark, scratch_dir)).where(F.col("run") == "layer_3")
+    key = lambda df: sorted((r.user_id, r.item_id, r.rank) for r in df.collect())
+    assert key(back) == key(top)
