@@ -1,13 +1,14 @@
 """Spark session settings and shared storage locations.
 
 Jobs that must cut lineage or write intermediate tables use the folder the
-cluster names in ``spark.checkpoint.dir``; it is read from the session and
-never invented here, because a machine-local folder is not visible to other
-executors.
+cluster names in ``spark.checkpoint.dir``. Only a local session, whose
+executors all run on this machine, may do without that setting.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -43,15 +44,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Looks at ``spark.checkpoint.dir`` first, then at a folder set with
-    ``SparkContext.setCheckpointDir``. Raises if neither is set, since jobs
-    must not fall back to a folder that only one machine can see.
+    ``SparkContext.setCheckpointDir``. Where neither is set, a session whose
+    executors are threads of this process gets a temporary folder; on a
+    cluster this is an error, since jobs must not fall back to a folder that
+    only one machine can see.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    context = spark.sparkContext
+    jdir = context._jsc.sc().getCheckpointDir()
     if jdir.isDefined():
         return str(jdir.get()).rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rankloom-checkpoints-"))
+        return str(context._jsc.sc().getCheckpointDir().get()).rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
