@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import packing, sharding, tokenfiles, toxicity
+from rankloom.llm import neardup, packing, sharding, tokenfiles, toxicity
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -63,3 +63,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train(docs, _table(spark, data_dir, "labels").filter(~_held_out()))
     return toxicity.score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of 4-word shingles are at least 80 % alike."""
+    return neardup.near_duplicates(_table(spark, data_dir, "documents"), words=4, percent=80)
