@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import neardup, packing, repeats, sharding, tokenfiles, toxicity
+from rankloom.llm import decontaminate, neardup, packing, repeats, sharding, tokenfiles, toxicity
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -74,3 +74,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all passages of 100 bytes or more that occur earlier in the documents."""
     return repeats.remove_repeats(_table(spark, data_dir, "documents"), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the documents that hold benchmark items, whole or in reordered parts."""
+    return decontaminate.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -6,6 +6,8 @@ import numpy as np
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+#: The same and ASCII punctuation, for texts that may differ in it.
+PUNCTUATION = _BLANK | np.isin(np.arange(256), [*range(48), *range(58, 65), *range(91, 97), *range(123, 128)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 #: An odd number; powers of it weigh a word's bytes and a shingle's words.
@@ -31,11 +33,11 @@ def _powers(base: int, n: int) -> np.ndarray:
     return _POWERS[base][:n]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every word of a UTF-8 text, in order; words are runs of bytes other
-    than ASCII white space, with A-Z in lower case."""
+def word_hashes(text: bytes, between: np.ndarray = _BLANK) -> np.ndarray:
+    """A 64-bit hash of every word of a UTF-8 text, in order, with A-Z in lower case. Words are
+    runs of bytes other than those ``between`` words: ASCII white space unless given."""
     raw = np.frombuffer(text, np.uint8)
-    inside = np.concatenate([[False], ~_BLANK[raw], [False]])
+    inside = np.concatenate([[False], ~between[raw], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     # Differences of running sums give each word's polynomial; the inverse power moves it to place 0.
@@ -53,10 +55,12 @@ def shingles(text: bytes, size: int) -> np.ndarray:
     """The distinct hashed shingles of ``size`` words, sorted. A text of fewer words is one
     shingle; a text without words has none."""
     words = word_hashes(text)
-    size = min(size, len(words))
-    if not size:
-        return words
-    out = np.zeros(len(words) - size + 1, np.uint64)
+    return np.unique(in_rows(words, min(size, len(words)))) if len(words) else words
+
+
+def in_rows(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` neighbouring words."""
+    out = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for i in range(size):
-        out = mix(out * np.uint64(_BASE) + words[i:len(words) - size + 1 + i])
-    return np.unique(out)
+        out = mix(out * np.uint64(_BASE) + words[i:i + len(out)])
+    return out
