@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import decontaminate, neardup, packing, repeats, sharding, tokenfiles, toxicity
+from rankloom.llm import decontaminate, neardup, neighbours, packing, repeats, sharding, tokenfiles, toxicity
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -79,3 +79,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the documents that hold benchmark items, whole or in reordered parts."""
     return decontaminate.leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
