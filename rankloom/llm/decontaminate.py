@@ -124,3 +124,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
             search(shared), f"`{id_col}` {kind}, `{item_col}` {item_kind}, coverage double, tiles long, longest long")
         result = part if result is None else result.union(part)
     return result
+
+
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The documents, with all their columns, that hold no benchmark item; ``options`` as for :func:`leaks`."""
+    found = leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
+    return docs.join(found, id_col, "left_anti").select(docs.columns)

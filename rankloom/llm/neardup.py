@@ -159,3 +159,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                         component.eqNullSafe(F.col("id")).alias("kept"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
+                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, but for all except the first of each near-duplicate group.
+
+    Rows that repeat both id and text stay once.
+    """
+    gone = near_duplicates(docs, words, percent, id_col, text_col).filter(~F.col("kept")).select(id_col)
+    return docs.join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)

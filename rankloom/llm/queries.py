@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import decontaminate, neardup, neighbours, packing, repeats, sharding, tokenfiles, toxicity
+from rankloom.llm import decontaminate, neardup, neighbours, packing, quality, repeats, sharding, tokenfiles, toxicity
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -72,7 +72,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut all passages of 100 bytes or more that occur earlier in the documents."""
-    return repeats.remove_repeats(_table(spark, data_dir, "documents"), 100).select(
+    return repeats.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"), 100).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
@@ -84,3 +84,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of all documents; labels of the held-out third are not learned from."""
+    docs = _table(spark, data_dir, "documents")
+    model = quality.train(docs, _table(spark, data_dir, "labels").filter(~_held_out()))
+    return quality.score(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -119,13 +119,16 @@ def _repeated_parts(runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
             .mapInArrow(compare, f"id {kind}, at long, end long"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
+                   as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts earlier.
 
     Texts are taken as UTF-8. Earlier means in a document with a smaller id, or
     further up in the same one; strings are judged on the texts as given, may
     overlap, and never reach over a text's end. Returns the id, ``kept`` (the
-    remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans`` (removed runs).
+    remaining bytes), ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
+    ``others``, a struct of the other columns if there are any. With ``as_text``
+    what remains is a string; characters of which only a part was cut go whole.
 
     Whole copies of a text go first, by hash, whatever their number. In the
     other texts, neighbouring strings are gathered into runs by their smallest
@@ -138,7 +141,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     part and the others are returned as they are. An empty table gives an empty result.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in (id_col, text_col)]
+    others = [F.struct(*others).alias("others")] if others else []
+    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), *others)
     names = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2")]
     named = rows.filter(F.col("id").isNotNull() & (F.octet_length("text") >= length)).select("id", *names)
     named = stored(named.groupBy("id").agg(F.min(F.struct("h1", "h2")).alias("h")), "text-names")
@@ -160,6 +165,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     spans = whole.union(parts).groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("spans"))
     marks = names_of.select("id", "h", (F.col("id") != F.col("first")).alias("copy")).join(spans, "id", "left")
 
+    more = ["others"] if others else []
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, cuts = [], [], [], []
@@ -172,17 +179,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                     np.add.at(gone, own.values.field("at").to_numpy() + 1, 1)
                     np.add.at(gone, own.values.field("end").to_numpy() + 1, -1)
                 gone = np.cumsum(gone) > 0
-                kept.append(np.frombuffer(raw, np.uint8)[~gone[1:-1]].tobytes())
+                rest = np.frombuffer(raw, np.uint8)[~gone[1:-1]].tobytes()
+                kept.append(rest.decode(errors="ignore") if as_text else rest)
                 sizes.append(len(raw))
-                removed.append(len(raw) - len(kept[-1]))
+                removed.append(len(raw) - len(rest))
                 cuts.append(int((gone[1:] & ~gone[:-1]).sum()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(kept, pa.binary()), *(pa.array(x, pa.int64()) for x in (sizes, removed, cuts))],
-                [id_col, "kept", "n_bytes", "n_removed", "n_spans"])
+                [batch.column("id"), pa.array(kept, pa.string() if as_text else pa.binary()),
+                 *(pa.array(x, pa.int64()) for x in (sizes, removed, cuts)), *(batch.column(c) for c in more)],
+                [id_col, "kept", "n_bytes", "n_removed", "n_spans", *more])
 
     kind = docs.schema[id_col].dataType.simpleString()
     marks = marks.select("id", F.col("h.h1").alias("m1"), F.col("h.h2").alias("m2"), "copy", "spans")
-    known = rows.select("id", "text", *names)
+    known = rows.select("id", "text", *names, *more)
     same = (known["id"] == marks["id"]) & (known["h1"] == marks["m1"]) & (known["h2"] == marks["m2"])
-    joined = known.join(marks, same, "left").select(known["id"], "text", "copy", "spans")
-    return joined.mapInArrow(cut, f"`{id_col}` {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    joined = known.join(marks, same, "left").select(known["id"], "text", "copy", "spans", *more)
+    schema = f"`{id_col}` {kind}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
+    return joined.mapInArrow(cut, schema + "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more))
+
+
+def cut_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents, with all their columns, without passages that occur earlier; texts that are left
+    empty by it go."""
+    cut = remove_repeats(docs, length, id_col, text_col, as_text=True)
+    return cut.filter("n_removed = 0 OR kept != ''").select(
+        *[F.col(id_col) if c == id_col else F.col("kept").alias(c) if c == text_col else F.col("others")[c].alias(c)
+          for c in docs.columns])
