@@ -14,43 +14,46 @@ from rankloom.llm.graph import components
 from rankloom.llm.shingles import mix, shingles
 from rankloom.llm.tables import stored
 
-#: MinHash samples, dealt into bands. Two sets of similarity 0.8 share a whole band
+#: Bands, and MinHash samples in each. Two sets of similarity 0.8 share a whole band
 #: with probability 1 - (1 - 0.8 ** 4) ** 32, all but 1 in 20 million.
-SAMPLES, BANDS = 128, 32
-#: Bits of an odd sketch.
-SKETCH_BITS = 512
-#: How far an estimate may lie below the wanted similarity and still be checked: over five
-#: standard deviations of 128 samples.
-MARGIN = 0.2
+BANDS, BAND_SAMPLES = 32, 4
+#: MinHash samples that an odd sketch holds (a set's smallest hashes, so smaller sets are there
+#: whole), and its bits.
+SAMPLES, SKETCH_BITS = 1024, 2048
 
 _DRAWS = np.random.default_rng(7)
-_FACTORS = _DRAWS.integers(0, 2 ** 32, SAMPLES, np.uint32) | np.uint32(1)
-_SHIFTS = _DRAWS.integers(0, 2 ** 32, SAMPLES, np.uint32)
-_PLACES = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
+_FACTORS = _DRAWS.integers(0, 2 ** 32, BANDS * BAND_SAMPLES, np.uint32) | np.uint32(1)
+_SHIFTS = _DRAWS.integers(0, 2 ** 32, BANDS * BAND_SAMPLES, np.uint32)
 
 
-def _samples(items: np.ndarray) -> np.ndarray:
+def _least_values(items: np.ndarray) -> np.ndarray:
     """The smallest value of each of the hash functions over a set of hashed items."""
-    least = np.full(SAMPLES, 2 ** 32 - 1, np.uint32)
+    least = np.full(BANDS * BAND_SAMPLES, 2 ** 32 - 1, np.uint32)
     high = (items >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(high), 1024):
         np.minimum(least, (high[at:at + 1024, None] * _FACTORS + _SHIFTS).min(axis=0), out=least)
     return least
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """A bitmap in which every sample turns one bit over. Equal samples of two sets cancel in
-    the XOR of their bitmaps, so only the differing ones count there."""
-    bits = np.bincount((mix(samples + _PLACES) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+def odd_sketch(items: np.ndarray) -> np.ndarray:
+    """A bitmap in which each of a sorted set's smallest hashes turns one bit over. What two sets
+    share cancels in the XOR of their bitmaps, so only the differing hashes count there."""
+    bits = np.bincount((mix(items[:SAMPLES]) % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
 def _close(a: str, b: str, percent: int) -> Column:
-    """Whether the sketches in columns ``a`` and ``b`` allow a similarity of ``percent``."""
-    different = SAMPLES * 2 * (1 - percent / 100 + MARGIN)
-    most = SKETCH_BITS / 2 * (1 - math.exp(-2 * different / SKETCH_BITS))
+    """Whether the signatures in structs ``a`` and ``b`` allow a similarity of ``percent``.
+
+    Sets of that similarity differ in few enough items, and an XOR never has more bits than
+    items differ. Of sets above :data:`SAMPLES`, one may hold the other, which shifts their samples.
+    """
+    similar = percent / 100
+    sizes = [F.col(x)["n_shingles"] for x in (a, b)]
+    differ = F.when(F.greatest(*sizes) <= SAMPLES, (sizes[0] + sizes[1]) * (1 - similar) / (1 + similar)).otherwise(
+        2 * SAMPLES * (1 - similar))
     words = range(SKETCH_BITS // 64)
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in words), F.lit(0)) <= most
+    return sum((F.bit_count(F.col(a)["sketch"][i].bitwiseXOR(F.col(b)["sketch"][i])) for i in words), F.lit(0)) <= differ + 1e-6
 
 
 def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
@@ -60,15 +63,14 @@ def signatures(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataF
             sizes, same, bands, sketches = [], [], [], []
             for text in batch.column("text"):
                 items = shingles((text.as_py() or "").encode(), words)
-                samples = _samples(items)
-                groups = samples.reshape(BANDS, -1).astype(np.uint64)
+                groups = _least_values(items).reshape(BANDS, -1).astype(np.uint64)
                 key = np.arange(BANDS, dtype=np.uint64)
                 for column in groups.T:
                     key = mix(key * np.uint64(0x9E3779B97F4A7C15) + column)
                 sizes.append(len(items))
                 same.append(np.array([items.sum(), mix(items).sum()], np.uint64).tobytes())
                 bands.append(key.view(np.int64))
-                sketches.append(odd_sketch(samples))
+                sketches.append(odd_sketch(items))
             lists = lambda rows, n: pa.ListArray.from_arrays(
                 pa.array(np.arange(len(rows) + 1) * n, pa.int32()), pa.array(np.concatenate(rows) if rows else [], pa.int64()))
             yield pa.RecordBatch.from_arrays(
@@ -124,13 +126,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     """
     signed = stored(signatures(docs, words, id_col, text_col), "signatures")
     full = signed.filter("n_shingles > 0 AND id IS NOT NULL")
-    classes = stored(full.groupBy("same").agg(F.min(F.struct("id", "bands", "sketch")).alias("first"))
+    classes = stored(full.groupBy("same").agg(F.min(F.struct("id", "bands", "n_shingles", "sketch")).alias("first"))
                      .select("same", "first.*"), "shingle-classes")
     rows = classes.select("id", F.explode("bands").alias("bucket"))
     heads = rows.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
     shared = stored(rows.join(heads.select("bucket", "head"), "bucket"), "shared-buckets")
-    sketches = classes.select("id", "sketch")
-    of = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    of = lambda side: classes.select(F.col("id").alias(side), F.struct("n_shingles", "sketch").alias(f"sketch_{side}"))
     pairs = (shared.filter("id > head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
              .join(of("a"), "a").join(of("b"), "b").filter(_close("sketch_a", "sketch_b", percent)).select("a", "b"))
     links = stored(confirmed(pairs, docs, words, percent, id_col, text_col), "near-links")
@@ -141,11 +142,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     labelled = labelled.join(shared.filter("id = head").select("bucket", "head").join(heads, "head", "left").select(
         "bucket", F.coalesce("first", "head").alias("first")), "bucket")
     labelled = stored(labelled, "bucket-components")
-    outside = labelled.filter("component != first").join(sketches, "id").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("own"), F.col("sketch").alias("sketch_a"))
+    outside = labelled.filter("component != first").select(
+        "bucket", F.col("id").alias("a"), F.col("component").alias("own")).join(of("a"), "a")
     open_buckets = outside.select("bucket").distinct()
-    members = labelled.join(open_buckets, "bucket", "left_semi").join(sketches, "id").select(
-        "bucket", F.col("id").alias("b"), "component", F.col("sketch").alias("sketch_b"))
+    members = labelled.join(open_buckets, "bucket", "left_semi").select(
+        "bucket", F.col("id").alias("b"), "component").join(of("b"), "b")
     more = (outside.join(members, "bucket").filter(F.col("own") != F.col("component"))
             .filter(_close("sketch_a", "sketch_b", percent))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
