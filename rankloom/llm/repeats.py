@@ -13,7 +13,7 @@ from rankloom.llm.shingles import byte_hashes
 from rankloom.llm.tables import stored
 
 #: Bytes of the strings whose smallest hash names a passage.
-ANCHOR = 32
+ANCHOR = 24
 #: Bytes of a text worked on at once.
 BLOCK = 4_000_000
 
@@ -158,10 +158,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
             .withColumn("copy", F.row_number().over(Window.partitionBy("anchor", "whole", "n").orderBy("id", "at")) > 1)
             .withColumn("rows", F.count("*").over(by_anchor))
             .withColumn("differ", F.min("whole").over(by_anchor) != F.max("whole").over(by_anchor))
-            .filter("rows > 1"))
+            .filter("rows > 1")
+            .withColumn("open", F.col("differ") & ~F.col("copy"))
+            .select("id", "at", "n", "copy", F.when(F.col("open"), F.col("anchor")).alias("anchor")))
     runs = stored(runs, "repeated-runs")
     whole = runs.filter("copy").select("id", "at", (F.col("at") + F.col("n") + length - 1).alias("end"))
-    parts = _repeated_parts(runs.filter("differ AND NOT copy"), originals, length)
+    parts = _repeated_parts(runs.filter("anchor IS NOT NULL"), originals, length)
     spans = whole.union(parts).groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("spans"))
     marks = names_of.select("id", "h", (F.col("id") != F.col("first")).alias("copy")).join(spans, "id", "left")
 
