@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankloom.llm.tables import in_order, running_totals
+from rankloom.llm.tables import in_order, running_totals, stored
 from rankloom.llm.tokens import encoder
 
 #: ORC packs each stripe's integers by run-length encoding. The row index and the Bloom filter on
@@ -73,8 +73,6 @@ def token_index(tokens: DataFrame) -> DataFrame:
                  pa.array(sums, pa.int64())], ["row", "doc_id", "n_tokens", "ids_crc32"])
 
     kind = tokens.schema["doc_id"].dataType.simpleString()
-    sums = tokens.select("row", "doc_id", "tokens").mapInArrow(
-        check, f"row long, doc_id {kind}, n_tokens long, ids_crc32 long")
-    sizes = tokens.select("row", F.size("tokens").cast("long").alias("size"))
-    starts = running_totals(sizes, start="size").select("row", "start")
-    return sums.join(starts, "row").select("doc_id", "start", "n_tokens", "ids_crc32")
+    sums = stored(tokens.select("row", "doc_id", "tokens").mapInArrow(
+        check, f"row long, doc_id {kind}, n_tokens long, ids_crc32 long"), "token-index")
+    return running_totals(sums, start="n_tokens").select("doc_id", "start", "n_tokens", "ids_crc32")

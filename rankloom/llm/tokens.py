@@ -63,7 +63,8 @@ class WordEncoder:
         if len(self.places) + len(distinct) > REMEMBERED_WORDS:
             self._forget()
         if new := [w for w in distinct if w not in self.places]:
-            found = [self._ids(w) if w else [] for w in new]
+            model = self.tokenizer.model.tokenize
+            found = [[x.id for x in model(w)] if w.isalpha() and w.isascii() and w.islower() else self._ids(w) if w else [] for w in new]
             sizes = np.fromiter(map(len, found), np.int64, len(found))
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
