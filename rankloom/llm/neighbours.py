@@ -35,7 +35,7 @@ class Router:
 
 
 def _nearest(queries: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    rows = [np.argpartition(-(queries[a:a + 500] @ vectors.T), min(count, len(vectors) - 1), axis=1)[:, :count]
+    rows = [np.argpartition(-(queries[a:a + 500] @ vectors.T), min(count, len(vectors) - 1), axis=1)[:, :count].copy()
             for a in range(0, len(queries), 500)]
     return np.concatenate(rows)
 
