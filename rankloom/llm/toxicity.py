@@ -44,7 +44,7 @@ class ToxicityModel:
 
     ordinary: bytes
     toxic: bytes
-    weights: tuple[float, ...] = (-9.0, 0.0, 0.0, 0.0)
+    weights: tuple[float, ...] = (-9.0, 0.0, 0.0)
     _known: dict[str, int] = field(default_factory=dict, repr=False)
     _packers: tuple | None = field(default=None, repr=False)
 
@@ -77,7 +77,7 @@ class ToxicityModel:
         return most
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its largest gain, the sum of its three largest, and how many words have one."""
+        """Per text: its largest gain and the sum of its three largest. More would count chance gains of long texts."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         if len(self._known) > REMEMBERED_WORDS:
@@ -85,12 +85,12 @@ class ToxicityModel:
         gains = np.array([self.gain(w) for w in coded.dictionary.to_pylist()] or [0], np.int64)
         gains = gains[coded.indices.to_numpy()]
         cuts = words.offsets.to_numpy() - words.offsets[0].as_py()
-        out = np.zeros((len(texts), 3))
+        out = np.zeros((len(texts), 2))
         told = np.flatnonzero(gains)
         first = np.searchsorted(told, cuts)
         for i in np.flatnonzero(np.diff(first)).tolist():
             own = np.sort(gains[told[first[i]:first[i + 1]]])[::-1]
-            out[i] = own[0], own[:3].sum(), math.log2(1 + len(own))
+            out[i] = own[0], own[:3].sum()
         return out
 
     def scores(self, texts: pa.Array) -> np.ndarray:
