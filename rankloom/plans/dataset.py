@@ -27,9 +27,13 @@ POSTING_SEED, POSTING_FRACTION = 2019, 0.045
 
 
 def _tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated with a header line, unquoted, NULL and empty both written as empty fields."""
+    """Tab-separated with a header line, unquoted, NULL and empty both written as empty fields.
+
+    White space around a field's text is part of it and stays.
+    """
     (df.write.mode("overwrite").option("sep", "\t").option("header", True).option("quote", "")
-     .option("emptyValue", "").csv(path))
+     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def _joined(items) -> F.Column:

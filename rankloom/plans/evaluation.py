@@ -78,7 +78,7 @@ def perfect_score(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.row_number().over(Window.partitionBy("user_id").orderBy("item_id"))
                          .cast("int").alias("rank"))
     per_user = per_user_metrics(ideal, truth, ["run"])
-    s = summarize(per_user, ideal.select("run").distinct(), ["run"])
+    s = summarize(per_user, spark.range(1).select(F.lit("truth").alias("run")), ["run"])
     return s.select("users", *SUMMARY_COLUMNS, "competition_score")
 
 

@@ -34,9 +34,16 @@ class BatchLog:
         full = StructType(list(self.schema.fields) + [StructField("batch_id", LongType())])
         try:
             return self.spark.read.schema(full).parquet(self.root)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], full)
 
+    def finished(self, batch_id: int) -> bool:
+        """Whether the batch was written to its end."""
+        marker = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch_id={batch_id}/_SUCCESS")
+        return marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
 
 class CompactedLog:
     """A batch log of additive deltas that is periodically folded into one summed table.
@@ -46,7 +53,8 @@ class CompactedLog:
     ``<root>/compacted/upto=<batch_id>``; readers combine the latest finished
     compaction with the batches after it, so the work per read stays bounded
     by one compaction plus at most ``every`` deltas. A compaction is keyed by
-    its batch id and written with overwrite, so a replayed batch rewrites it.
+    its batch id and written with overwrite, and it starts from an earlier one
+    only, so a batch replayed after a crash rewrites it in full.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, keys: list[str], value: str,
@@ -58,12 +66,14 @@ class CompactedLog:
 
     def _latest_compaction(self, upto: int | None) -> int | None:
         rows = self.compacted.read().select("batch_id").distinct().collect()
-        done = [r.batch_id for r in rows if upto is None or r.batch_id <= upto]
-        return max(done) if done else None
+        found = sorted((r.batch_id for r in rows if upto is None or r.batch_id <= upto), reverse=True)
+        return next((b for b in found if self.compacted.finished(b)), None)
 
     def read(self, upto: int | None = None) -> DataFrame:
         """Summed rows over every batch up to ``upto`` (all batches when None)."""
-        base = self._latest_compaction(upto)
+        return self._summed(upto, self._latest_compaction(upto))
+
+    def _summed(self, upto: int | None, base: int | None) -> DataFrame:
         deltas = self.deltas.read()
         if base is not None:
             deltas = deltas.where(deltas.batch_id > base)
@@ -81,7 +91,7 @@ class CompactedLog:
     def write(self, df: DataFrame, batch_id: int) -> None:
         self.deltas.write(df, batch_id)
         if self.every and batch_id > 0 and batch_id % self.every == 0:
-            self.compacted.write(self.read(upto=batch_id), batch_id)
+            self.compacted.write(self._summed(batch_id, self._latest_compaction(batch_id - 1)), batch_id)
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:

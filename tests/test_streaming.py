@@ -79,3 +79,22 @@ def test_profile_upsert_equals_batch_load(spark):
     got = jobs.incremental_profile_upsert(spark, data_dir, state_dir=tempfile.mkdtemp(), files_per_batch=1)
     want = loading.load_member_profiles(spark, src).toPandas()
     frames_equal(got, want, ["user_id"])
+
+
+def test_compaction_survives_a_crash_while_it_is_written(spark, scratch_dir):
+    from pyspark.sql import types as T
+
+    from rankloom.streaming.batchlog import CompactedLog
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("n", T.LongType())])
+    log = CompactedLog(spark, scratch_dir, schema, ["k"], "n", every=2)
+    batch = spark.createDataFrame([(k, 1) for k in range(40)], schema).repartition(4)
+    for i in range(3):
+        log.write(batch, i)
+    folder = os.path.join(scratch_dir, "compacted", "batch_id=2")
+    parts = [f for f in os.listdir(folder) if f.startswith("part-")]
+    os.remove(os.path.join(folder, parts[0]))
+    os.remove(os.path.join(folder, "_SUCCESS"))
+    total = lambda: log.read().agg({"n": "sum"}).first()[0]
+    assert total() == 120  # an unfinished compaction is passed over
+    log.write(batch, 2)
+    assert total() == 120
