@@ -16,7 +16,7 @@ REMEMBERED_WORDS = 1_000_000
 CHUNK_BYTES = 8_000_000
 
 #: Words that lower-casing first could change: marks that may join a letter, final sigma.
-_AS_IS = re.compile("[̀-ͯΣ]")
+_AS_IS = re.compile("[\u0300-\u036f\u03a3]")
 _ENCODERS: dict[str, WordEncoder] = {}
 
 
