@@ -7,9 +7,11 @@ Long sums are exact, fast, and stay in generated code; scores become
 doubles only after ranking.
 
 Parameters such as ``3`` or ``0.00025`` are converted exactly and must have
-at most nine decimal places. Terms that are doubles by nature (a power, a
-ratio) are rounded half away from zero to the nearest unit, so equal terms
-always give equal sums.
+at most nine decimal places. Terms near 1 that are doubles by nature (a power)
+are rounded half away from zero to the nearest unit, so equal terms always
+give equal sums. Terms that shrink as the data grows (a share of a run's size)
+or that come from outside would lose their order in such units; they are
+summed as decimals with 18 places.
 """
 
 from __future__ import annotations
@@ -40,6 +42,11 @@ def fixed_from_double(col: Column) -> Column:
     return F.round(col * F.lit(float(UNIT))).cast("long")
 
 
+def decimal_from_double(col: Column) -> Column:
+    """A double term with 18 decimal places; sums of such terms are exact."""
+    return col.cast("decimal(38,18)")
+
+
 def to_double(col: Column) -> Column:
     """A fixed-point LONG back to a double score."""
     return col.cast("double") / F.lit(float(UNIT))

@@ -17,8 +17,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from rankloom.functions.exact import UNIT, fixed_from_double, fixed_lit, to_double
+from rankloom.functions.exact import UNIT, decimal_from_double, fixed_lit, to_double
 from rankloom.operators.scoring import (score_by_evaluation, score_constant, score_exponential,
                                         score_linear)
 from rankloom.operators.topk import top_k_by_score
@@ -40,13 +41,15 @@ def colocate(runs: DataFrame, partitions: int | None = None) -> DataFrame:
 def fuse_terms(scored: DataFrame, how: str = "sum", k: int | None = 30) -> DataFrame:
     """Reduce the ``term`` column per ``(user_id, item_id)`` and keep the best ``k``.
 
-    ``how`` is ``sum`` or ``max`` of the fixed-point terms. Scores are ranked
-    as exact fixed-point numbers and only then turned into doubles.
+    ``how`` is ``sum`` or ``max`` of the terms. LONG terms are in fixed-point
+    units, all others are plain scores. Scores are ranked as they are and only
+    then turned into doubles.
     """
     agg = {"sum": F.sum("term"), "max": F.max("term")}[how]
     fused = scored.groupBy("user_id", "item_id").agg(agg.alias("score"))
-    ranked = top_k_by_score(fused, k)
-    return ranked.select("user_id", "item_id", "rank", to_double(F.col("score")).alias("score"))
+    in_units = isinstance(scored.schema["term"].dataType, LongType)
+    score = to_double(F.col("score")) if in_units else F.col("score").cast("double")
+    return top_k_by_score(fused, k).select("user_id", "item_id", "rank", score.alias("score"))
 
 
 def fuse_linear(runs: DataFrame, params: Mapping[str, tuple[float, float]], k: int | None = 30) -> DataFrame:
@@ -122,5 +125,5 @@ def fuse_scores(scored: DataFrame, weights: Mapping[str, float] | None, how: str
             lit = F.lit(float(v))
             w = F.when(F.col("run") == run, lit) if w is None else w.when(F.col("run") == run, lit)
         first = first.where(F.col("run").isin(list(weights or {})))
-        term = w * F.col("score")
-    return fuse_terms(first.withColumn("term", fixed_from_double(term)), how, k)
+        term = decimal_from_double(w * F.col("score"))
+    return fuse_terms(first.withColumn("term", term), how, k)

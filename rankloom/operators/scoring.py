@@ -1,8 +1,8 @@
 """Rank-based scorers: turn a ranked list into per-entry scores.
 
 All scorers take the long form ``run, user_id, item_id, rank`` and add a
-``term`` column, an exact fixed-point LONG (see :mod:`rankloom.functions.exact`)
-that fusers sum. Per-run parameters are
+``term`` column, an exact fixed-point LONG or a decimal (see
+:mod:`rankloom.functions.exact`), that fusers sum. Per-run parameters are
 given as dictionaries keyed by run and become a CASE expression, so no join
 is needed and the whole step stays inside generated code.
 """
@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.functions.exact import fixed_from_double, fixed_lit
+from rankloom.functions.exact import decimal_from_double, fixed_from_double, fixed_lit
 
 
 def _by_run(params: Mapping[str, Column]) -> Column:
@@ -96,5 +96,5 @@ def score_by_evaluation(runs: DataFrame, scores: Mapping[str, float], curve: Dat
         term = base * F.col("weight")
     else:
         term = base
-    return scored.withColumn("term", fixed_from_double(term)).select("run", "user_id", "item_id", "rank",
-                                                                      "term")
+    return scored.withColumn("term", decimal_from_double(term)).select("run", "user_id", "item_id", "rank",
+                                                                        "term")

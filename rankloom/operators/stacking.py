@@ -81,6 +81,9 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     parts = partitions
     marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
     marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), parts)
+    # A member without a hit in any run scores 0 under every configuration.
+    any_hit = F.max("hit").over(Window.partitionBy("user_id"))
+    marked = marked.withColumn("any_hit", any_hit).where("any_hit").drop("any_hit")
     expanded = marked.join(F.broadcast(configs), "run")
     term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
     fused = expanded.groupBy("config_id", "user_id", "item_id").agg(

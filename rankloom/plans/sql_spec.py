@@ -282,13 +282,13 @@ FLAT_EVALUATION_ENSEMBLE = f"""WITH {TEN}, sizes_n AS (
          CAST(({_EVAL_SCORE}) AS DOUBLE) * 1000.0 / CAST(s.n AS DOUBLE) * w.weight AS term
   FROM cut_first c JOIN sizes_n s ON s.run = c.run JOIN rank_curve w ON w.rank = c.rank
 )
-{_top30('terms', _fixed_sum('term'))}"""
+{_top30('terms', f"sum({_dec('term')})")}"""
 
 WEIGHTED_AVERAGE_ENSEMBLE = f"""WITH {SCORED}, sc_first AS (
   SELECT run, user_id, item_id, arg_min(score, position) AS score FROM scored
   WHERE item_id IS NOT NULL GROUP BY run, user_id, item_id
 ), n_runs AS (SELECT count(DISTINCT run) AS n FROM scored)
-{_top30('(SELECT f.*, CAST(1.0 AS DOUBLE) / n AS w FROM sc_first f, n_runs)', _fixed_sum("w * score"))}"""
+{_top30('(SELECT f.*, CAST(1.0 AS DOUBLE) / n AS w FROM sc_first f, n_runs)', f"sum({_dec('w * score')})")}"""
 
 MAX_BLEND_ENSEMBLE = f"""WITH {SCORED}, sc_first AS (
   SELECT run, user_id, item_id, arg_min(score, position) AS score FROM scored
@@ -626,7 +626,7 @@ def _evaluation_layer(name: str, source: str, scores: dict[str, str]) -> str:
          CAST(({s_case}) AS DOUBLE) * 1000.0 / CAST(s.n AS DOUBLE) * w.weight AS term
   FROM {name}_first c JOIN {name}_n s ON s.run = c.run JOIN rank_curve w ON w.rank = c.rank
 ), {name} AS (
-  {_top30(name + '_terms', _fixed_sum('term'))})"""
+  {_top30(name + '_terms', f"sum({_dec('term')})")})"""
 
 
 LAYERED_EVALUATION_ENSEMBLE = f"""WITH {LINEAR_STACK}, e3_src AS (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.functions.tokens import id_array, nonempty_tokens
+from rankloom.session import job_folder, materialize
 from rankloom.sources.tables import quarantine_frame
 
 RUN_COLUMNS = ["run", "user_id", "item_id", "rank"]
@@ -116,6 +117,17 @@ def write_submissions(runs: DataFrame, path: str) -> None:
      .option("quote", "\u0000").csv(path))
 
 
+def written_run(result: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Compute a list once, write it as the submission file of run ``name``, and return it.
+
+    Without ``out_dir`` the file goes to a fresh folder under the shared
+    checkpoint folder.
+    """
+    result = materialize(result)
+    write_submissions(result.withColumn("run", F.lit(name)), out_dir or job_folder(result.sparkSession, name))
+    return result
+
+
 def read_submissions(spark: SparkSession, path: str) -> DataFrame:
     """Read folders written by :func:`write_submissions` back as raw submission rows."""
     df = (spark.read.option("sep", "\t").option("header", True)
