@@ -62,21 +62,23 @@ def run_sizes(runs: DataFrame) -> DataFrame:
 
 
 def score_by_evaluation(runs: DataFrame, scores: Mapping[str, float], curve: DataFrame | None,
-                        max_rank: int | None = 30, keep_last: bool = False) -> DataFrame:
+                        max_rank: int | None = 30, keep_last: bool = False,
+                        sizes: DataFrame | None = None) -> DataFrame:
     """``s * 1000 / N * w(rank)`` per entry, where ``s`` is the run's leaderboard score.
 
     ``N`` is the run's total entries before any cut and ``w`` the rank-curve
     weight (``curve=None`` means weight 1 at every rank). Only ranks up to
     ``max_rank`` count (``None``: every rank), and unless ``keep_last`` the
     last such entry of every list is dropped. Repeated items count at their
-    first occurrence.
+    first occurrence. ``sizes`` (``run, entries``) gives ``N`` where ``runs``
+    holds only some members of a run.
 
-    ``N`` comes from an aggregate with one row per run and the curve is cut to
+    Otherwise ``N`` comes from an aggregate with one row per run and the curve is cut to
     ranks ``1..max_rank`` with one row per rank, so both joined tables have a
     proven size bound and are broadcast.
     """
     runs = runs.where(F.col("run").isin(list(scores)))
-    sizes = F.broadcast(run_sizes(runs))
+    sizes = F.broadcast(run_sizes(runs) if sizes is None else sizes)
     entries = runs.where(F.col("item_id").isNotNull())
     if max_rank is not None:
         entries = entries.where(F.col("rank") <= max_rank)

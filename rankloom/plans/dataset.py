@@ -41,12 +41,15 @@ def _joined(items) -> F.Column:
 
 
 def clean_ground_truth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Held-out lists without inactive or unknown postings, with lengths before and after."""
+    """Held-out lists without inactive or unknown postings, with lengths before and after.
+
+    The lists are also written as tab-separated text, to ``out_dir`` or a
+    fresh folder under the shared checkpoint folder.
+    """
     inputs = Inputs(spark, data_dir)
-    result = clean_truth_lists(inputs.raw("holdout"), inputs.active)
-    if out_dir:
-        _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
-             f"{out_dir}/clean_truth")
+    result = materialize(clean_truth_lists(inputs.raw("holdout"), inputs.active))
+    _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
+         f"{out_dir or job_folder(spark, 'truth')}/clean_truth")
     return result
 
 
@@ -59,11 +62,14 @@ def _test_members(inputs: Inputs, cold_fraction: float = TEST_COLD, warm_fractio
 
 def sample_test_users(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       cold_fraction: float = TEST_COLD, warm_fraction: float = TEST_WARM) -> DataFrame:
-    """Repeatable stratified sample of held-out members with their cleaned lists."""
-    result = _test_members(Inputs(spark, data_dir), cold_fraction, warm_fraction)
-    if out_dir:
-        _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
-             f"{out_dir}/test_set")
+    """Repeatable stratified sample of held-out members with their cleaned lists.
+
+    The lists are also written as tab-separated text, to ``out_dir`` or a
+    fresh folder under the shared checkpoint folder.
+    """
+    result = materialize(_test_members(Inputs(spark, data_dir), cold_fraction, warm_fraction))
+    _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
+         f"{out_dir or job_folder(spark, 'test_members')}/test_set")
     return result
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rankloom.operators.metrics import METRIC_COLUMNS, per_user_metrics, summarize
 from rankloom.plans.inputs import Inputs
+from rankloom.session import job_folder, materialize
 from rankloom.sources.runs import run_members
 
 SUMMARY_COLUMNS = ["recall", "user_success", "map2", "map5", "map10", "map20", "ndcg"]
@@ -49,15 +50,15 @@ def evaluate_runs_leaderboard(spark: SparkSession, data_dir: str, out_dir: str |
     """Upsert every run's metrics into the results ledger by name.
 
     Ledger rows whose name matches a run (repeated names included) are
-    replaced by that run's single new entry; the others stay unchanged. With
-    ``out_dir`` the merged ledger is written as CSV sorted by recall.
+    replaced by that run's single new entry; the others stay unchanged. The
+    merged ledger is also written as CSV sorted by recall, to ``out_dir`` or a
+    fresh folder under the shared checkpoint folder.
     """
     inputs = Inputs(spark, data_dir)
     fresh = _summary(inputs).select(F.col("run").alias("name"), *[c for c in LEDGER_COLUMNS if c != "name"])
-    merged = upsert_ledger(inputs.raw("results_ledger"), fresh)
-    if out_dir:
-        (merged.orderBy(F.col("recall").desc(), F.col("name")).coalesce(1).write.mode("overwrite")
-         .option("header", True).csv(f"{out_dir}/results_ledger"))
+    merged = materialize(upsert_ledger(inputs.raw("results_ledger"), fresh))
+    (merged.orderBy(F.col("recall").desc(), F.col("name")).coalesce(1).write.mode("overwrite")
+     .option("header", True).csv(f"{out_dir or job_folder(spark, 'leaderboard')}/results_ledger"))
     return merged
 
 
@@ -87,7 +88,8 @@ def compare_runs(spark: SparkSession, data_dir: str, run_a: str = "cf_user_knn",
     """Per member of either run: entries of ``run_a`` and how many of them ``run_b`` also lists.
 
     Repeats in ``run_a`` are counted. One extra row with NULL ``user_id`` holds
-    the totals. With ``out_dir`` the table is written sorted by overlap.
+    the totals. The table is also written sorted by overlap, to ``out_dir`` or
+    a fresh folder under the shared checkpoint folder.
     """
     inputs = Inputs(spark, data_dir)
     a = inputs.run(run_a)
@@ -104,11 +106,10 @@ def compare_runs(spark: SparkSession, data_dir: str, run_a: str = "cf_user_knn",
     total = per_member.agg(F.sum("length").alias("length"), F.sum("overlap").alias("overlap")).select(
         F.lit(None).cast("bigint").alias("user_id"), F.coalesce("length", F.lit(0)).cast("bigint")
         .alias("length"), F.coalesce("overlap", F.lit(0)).cast("bigint").alias("overlap"))
-    result = per_member.unionByName(total)
-    if out_dir:
-        (result.orderBy(F.col("overlap").desc(), F.col("user_id").asc_nulls_first())
-         .write.mode("overwrite").option("header", True).option("sep", "\t")
-         .csv(f"{out_dir}/compare_runs"))
+    result = materialize(per_member.unionByName(total))
+    (result.orderBy(F.col("overlap").desc(), F.col("user_id").asc_nulls_first())
+     .write.mode("overwrite").option("header", True).option("sep", "\t")
+     .csv(f"{out_dir or job_folder(spark, 'comparison')}/compare_runs"))
     return result
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rankloom.operators.fusion import fuse_linear
 from rankloom.operators.history import HISTORY_IMPRESSIONS, HISTORY_INTERACTIONS, eligible
 from rankloom.plans.inputs import Inputs
-from rankloom.sources.runs import write_submissions
+from rankloom.session import job_folder, materialize
+from rankloom.sources.runs import write_submissions, written_run
 
 # Linear fusion of the two history runs: (value, decay) per run.
 FLAGSHIP_PARAMS = {HISTORY_INTERACTIONS: (3, 0.0001), HISTORY_IMPRESSIONS: (2, 0.0001)}
@@ -20,11 +21,11 @@ def history_recommendations(spark: SparkSession, data_dir: str, out_dir: str | N
     ``hist_interactions`` counts valid clicks, bookmarks and replies;
     ``hist_impressions`` counts every time a posting was shown. Only events of
     target members on active postings count. Ties go to the lower item id.
-    With ``out_dir`` each run is also written as a submission file.
+    Each run is also written as a submission file, to ``out_dir`` or a fresh
+    folder under the shared checkpoint folder.
     """
-    result = Inputs(spark, data_dir).history
-    if out_dir:
-        write_submissions(result, out_dir)
+    result = materialize(Inputs(spark, data_dir).history)
+    write_submissions(result, out_dir or job_folder(spark, "history"))
     return result
 
 
@@ -37,10 +38,7 @@ def flagship_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     """
     inputs = Inputs(spark, data_dir)
     history = inputs.history.select("run", "user_id", "item_id", "rank")
-    result = fuse_linear(history, FLAGSHIP_PARAMS)
-    if out_dir:
-        write_submissions(result.withColumn("run", F.lit("flagship")), out_dir)
-    return result
+    return written_run(fuse_linear(history, FLAGSHIP_PARAMS), out_dir, "flagship")
 
 
 def eligible_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Loading jobs: validate raw tables into typed tables and quarantine the rest.
 
-Each job returns its clean table. With ``out_dir`` it also writes the clean
-table as Parquet under ``out_dir/<table>`` and rejected rows under
-``out_dir/quarantine/<table>`` (columns ``table, key, reason, raw``).
+Each job writes its clean table as Parquet under ``out_dir/<table>`` and
+rejected rows under ``out_dir/quarantine/<table>`` (columns ``table, key,
+reason, raw``), and returns the clean table as written. Without ``out_dir``
+they go to a fresh folder under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankloom.plans.inputs import Inputs
+from rankloom.session import job_folder
 from rankloom.sources import events, profiles, runs, similarity, truth
 
 
-def _write(df: DataFrame, out_dir: str | None, name: str) -> None:
-    if out_dir:
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+def _write(df: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write a table and return it as read back, so that it is computed once."""
+    path = f"{folder}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def load_interactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -26,53 +30,46 @@ def load_interactions(spark: SparkSession, data_dir: str, out_dir: str | None =
     plus quarantined rows are exactly the input rows.
     """
     raw = Inputs(spark, data_dir).raw("interactions")
-    _write(events.interaction_quarantine(raw), out_dir, "quarantine/interactions")
-    valid = events.valid_interactions(raw)
-    _write(valid, out_dir, "interactions")
-    return valid
+    out = out_dir or job_folder(spark, "load_interactions")
+    _write(events.interaction_quarantine(raw), out, "quarantine/interactions")
+    return _write(events.valid_interactions(raw), out, "interactions")
 
 
 def load_impressions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per item shown: ``user_id, year, week, position, item_id``, repeats kept."""
     raw = Inputs(spark, data_dir).raw("impressions")
-    _write(events.impression_quarantine(raw), out_dir, "quarantine/impressions")
-    shown = events.shown_items(raw)
-    _write(shown, out_dir, "impressions")
-    return shown
+    out = out_dir or job_folder(spark, "load_impressions")
+    _write(events.impression_quarantine(raw), out, "quarantine/impressions")
+    return _write(events.shown_items(raw), out, "impressions")
 
 
 def load_member_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed member profiles, one per member, with the missing-value defaults and region rule."""
     raw = Inputs(spark, data_dir).raw("members")
-    _write(profiles.member_quarantine(raw), out_dir, "quarantine/members")
-    typed = profiles.member_profiles(raw)
-    _write(typed, out_dir, "members")
-    return typed
+    out = out_dir or job_folder(spark, "load_members")
+    _write(profiles.member_quarantine(raw), out, "quarantine/members")
+    return _write(profiles.member_profiles(raw), out, "members")
 
 
 def load_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed postings, one per posting, with the posting defaults and region rule."""
     raw = Inputs(spark, data_dir).raw("postings")
-    _write(profiles.posting_quarantine(raw), out_dir, "quarantine/postings")
-    typed = profiles.posting_profiles(raw)
-    _write(typed, out_dir, "postings")
-    return typed
+    out = out_dir or job_folder(spark, "load_postings")
+    _write(profiles.posting_quarantine(raw), out, "quarantine/postings")
+    return _write(profiles.posting_profiles(raw), out, "postings")
 
 
 def load_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Submitted runs as ``run, user_id, item_id, rank``; empty lists kept as one NULL row."""
-    result = Inputs(spark, data_dir).learner_runs
-    _write(result, out_dir, "runs")
-    return result
+    return _write(Inputs(spark, data_dir).learner_runs, out_dir or job_folder(spark, "load_runs"), "runs")
 
 
 def load_scored_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scored runs as ``run, user_id, item_id, position, score``; unparsable lists quarantined."""
     raw = Inputs(spark, data_dir).raw("scored_submissions")
-    _write(runs.scored_run_quarantine(raw), out_dir, "quarantine/scored_submissions")
-    result = runs.scored_runs(raw)
-    _write(result, out_dir, "scored_runs")
-    return result
+    out = out_dir or job_folder(spark, "load_scored_runs")
+    _write(runs.scored_run_quarantine(raw), out, "quarantine/scored_submissions")
+    return _write(runs.scored_runs(raw), out, "scored_runs")
 
 
 def load_similarity_lists(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
@@ -88,13 +85,12 @@ def load_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Submission lines per run and member: items joined by commas in rank order.
 
-    With ``out_dir`` one folder per run is written with the header
-    ``user_id<TAB>recommended_items``; reading it back gives the same runs.
+    One folder per run is written with the header
+    ``user_id<TAB>recommended_items``; the lines returned are read back from it.
     """
-    lists = Inputs(spark, data_dir).learner_runs
-    if out_dir:
-        runs.write_submissions(lists, out_dir)
-    return runs.submission_lines(lists)
+    out = out_dir or job_folder(spark, "submissions")
+    runs.write_submissions(Inputs(spark, data_dir).learner_runs, out)
+    return runs.read_submissions(spark, out)
 
 
 def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,4 +111,9 @@ def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     weighted = counts.join(top, "user_id").select(
         "user_id", "tag", F.try_divide(F.col("count").cast("double"), F.col("top").cast("double"))
         .alias("weight"))
-    return inputs.targets.join(weighted, "user_id", "left").select("user_id", "tag", "weight")
+    # Targets without tags are added by a union: an outer join could not split
+    # a member with very many tags.
+    tagless = inputs.targets.join(top, "user_id", "left_anti").select(
+        "user_id", F.lit(None).cast(counts.schema["tag"].dataType).alias("tag"),
+        F.lit(None).cast("double").alias("weight"))
+    return weighted.unionByName(tagless)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rankloom.functions.tokens import nonempty_tokens
 from rankloom.plans.inputs import Inputs
+from rankloom.session import job_folder, materialize
 from rankloom.sources import events, profiles
 
 REPORT_COUNTS = ["members", "postings", "test_users", "test_users_in_members", "interactions",
@@ -114,8 +115,9 @@ def _repeats(df: DataFrame) -> DataFrame:
 def validate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rows of each raw table failing each data check (zero counts included).
 
-    A row counts under every check it fails. With ``out_dir`` the counts are
-    written as a CSV validation report.
+    A row counts under every check it fails. The counts are also written as a
+    CSV validation report, to ``out_dir`` or a fresh folder under the shared
+    checkpoint folder.
     """
     inputs = Inputs(spark, data_dir)
     members = inputs.raw("members")
@@ -151,8 +153,9 @@ def validate_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     out = checks[0]
     for c in checks[1:]:
         out = out.unionByName(c)
-    if out_dir:
-        out.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/validation_report")
+    out = materialize(out)
+    (out.coalesce(1).write.mode("overwrite").option("header", True)
+     .csv(f"{out_dir or job_folder(spark, 'validation')}/validation_report"))
     return out
 
 

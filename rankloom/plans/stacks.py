@@ -19,7 +19,7 @@ from rankloom.operators.stacking import (as_run, config_table, grid_configs, gri
                                          rank_configurations, union_runs)
 from rankloom.plans.ensembles import EVALUATION_SCORES, FLAT_LINEAR_PARAMS
 from rankloom.plans.inputs import COLLABORATIVE_RUNS, CONTENT_RUNS, HISTORY_RUNS, TEN_RUNS, Inputs
-from rankloom.session import materialize
+from rankloom.session import job_folder, materialize
 from rankloom.sources.runs import write_submissions
 
 # (value, decay) of every input, per layer of the linear stack.
@@ -58,18 +58,16 @@ def linear_stack(inputs: Inputs, layers: Mapping[str, Mapping[str, tuple[float,
     return {"layer_1.1": l11, "layer_1.2": l12, "layer_2": l2, "layer_3": l3, "runs": runs}
 
 
-def _write_layers(layers: Mapping[str, DataFrame], out_dir: str | None) -> None:
-    if out_dir:
-        for name, df in layers.items():
-            if not name.startswith("layer_"):
-                continue
+def _write_layers(layers: Mapping[str, DataFrame], out_dir: str) -> None:
+    for name, df in layers.items():
+        if name.startswith("layer_"):
             write_submissions(df.withColumn("run", F.lit(name)), out_dir)
 
 
 def layered_linear_ensemble(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The three-layer linear stack; returns layer 3 with its sums as score."""
-    layers = linear_stack(Inputs(spark, data_dir))
-    _write_layers(layers, out_dir)
+    """The three-layer linear stack; writes every layer and returns layer 3 with its sums as score."""
+    layers = linear_stack(Inputs(spark, data_dir), keep=True)
+    _write_layers(layers, out_dir or job_folder(spark, "linear_stack"))
     return layers["layer_3"]
 
 
@@ -105,8 +103,9 @@ def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str
     linear stack produces them.
     """
     inputs = Inputs(spark, data_dir)
-    layers = evaluation_stack(inputs, linear_stack(inputs), keep_last)
-    _write_layers(layers, out_dir)
+    layers = evaluation_stack(inputs, linear_stack(inputs, keep=True), keep_last)
+    layers = {name: materialize(df) for name, df in layers.items()}
+    _write_layers(layers, out_dir or job_folder(spark, "evaluation_stack"))
     return layers["layer_3"]
 
 
