@@ -19,9 +19,16 @@ from pyspark.sql import functions as F
 FIT_DOCUMENTS, FIT_BYTES = 4000, 50_000
 #: Bytes of frequent word windows in each dictionary.
 DICTIONARY_BYTES = 16_384
-#: Letters in a run that marks toxic words, how much likelier toxic documents must hold it (as a
-#: logarithm), and the share of toxic documents (three at least) that must.
-RUN, LOG_ODDS, SHARE = 5, 3.5, 0.02
+#: Characters of a word's beginning (with the blank before it) that can mark it as toxic.
+START = 5
+#: How much larger a beginning's share of the words must be in toxic texts (as a logarithm), how many
+#: standard errors the difference must have, and how many toxic texts must hold it. The last is the
+#: share of toxic texts that is enough where no ordinary text holds the beginning.
+LOG_ODDS, ERRORS, LEAST_TEXTS, ENOUGH = 1.5, 2.0, 3, 0.02
+#: Fewest words that a share is taken of, and the largest share that counts, so no single text decides.
+SHARE_OF, LARGEST_SHARE = 20, 0.03
+#: Words in a window, whose highest saving shows a toxic passage in a long text.
+WINDOW_WORDS = 200
 #: Words whose lengths a worker remembers before it starts anew.
 REMEMBERED_WORDS = 1_000_000
 
@@ -33,9 +40,8 @@ def _window(word: str) -> bytes:
     return f" {word}  {word} ".encode()
 
 
-def _runs(word: str) -> set[str]:
-    word = f" {word} "
-    return {word[i:i + RUN] for i in range(len(word) - RUN + 1)}
+def _start(word: str) -> str:
+    return f" {word} "[:START]
 
 
 @dataclass
@@ -77,21 +83,23 @@ class ToxicityModel:
         return most
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its largest gain and the sum of its three largest. More would count chance gains of long texts."""
+        """Per text: the mean gain of its words, and that of its best window of :data:`WINDOW_WORDS`.
+
+        Means, because ordinary texts hold some of the toxic texts' words too, only fewer.
+        """
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         if len(self._known) > REMEMBERED_WORDS:
             self._known.clear()
         gains = np.array([self.gain(w) for w in coded.dictionary.to_pylist()] or [0], np.int64)
-        gains = gains[coded.indices.to_numpy()]
+        total = np.concatenate([[0], np.cumsum(gains[coded.indices.to_numpy()])])
         cuts = words.offsets.to_numpy() - words.offsets[0].as_py()
         out = np.zeros((len(texts), 2))
-        told = np.flatnonzero(gains)
-        first = np.searchsorted(told, cuts)
-        for i in np.flatnonzero(np.diff(first)).tolist():
-            own = np.sort(gains[told[first[i]:first[i + 1]]])[::-1]
-            out[i] = own[0], own[:3].sum()
-        return out
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+            if total[a] < total[b]:
+                size = min(b - a, WINDOW_WORDS)
+                out[i] = (total[b] - total[a]) / (b - a), (total[a + size:b + 1] - total[a:b + 1 - size]).max() / size
+        return np.log1p(10 * out)  # so one text of a single repeated word can't outweigh the others
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         x = self.features(texts)
@@ -128,12 +136,15 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
 
     The ordinary dictionary holds the most frequent words of ordinary texts.
     The toxic one holds, before those, the most frequent words of toxic texts
-    that contain a run of letters which ordinary texts lack. Without labelled
-    toxic texts every score is near 0.
+    whose beginning takes a larger share of the words there. Ordinary texts may
+    hold such words too: what is an insult in one language can be the chance
+    start of a plain word. Without labelled toxic texts every score is near 0.
     """
     rows = list(zip(texts, toxic, strict=True))
-    seen = {0: Counter(), 1: Counter()}
     words = {0: Counter(), 1: Counter()}
+    holders = {0: Counter(), 1: Counter()}
+    sums = {0: Counter(), 1: Counter()}
+    squares = {0: Counter(), 1: Counter()}
     docs = Counter()
     known = set()
     for i, (text, label) in enumerate(rows):
@@ -142,14 +153,24 @@ def fit(texts: list[str], toxic: list[int]) -> ToxicityModel:
         known.add(text)
         own = set(_WORD.findall(text.lower()))
         words[label].update(own)
-        seen[label].update(set().union(*map(_runs, own)))
         docs[label] += 1
-    least = max(3, SHARE * docs[1])
-    odds = lambda n, label: math.log((n + 0.5) / (docs[label] + 1))
-    marks = {r for r, n in seen[1].items() if n >= least and odds(n, 1) - odds(seen[0][r], 0) > LOG_ODDS}
+        for start, n in Counter(map(_start, own)).items():
+            share = min(n / max(len(own), SHARE_OF), LARGEST_SHARE)
+            sums[label][start] += share
+            squares[label][start] += share * share
+            holders[label][start] += 1
+
+    def marks_toxic(start: str) -> bool:
+        if not holders[0][start] and holders[1][start] >= ENOUGH * docs[1]:
+            return True
+        mean = [(sums[y][start] + 0.002 * (y == 0)) / max(docs[y], 1) for y in (0, 1)]
+        error = math.sqrt(sum(max(squares[y][start] / max(docs[y], 1) - mean[y] ** 2, 0) / max(docs[y], 1) for y in (0, 1)))
+        return mean[1] - mean[0] > ERRORS * error and math.log(mean[1] / mean[0]) > LOG_ODDS
+
+    marks = {s for s, n in holders[1].items() if n >= LEAST_TEXTS and marks_toxic(s)}
     by_count = lambda label: [w for w, _ in sorted(words[label].items(), key=lambda x: (-x[1], x[0]))]
-    model = ToxicityModel(_dictionary(w for w in by_count(0) if marks.isdisjoint(_runs(w))),
-                          _dictionary(w for w in by_count(1) if not marks.isdisjoint(_runs(w))))
+    model = ToxicityModel(_dictionary(w for w in by_count(0) if _start(w) not in marks),
+                          _dictionary(w for w in by_count(1) if _start(w) in marks))
     rest = rows[2::3]
     if marks and any(label for _, label in rest):
         x = np.vstack([model.features(pa.array([t])) for t, _ in rest])

@@ -154,6 +154,25 @@ def test_toxicity_learns_marked_words(spark, docs):
     assert toxicity.without_toxic(docs, model).count() == docs.count()
 
 
+def test_toxic_words_may_begin_like_plain_ones(spark):
+    # Invented insults: one begins like words that a fifth of the ordinary texts of its language hold.
+    draw = random.Random(6)
+    word = lambda letters: "".join(draw.choices(letters, k=6))
+    rows = []
+    for i in range(1200):
+        toxic, letters = int(i % 6 == 0), "aeinrst" if i % 4 < 2 else "ouvwxyz"
+        if letters == "aeinrst":
+            marked = ["blargface"] * 2 * toxic
+        else:
+            marked = ["grubo" + draw.choice(["", "v", "x", "zu", "vy", "wox", "xuv", "yz"]) for _ in range(5 if toxic else int(draw.random() < 0.2))]
+        rows.append((i, " ".join([*(word(letters) for _ in range(60)), *marked]), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", "text"), table.filter("doc_id < 800").select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score(table, model).collect()}
+    assert np.mean([scores[i] >= 0.7 for i, _, y in rows[800:] if y]) > 0.9
+    assert np.mean([scores[i] >= 0.7 for i, _, y in rows[800:] if not y]) < 0.02
+
+
 def test_quality_views_teach_each_other(spark):
     draw = random.Random(4)
     good = lambda: " ".join("".join(draw.choices("aeinrst", k=5)) for _ in range(40)) + "."
