@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -45,11 +46,11 @@ class WordEncoder:
         self.ids = np.zeros(0, np.int32)
 
     def _ids(self, word: str) -> list[int]:
-        """The ids of a word. Letters pass normalizing and splitting as they are, but for case, so the
-        model alone gives theirs; a stop or comma behind them is a token of its own."""
+        """The ids of a word. Composed letters (NFC) pass normalizing and splitting as they are, but for
+        case, so the model alone gives theirs; a stop or comma behind them is a token of its own."""
         given = word.rstrip(".,")
         core, tail = given.lower(), word[len(given):]
-        if not core.isalpha() or _AS_IS.search(given):
+        if not core.isalpha() or _AS_IS.search(given) or not unicodedata.is_normalized("NFC", given):
             return self.tokenizer.encode(word, add_special_tokens=False).ids
         if not core.isascii():
             core = core.encode().decode("latin-1").translate(self.byte_names)

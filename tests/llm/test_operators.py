@@ -28,7 +28,9 @@ def _texts() -> list[str | None]:
     near = base.split()
     near[60] = "other"
     return [base, None, "", " ", base, " ".join(near), "one", "One", text(30) + passage + text(20), passage, text(3000),
-            "ab " * 90, text(50) + "\n" + passage + "\n" + passage, "x" * 150, "x" * 150, *(text(60) for _ in range(12))]
+            "ab " * 90, text(50) + "\n" + passage + "\n" + passage, "x" * 150, "x" * 150,
+            # Letters that have another, composed form: Korean in parts, a compatibility ideograph, Greek, Devanagari.
+            "\u1112\u1161\u11ab \uf900 \u1f71\u03b2, \u0958\u0915.", *(text(60) for _ in range(12))]
 
 
 @pytest.fixture(scope="module")
