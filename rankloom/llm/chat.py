@@ -57,8 +57,10 @@ def branches(messages: DataFrame, keep: int | None = None) -> DataFrame:
     Both the scores and the paths come from self-joins in which every message
     points twice as far up its tree each time, so a reply chain of n messages
     takes log2(n) joins. A message whose parent is missing is a root. Messages
-    on a circle of replies reach no root and belong to no branch.
+    on a circle of replies reach no root and belong to no branch. Messages with
+    a null tree_id form one tree.
     """
+    messages = messages.withColumn("tree_id", F.struct("tree_id"))  # equal also where the id is null
     known = messages.select("tree_id", F.col("message_id").alias("parent_id"), F.lit(True).alias("known"))
     links = messages.select("tree_id", "message_id", "parent_id",
                             F.coalesce("score", F.lit(0.0)).alias("total"), F.lit(1).cast("long").alias("size"))
@@ -87,7 +89,7 @@ def branches(messages: DataFrame, keep: int | None = None) -> DataFrame:
                   .filter("up IS NOT NULL")
                   .select("tree_id", "rank", F.col("up").alias("message_id"), F.col("depth") + 2 ** n))
         path = stored(path.union(higher), "reply-paths")
-    return path
+    return path.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_conversations(messages: DataFrame, keep: int | None = None) -> DataFrame:
@@ -97,10 +99,11 @@ def format_conversations(messages: DataFrame, keep: int | None = None) -> DataFr
     Returns ``tree_id, rank, text`` and ``loss``: the spans (``start, end``, in
     characters of the text) that a model is trained on, the assistant's words.
     Null roles and texts count as empty. Control strings inside roles and texts
-    are escaped, so no text can end its turn or start another.
+    are escaped, so no text can end its turn or start another. Messages with a
+    null tree_id form one tree.
     """
-    path = branches(messages, keep)
-    own = messages.select("tree_id", "message_id", escape(F.coalesce("role", F.lit(""))).alias("role"),
+    path = branches(messages, keep).withColumn("tree_id", F.struct("tree_id"))
+    own = messages.select(F.struct("tree_id").alias("tree_id"), "message_id", escape(F.coalesce("role", F.lit(""))).alias("role"),
                           escape(F.coalesce("text", F.lit(""))).alias("text"))
     turn = F.struct((-F.col("depth")).alias("place"), "role", "text")
     turns = (path.join(own, ["tree_id", "message_id"]).groupBy("tree_id", "rank")
@@ -116,7 +119,7 @@ def format_conversations(messages: DataFrame, keep: int | None = None) -> DataFr
                 (done["at"] + F.length(head(t))).alias("start"),
                 (done["at"] + F.length(head(t)) + F.length(t["text"])).alias("end")))))
             .otherwise(done["loss"]).alias("loss")))
-    return turns.select("tree_id", "rank", F.array_join(texts, "").alias("text"), spans["loss"].alias("loss"))
+    return turns.select("tree_id.tree_id", "rank", F.array_join(texts, "").alias("text"), spans["loss"].alias("loss"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
