@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import decontaminate, neardup, neighbours, packing, quality, repeats, sharding, tokenfiles, toxicity
+from rankloom.llm import (alignment, decontaminate, neardup, neighbours, packing, quality, repeats, sharding,
+                          tokenfiles, toxicity)
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -92,3 +93,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.train(docs, _table(spark, data_dir, "labels").filter(~_held_out()))
     return quality.score(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece tokenizer in all documents and tell how typical the links are."""
+    folder = os.environ["TOKENIZER_DIR"]
+    found = alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                            os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.agreement(found).withColumnRenamed("id", "doc_id")
