@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankloom.llm import (alignment, decontaminate, neardup, neighbours, packing, quality, repeats, sharding,
-                          tokenfiles, toxicity)
+from rankloom.llm import (alignment, decontaminate, neardup, neighbours, packing, personal, quality, repeats,
+                          sharding, tokenfiles, toxicity)
 from rankloom.session import data_path, job_folder
 
 #: The tokenizer file, in the folder that TOKENIZER_DIR names.
@@ -101,3 +101,15 @@ def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     found = alignment.align(_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                             os.path.join(folder, "piece_bpe_32k.model"))
     return alignment.agreement(found).withColumnRenamed("id", "doc_id")
+
+
+def personal_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find e-mail and IP addresses, card and phone numbers in all documents."""
+    found = personal.personal_data(_table(spark, data_dir, "documents"))
+    kinds = F.array(*map(F.lit, personal.KINDS))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
+        ":", kinds[s["kind"]], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("fixed", lambda s: s["kind"] == kind)).cast("long")
+    counts = [count(k).alias(f"n_{name}") for k, name in enumerate(personal.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(written("fixed"), 256).alias("base_sha256"),
+                        written(F.array_sort(F.concat("fixed", "added"))).alias("spans"), F.size("added").cast("long").alias("n_added"))
