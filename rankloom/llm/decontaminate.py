@@ -17,6 +17,8 @@ from rankloom.llm.shingles import PUNCTUATION, in_rows, word_hashes
 LEAST_WORDS = 5
 #: Share of an item's words that a document must hold.
 COVERAGE = 0.5
+#: Seed pairs of a document and an item that are listed; more of them, from repetitive texts, are never listed.
+LISTED_PAIRS = 1_000_000
 #: Bytes of benchmark text searched for in one pass over the documents.
 BLOCK_BYTES = 16_000_000
 
@@ -55,13 +57,52 @@ def tile(pairs: np.ndarray, least: int) -> list[tuple[int, int, int]]:
     return tiles
 
 
+def _ranges(low: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of the ranges that start at ``low``, and which range it belongs to."""
+    row = np.repeat(np.arange(len(low)), count)
+    return row, np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(row))
+
+
+def _free_windows(words: np.ndarray, used: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and places of all stretches of ``size`` words of which none is used."""
+    taken = np.concatenate([[0], np.cumsum(used)])
+    places = np.flatnonzero(taken[size:] == taken[:-size])
+    return in_rows(words, size)[places], places
+
+
+def tile_repetitive(own: np.ndarray, item: np.ndarray, least: int) -> list[tuple[int, int, int]]:
+    """The same tiles as :func:`tile`, found from the texts' hashed words without listing pairs.
+
+    Looks for the longest length at which hashes of free stretches still meet,
+    marks the first such match and starts again, so memory follows the text's length.
+    """
+    used_i, used_j, tiles = np.zeros(len(own), bool), np.zeros(len(item), bool), []
+    longest = min(len(own), len(item))
+    while longest >= least:
+        low, high, found = least, longest, None
+        while low <= high:
+            size = (low + high) // 2
+            (a, at_a), (b, at_b) = _free_windows(own, used_i, size), _free_windows(item, used_j, size)
+            if (hits := np.flatnonzero(np.isin(a, b))).size:
+                found = int(at_a[hits[0]]), int(at_b[np.flatnonzero(b == a[hits[0]])[0]]), size
+                low = size + 1
+            else:
+                high = size - 1
+        if found is None:
+            break
+        i, j, longest = found
+        used_i[i:i + longest] = used_j[j:j + longest] = True
+        tiles.append(found)
+    return tiles
+
+
 class Benchmark:
     """A block of benchmark items with an index of their seeds."""
 
     def __init__(self, ids: list, texts: list[str], least: int):
         words = [word_hashes((t or "").lower().encode(), PUNCTUATION) for t in texts]
         seeds = [in_rows(w, least) for w in words]
-        self.ids, self.least, self.sizes = ids, least, [len(w) for w in words]
+        self.ids, self.least, self.words, self.sizes = ids, least, words, [len(w) for w in words]
         item = np.repeat(np.arange(len(ids)), [len(s) for s in seeds])
         place = np.concatenate([np.arange(len(s)) for s in seeds] or [np.zeros(0, np.int64)])
         seeds = np.concatenate(seeds or [np.zeros(0, np.uint64)])
@@ -70,21 +111,41 @@ class Benchmark:
 
     def matches(self, text: str, coverage: float) -> Iterator[tuple]:
         """``item_id, coverage, tiles, longest`` of every item of which ``text`` holds enough."""
-        own = in_rows(word_hashes(text.lower().encode(), PUNCTUATION), self.least)
-        low, high = np.searchsorted(self.seeds, own, "left"), np.searchsorted(self.seeds, own, "right")
+        words = word_hashes(text.lower().encode(), PUNCTUATION)
+        own = in_rows(words, self.least)
+        distinct, times = np.unique(own, return_counts=True)
+        low, high = np.searchsorted(self.seeds, distinct, "left"), np.searchsorted(self.seeds, distinct, "right")
         if not (count := high - low).any():
             return
-        i = np.repeat(np.arange(len(own)), count)
-        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(len(i))
-        item, pairs = self.item[at], np.column_stack([i, self.place[at]])
-        for k in np.unique(item).tolist():
-            mine = pairs[item == k]
-            # The words that any match covers bound what tiles can cover.
-            reach = len(np.unique(mine[:, 1][:, None] + np.arange(self.least)))
-            if reach >= coverage * self.sizes[k]:
-                tiles = tile(mine, self.least)
-                if (share := sum(n for _, _, n in tiles) / self.sizes[k]) >= coverage:
-                    yield self.ids[k], share, len(tiles), max(n for _, _, n in tiles)
+        row, at = _ranges(low, count)
+        item, place = self.item[at], self.place[at]
+        pairs = np.bincount(item, times[row], len(self.ids))
+        # The words that any match covers bound what tiles can cover.
+        for k in np.flatnonzero(pairs).tolist():
+            mine = item == k
+            reach = len(np.unique(place[mine][:, None] + np.arange(self.least)))
+            if reach < coverage * self.sizes[k]:
+                continue
+            if pairs[k] > LISTED_PAIRS:
+                tiles = tile_repetitive(words, self.words[k], self.least)
+            else:
+                seeds = self.seeds[at[mine]]
+                order = np.argsort(seeds, kind="stable")
+                low, high = np.searchsorted(seeds[order], own, "left"), np.searchsorted(seeds[order], own, "right")
+                i, j = _ranges(low, high - low)
+                tiles = tile(np.column_stack([i, place[mine][order][j]]), self.least)
+            if (share := sum(n for _, _, n in tiles) / self.sizes[k]) >= coverage:
+                yield self.ids[k], share, len(tiles), max(n for _, _, n in tiles)
+
+
+def _blocks(benchmark: DataFrame, least: int, item_col: str, item_text: str) -> Iterator:
+    """The benchmark as broadcast indexes of at most some :data:`BLOCK_BYTES` of text each."""
+    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text).alias("text"))
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(1, math.ceil(size / BLOCK_BYTES))
+    for k in range(blocks):
+        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
+        yield benchmark.sparkSession.sparkContext.broadcast(Benchmark([r.id for r in rows], [r.text for r in rows], least))
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, coverage: float = COVERAGE,
@@ -97,12 +158,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
 
     The items are searched for in blocks of bounded size, each in one pass over
     the whole texts without a shuffle. Null and empty texts match nothing, nor do
-    items of fewer than ``least`` words. Repeated rows on either side give repeated pairs.
+    items of fewer than ``least`` words. Repeated rows on either side give repeated
+    pairs. An empty table on either side gives an empty result.
     """
-    spark = docs.sparkSession
-    items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, math.ceil(size / BLOCK_BYTES))
     kind, item_kind = docs.schema[id_col].dataType.simpleString(), benchmark.schema[item_col].dataType.simpleString()
     names = [id_col, item_col, "coverage", "tiles", "longest"]
 
@@ -117,16 +175,27 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, cover
         return run
 
     result = None
-    for k in range(blocks):
-        rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).collect()
-        shared = spark.sparkContext.broadcast(Benchmark([r.id for r in rows], [r.text for r in rows], least))
+    for shared in _blocks(benchmark, least, item_col, item_text):
         part = docs.select(id_col, text_col).mapInArrow(
             search(shared), f"`{id_col}` {kind}, `{item_col}` {item_kind}, coverage double, tiles long, longest long")
         result = part if result is None else result.union(part)
     return result
 
 
-def drop_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents, with all their columns, that hold no benchmark item; ``options`` as for :func:`leaks`."""
-    found = leaks(docs, benchmark, id_col=id_col, **options).select(id_col).distinct()
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+def drop_leaks(docs: DataFrame, benchmark: DataFrame, least: int = LEAST_WORDS, coverage: float = COVERAGE,
+               text_col: str = "text", item_col: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text holds no benchmark item as :func:`leaks` finds them.
+
+    Each row is judged by its own text where it is read, so null and repeated ids don't matter.
+    """
+    def sift(shared):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                clean = [not t.is_valid or next(shared.value.matches(t.as_py(), coverage), None) is None
+                         for t in batch.column(text_col)]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+        return run
+
+    for shared in _blocks(benchmark, least, item_col, item_text):
+        docs = docs.mapInArrow(sift(shared), docs.schema)
+    return docs

@@ -166,7 +166,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
                          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, but for all except the first of each near-duplicate group.
 
-    Rows that repeat both id and text stay once.
+    Rows are told apart by id and text, so a text of its own stays even if its id
+    is repeated or null, and copies with a null id go like others. Rows that
+    repeat both id and text stay once.
     """
-    gone = near_duplicates(docs, words, percent, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return docs.join(gone, id_col, "left_anti").dropDuplicates([id_col, text_col]).select(docs.columns)
+    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
+    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
+    gone = near_duplicates(texts, words, percent, "key", "text").filter(~F.col("kept")).select("key")
+    return rows.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")

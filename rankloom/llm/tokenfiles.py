@@ -31,7 +31,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
 
     Every document's ids end with ``end_id``. ``row`` rises from file to file
     and within each. A null or empty text has ``end_id`` alone; documents
-    without an id come first; repeated ids are written each, ordered by text.
+    without an id come first; repeated ids are written each, ordered by a hash
+    of the text, since range partitioning samples its keys to the driver.
     An empty table gives files without rows.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,7 +47,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int,
                 yield pa.RecordBatch.from_arrays([part.column("row"), part.column("doc_id"), lists],
                                                  ["row", "doc_id", "tokens"])
 
-    rows = in_order(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")), "doc_id", "text")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = in_order(texts.withColumn("hash", F.xxhash64("text")), "doc_id", "hash").drop("hash")
     kind = docs.schema[id_col].dataType.simpleString()
     (rows.mapInArrow(encode, f"row long, doc_id {kind}, tokens array<int>")
      .write.format("orc").options(**ORC_OPTIONS).save(path))
