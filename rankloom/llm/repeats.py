@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rankloom.llm.shingles import byte_hashes
+from rankloom.llm.shingles import byte_hashes, mix
 from rankloom.llm.tables import stored
 
 #: Bytes of the strings whose smallest hash names a passage.
@@ -44,31 +45,48 @@ def _stretches(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np
     return anchors[first], whole, first, count
 
 
+def _settled(anchor: np.ndarray, whole: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Which runs equal one further up."""
+    key = mix(anchor + mix(whole + count.astype(np.uint64)))
+    again = np.ones(len(key), bool)
+    again[np.unique(key, return_index=True)[1]] = False
+    return again
+
+
 def _starts(docs: DataFrame, length: int) -> DataFrame:
-    """``anchor, whole, id, at, n``: every run of every text, in blocks."""
+    """``anchor, whole, id, at, n, copy``: every run of every text, in blocks.
+
+    Runs that equal an earlier one of the same block are copies for certain.
+    They get an anchor of their own, so that a passage which a third of all
+    documents share costs its anchor one row per block instead of one per document.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, rows = [], []
+            batch = batch.take(pc.sort_indices(batch.column("id")))
             for i, text in enumerate(batch.column("text")):
                 raw = np.frombuffer(text.as_py().encode(), np.uint8)
                 for at in range(0, len(raw) - length + 1, BLOCK):
                     anchor, whole, first, count = _stretches(raw[at:at + BLOCK + length - 1], length)
-                    found.append((anchor.view(np.int64), whole.view(np.int64), first + at, count))
+                    found.append((anchor, whole, first + at, count))
                     rows.append(np.full(len(first), i))
                 if sum(map(len, rows[-1000:])) > 1_000_000 or i == len(batch) - 1:
                     if rows:
-                        columns = [np.concatenate(c) for c in zip(*found, strict=True)]
+                        anchor, whole, at, count = (np.concatenate(c) for c in zip(*found, strict=True))
+                        row = np.concatenate(rows)
+                        copy = _settled(anchor, whole, count)
+                        anchor = np.where(copy, mix(anchor + mix((at << 32 | row).astype(np.uint64))), anchor)
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(columns[0]), pa.array(columns[1]), batch.column("id").take(pa.array(np.concatenate(rows))),
-                             pa.array(columns[2], pa.int64()), pa.array(columns[3], pa.int32())],
-                            ["anchor", "whole", "id", "at", "n"])
+                            [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), batch.column("id").take(pa.array(row)),
+                             pa.array(at, pa.int64()), pa.array(count, pa.int32()), pa.array(copy)],
+                            ["anchor", "whole", "id", "at", "n", "copy"])
                     found, rows = [], []
 
     kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(cut, f"anchor long, whole long, id {kind}, at long, n int")
+    return docs.mapInArrow(cut, f"anchor long, whole long, id {kind}, at long, n int, copy boolean")
 
 
-def _repeated_parts(runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
+def _repeated_parts(runs: DataFrame, docs: DataFrame, texts_of: DataFrame, length: int) -> DataFrame:
     """Compare runs ``anchor, id, at, n`` string by string: ``id, at, end`` of bytes in strings that start earlier too."""
     kind = docs.schema["id"].dataType.simpleString()
 
@@ -113,12 +131,21 @@ def _repeated_parts(runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                                              ["id", "at", "end"])
 
     own = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "at", "n")).alias("runs"))
-    texts = docs.join(own, "id").select("id", "text", "runs").mapInArrow(fetch, f"anchor long, id {kind}, at long, bytes binary")
+    texts = _with_text(docs, own.join(texts_of, "id")).select(docs["id"], "text", "runs").mapInArrow(fetch, f"anchor long, id {kind}, at long, bytes binary")
     # Sorted by document and place, so the first string met is the earliest.
     return (texts.repartition("anchor").sortWithinPartitions("anchor", "id", "at")
             .mapInArrow(compare, f"id {kind}, at long, end long"))
 
 
+def _with_text(docs: DataFrame, named: DataFrame, how: str = "inner") -> DataFrame:
+    """Join documents with rows ``id, h`` that name one text of an id by its hashes.
+
+    Only the id is a join key: texts are then dealt by id alone, which every join of a plan can share.
+    """
+    same = (docs["h1"].bitwiseXOR(named["h.h1"]) == 0) & (docs["h2"].bitwiseXOR(named["h.h2"]) == 0)
+    return docs.join(named, (docs["id"] == named["id"]) & same, how)
+
+
 def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", text_col: str = "text",
                    as_text: bool = False) -> DataFrame:
     """Cut every byte covered by a ``length``-byte string that also starts earlier.
@@ -153,22 +180,22 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     originals = rows.filter(F.octet_length("text") >= length).select("id", "text", *names).join(
         firsts, ["id", "h1", "h2"], "left_semi").select("id", "text")
 
+    more = ["others"] if others else []
     by_anchor = Window.partitionBy("anchor")
     runs = (_starts(originals, length)
-            .withColumn("copy", F.row_number().over(Window.partitionBy("anchor", "whole", "n").orderBy("id", "at")) > 1)
+            .withColumn("copy", F.col("copy") | (F.row_number().over(Window.partitionBy("anchor", "whole", "n").orderBy("id", "at")) > 1))
             .withColumn("rows", F.count("*").over(by_anchor))
             .withColumn("differ", F.min("whole").over(by_anchor) != F.max("whole").over(by_anchor))
-            .filter("rows > 1")
+            .filter("rows > 1 OR copy")
             .withColumn("open", F.col("differ") & ~F.col("copy"))
             .select("id", "at", "n", "copy", F.when(F.col("open"), F.col("anchor")).alias("anchor")))
     runs = stored(runs, "repeated-runs")
     whole = runs.filter("copy").select("id", "at", (F.col("at") + F.col("n") + length - 1).alias("end"))
-    parts = _repeated_parts(runs.filter("anchor IS NOT NULL"), originals, length)
+    known = rows.select("id", "text", *names, *more)
+    parts = _repeated_parts(runs.filter("anchor IS NOT NULL"), known, names_of.select("id", "h"), length)
     spans = whole.union(parts).groupBy("id").agg(F.collect_list(F.struct("at", "end")).alias("spans"))
     marks = names_of.select("id", "h", (F.col("id") != F.col("first")).alias("copy")).join(spans, "id", "left")
 
-    more = ["others"] if others else []
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, sizes, removed, cuts = [], [], [], []
@@ -192,10 +219,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
                 [id_col, "kept", "n_bytes", "n_removed", "n_spans", *more])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    marks = marks.select("id", F.col("h.h1").alias("m1"), F.col("h.h2").alias("m2"), "copy", "spans")
-    known = rows.select("id", "text", *names, *more)
-    same = (known["id"] == marks["id"]) & (known["h1"] == marks["m1"]) & (known["h2"] == marks["m2"])
-    joined = known.join(marks, same, "left").select(known["id"], "text", "copy", "spans", *more)
+    joined = _with_text(known, marks, "left").select(known["id"], "text", "copy", "spans", *more)
     schema = f"`{id_col}` {kind}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
     return joined.mapInArrow(cut, schema + "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in more))
 
