@@ -19,13 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from rankloom.functions.exact import UNIT, decimal_from_double, fixed_lit, to_double
+from rankloom.functions.exact import UNIT, fixed_lit, to_double
 from rankloom.operators.scoring import (score_by_evaluation, score_constant, score_exponential,
                                         score_linear)
-from rankloom.operators.topk import top_k_by_score
+from rankloom.operators.topk import top_k, top_k_by_score
 from rankloom.sources.runs import first_occurrences
 
 FUSED_COLUMNS = ["user_id", "item_id", "rank", "score"]
+#: Given scores from this size on don't fit the decimals that make sums exact.
+LARGEST_EXACT = 1e15
 
 
 def colocate(runs: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -112,7 +114,8 @@ def fuse_scores(scored: DataFrame, weights: Mapping[str, float] | None, how: str
 
     Only an item's first occurrence in a list counts. ``how='sum'`` sums
     ``weight * score`` (weights are not normalised); ``how='max'`` keeps the
-    highest given score and ignores weights.
+    highest given score and ignores weights. Sums are exact, unless one of
+    their terms reaches :data:`LARGEST_EXACT`; such sums are plain doubles.
     """
     entries = colocate(scored).where(F.col("item_id").isNotNull())
     first = (entries.groupBy("run", "user_id", "item_id")
@@ -125,5 +128,15 @@ def fuse_scores(scored: DataFrame, weights: Mapping[str, float] | None, how: str
             lit = F.lit(float(v))
             w = F.when(F.col("run") == run, lit) if w is None else w.when(F.col("run") == run, lit)
         first = first.where(F.col("run").isin(list(weights or {})))
-        term = decimal_from_double(w * F.col("score"))
+        return _fuse_given(first.withColumn("term", w * F.col("score")), k)
     return fuse_terms(first.withColumn("term", term), how, k)
+
+
+def _fuse_given(scored: DataFrame, k: int | None) -> DataFrame:
+    """Best ``k`` by the sum of double terms of any size, summed as decimals where these hold them."""
+    exact = F.when(F.abs("term") < LARGEST_EXACT, F.col("term")).cast("decimal(33,18)")
+    sums = scored.groupBy("user_id", "item_id").agg(
+        F.sum("term").alias("plain"), F.sum(exact).alias("exact"), F.count(exact).alias("fit"), F.count("term").alias("terms"))
+    exact = F.when(F.col("fit") == F.col("terms"), F.col("exact"))
+    sums = sums.select("user_id", "item_id", exact.alias("exact"), F.coalesce(exact.cast("double"), "plain").alias("score"))
+    return top_k(sums, ["user_id"], k, [F.col("score").desc(), F.col("exact").desc(), F.col("item_id")]).select(*FUSED_COLUMNS)

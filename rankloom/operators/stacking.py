@@ -18,6 +18,10 @@ from rankloom.operators.metrics import metrics_from_ranked, per_user_metrics, tr
 from rankloom.sources.runs import first_occurrences
 
 
+#: Most tasks of one grid search.
+MOST_TASKS = 20_000
+
+
 def as_run(fused: DataFrame, name: str) -> DataFrame:
     """A fused list as one input run of the next layer: order kept, score dropped."""
     return fused.select(F.lit(name).alias("run"), "user_id", "item_id", F.col("rank").cast("int"))
@@ -61,16 +65,19 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     count is sized from the data: entries times configurations divided by
     ``rows_per_task`` expanded rows per task, and never fewer than the
     session's shuffle partitions. These partitions are never merged, since
-    the rows multiply next. The configuration table, a parameter table of configurations
-    times runs built on the driver, is broadcast; the per-configuration sums,
-    the top-k window (which also counts hits cumulatively) and the metrics
-    all run inside the member partitioning, so expanded rows never shuffle
-    and are computed once.
+    the rows multiply next. Where that takes more than :data:`MOST_TASKS`, the
+    configurations are searched in groups, one after the other.
+
+    The configuration table, a parameter table of configurations times runs
+    built on the driver, is broadcast; the per-configuration sums, the top-k
+    window (which also counts hits cumulatively) and the metrics all run inside
+    the member partitioning, so expanded rows never shuffle and are computed once.
 
     Returns ``config_id, competition_score``.
     """
     spark = runs.sparkSession
     first = first_occurrences(runs)
+    n_configs = 1
     if partitions is None:
         # Two scalars: the configuration count and the layer's entry count
         # (raw entries, an upper bound that needs no shuffle).
@@ -78,16 +85,33 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
         n_entries = runs.where(F.col("item_id").isNotNull()).count()
         base = int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(base, -(-n_entries * n_configs // rows_per_task))
-    parts = partitions
+    groups = min(-(-partitions // MOST_TASKS), n_configs) if partitions > MOST_TASKS else 1
+    if groups > 1:
+        return union_runs([grid_search(runs, truth, configs.where(F.pmod("config_id", F.lit(groups)) == g), k, cutoff,
+                                       MOST_TASKS) for g in range(groups)])
+    expanded = marked_entries(first, truth, partitions).join(F.broadcast(configs), "run")
+    term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
+    totals = score_configurations(expanded.withColumn("term", term), truth, k, cutoff)
+    ids = configs.select("config_id").distinct()
+    return ids.join(totals, "config_id", "left").select(
+        "config_id", F.coalesce("competition_score", F.lit(0.0)).cast("double").alias("competition_score"))
+
+
+def marked_entries(first: DataFrame, truth: DataFrame, partitions: int | None = None) -> DataFrame:
+    """First-occurrence entries with ``hit``, dealt by member; members whom no run hits are left out.
+
+    Such members score 0 in every fusion of the runs.
+    """
     marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
-    marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), parts)
-    # A member without a hit in any run scores 0 under every configuration.
+    marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), partitions)
     any_hit = F.max("hit").over(Window.partitionBy("user_id"))
-    marked = marked.withColumn("any_hit", any_hit).where("any_hit").drop("any_hit")
-    expanded = marked.join(F.broadcast(configs), "run")
-    term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
-    fused = expanded.groupBy("config_id", "user_id", "item_id").agg(
-        F.sum(term).alias("score"), F.max("hit").alias("hit"))
+    return marked.withColumn("any_hit", any_hit).where("any_hit").drop("any_hit")
+
+
+def score_configurations(entries: DataFrame, truth: DataFrame, k: int = 30, cutoff: int = 30) -> DataFrame:
+    """``config_id, competition_score`` of fusing ``config_id, user_id, item_id, term, hit`` by the sum of terms."""
+    fused = entries.groupBy("config_id", "user_id", "item_id").agg(
+        F.sum("term").alias("score"), F.max("hit").alias("hit"))
     w = Window.partitionBy("config_id", "user_id").orderBy(F.col("score").desc(), F.col("item_id"))
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     top = (fused.select("config_id", "user_id", "hit",
@@ -95,10 +119,7 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
                         F.sum(F.col("hit").cast("int")).over(running).cast("double").alias("cum"))
            .where(F.col("rank") <= k))
     per_user = metrics_from_ranked(top, truth_sizes(truth), ["config_id"], cutoff)
-    totals = per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
-    ids = configs.select("config_id").distinct()
-    return ids.join(totals, "config_id", "left").select(
-        "config_id", F.coalesce("competition_score", F.lit(0.0)).cast("double").alias("competition_score"))
+    return per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
 
 
 def rank_configurations(scores: DataFrame) -> DataFrame:

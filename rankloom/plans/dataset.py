@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rankloom.functions.hashing import unit_hash
 from rankloom.operators.sampling import capped_draw, stratified_draw
@@ -16,6 +17,7 @@ from rankloom.plans.evaluation import cold_flags
 from rankloom.plans.inputs import Inputs
 from rankloom.session import job_folder, materialize
 from rankloom.sources.profiles import MEMBER_FIELDS, POSTING_FIELDS
+from rankloom.sources.rawfiles import read_lines, write_lines
 from rankloom.sources.truth import clean_truth_lists
 
 # Sampling seeds and fractions of each step: test members (cold, warm),
@@ -25,15 +27,14 @@ TRAIN_COLD_SEED, TRAIN_COLD, TRAIN_COLD_CAP = 2017, 0.016, 9000
 TRAIN_WARM_SEED, TRAIN_WARM, TRAIN_WARM_CAP = 2018, 0.028, 21000
 POSTING_SEED, POSTING_FRACTION = 2019, 0.045
 
-
-def _tsv(df: DataFrame, path: str) -> None:
-    """Tab-separated with a header line, unquoted, NULL and empty both written as empty fields.
-
-    White space around a field's text is part of it and stays.
-    """
-    (df.write.mode("overwrite").option("sep", "\t").option("header", True).option("quote", "")
-     .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False).csv(path))
+# Columns of each exported table.
+EXPORTS = {
+    "test_set": "user_id bigint, items string",
+    "user_profile": ", ".join(f"{c} {'bigint' if c == 'user_id' else 'string'}" for c in MEMBER_FIELDS),
+    "items": ", ".join(f"{c} {'bigint' if c == 'item_id' else 'string'}" for c in POSTING_FIELDS),
+    "interactions": "user_id bigint, item_id bigint, interaction_type int, ts bigint",
+    "impressions": "user_id bigint, year int, week int, items string",
+}
 
 
 def _joined(items) -> F.Column:
@@ -48,7 +49,7 @@ def clean_ground_truth(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     inputs = Inputs(spark, data_dir)
     result = materialize(clean_truth_lists(inputs.raw("holdout"), inputs.active))
-    _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
+    write_lines(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
          f"{out_dir or job_folder(spark, 'truth')}/clean_truth")
     return result
 
@@ -68,7 +69,7 @@ def sample_test_users(spark: SparkSession, data_dir: str, out_dir: str | None =
     fresh folder under the shared checkpoint folder.
     """
     result = materialize(_test_members(Inputs(spark, data_dir), cold_fraction, warm_fraction))
-    _tsv(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
+    write_lines(result.select("user_id", _joined(F.col("items")).alias("items")).orderBy("user_id"),
          f"{out_dir or job_folder(spark, 'test_members')}/test_set")
     return result
 
@@ -118,7 +119,8 @@ def build_sample_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Exports ``test_set``, ``user_profile``, ``items``, ``interactions`` and
     ``impressions`` under ``out_dir`` (a fresh folder under the session's
-    checkpoint folder when not given). Raw field texts are written unchanged.
+    checkpoint folder when not given). Raw field texts are written unchanged;
+    a row with a tab or line break in a text has no line, so it is left out.
     Returns ``export, rows``: the data rows read back from each export.
     """
     inputs = Inputs(spark, data_dir)
@@ -133,13 +135,14 @@ def build_sample_dataset(spark: SparkSession, data_dir: str, out_dir: str | None
                          .distinct().orderBy(*MEMBER_FIELDS)),
         "items": (inputs.raw("postings").select(*POSTING_FIELDS).join(postings.select("item_id"), "item_id",
                                                                         "left_semi").orderBy("item_id")),
-        "interactions": inputs.raw("interactions").join(keep_users, "user_id", "left_semi"),
-        "impressions": inputs.raw("impressions").join(keep_users, "user_id", "left_semi"),
+        "interactions": inputs.raw("interactions").join(keep_users, "user_id", "left_semi").select(
+            "user_id", "item_id", "interaction_type", "ts"),
+        "impressions": inputs.raw("impressions").join(keep_users, "user_id", "left_semi").select("user_id", "year", "week", "items"),
     }
     counts = None
     for name, df in exports.items():
-        _tsv(df, f"{out}/{name}")
-        back = spark.read.option("sep", "\t").option("header", True).csv(f"{out}/{name}")
+        write_lines(df, f"{out}/{name}")
+        back = read_lines(spark, f"{out}/{name}", StructType.fromDDL(EXPORTS[name]))
         c = back.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("export"), "rows")
         counts = c if counts is None else counts.unionByName(c)
     return counts

@@ -26,14 +26,18 @@ def per_user_metric_table(spark: SparkSession, data_dir: str, cutoff: int = 30)
         "run", "user_id", *METRIC_COLUMNS)
 
 
-def _summary(inputs: Inputs, cutoff: int = 30) -> DataFrame:
-    runs = inputs.learner_runs
-    per_user = per_user_metrics(runs, inputs.truth, ["run"], cutoff)
+def run_summary(runs: DataFrame, truth: DataFrame, cutoff: int = 30) -> DataFrame:
+    """Mean metrics, challenge total and members of each run."""
+    per_user = per_user_metrics(runs, truth, ["run"], cutoff)
     members = run_members(runs).groupBy("run").agg(F.count(F.lit(1)).alias("members"))
     return summarize(per_user, members, ["run"]).withColumn(
         "users_without_truth", (F.col("members") - F.col("users")).cast("bigint"))
 
 
+def _summary(inputs: Inputs, cutoff: int = 30) -> DataFrame:
+    return run_summary(inputs.learner_runs, inputs.truth, cutoff)
+
+
 def metric_summary(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
     """Mean metrics of each run over its members with truth, and how many members had none."""
     s = _summary(Inputs(spark, data_dir), cutoff)
@@ -113,6 +117,36 @@ def compare_runs(spark: SparkSession, data_dir: str, run_a: str = "cf_user_knn",
     return result
 
 
+def _run_pairs(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Every ordered pair of different runs that meet under ``keys``, as ``a, b`` with the columns of ``rows``.
+
+    A group has one row per run, so it never holds more than there are runs.
+    """
+    rest = [c for c in rows.columns if c not in keys]
+    groups = rows.groupBy(*keys).agg(F.collect_list(F.struct(*rest)).alias("a")).withColumn("b", F.col("a"))
+    return groups.select(F.explode("a").alias("a"), "b").select("a", F.explode("b").alias("b")).where("a.run != b.run")
+
+
+def run_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every ordered pair of submitted runs, how many entries of the first the second lists for the same member.
+
+    Only members with a list in both runs count, empty lists included. A low
+    ``share`` means that the pair brings diversity to an ensemble.
+    """
+    lists = Inputs(spark, data_dir).learner_runs
+    sizes = lists.groupBy("user_id", "run").agg(F.count("item_id").alias("n"))
+    items = lists.where("item_id IS NOT NULL").groupBy("user_id", "item_id", "run").agg(F.count(F.lit(1)).alias("n"))
+    names = [F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")]
+    shared = _run_pairs(sizes, ["user_id"]).groupBy(*names).agg(F.count(F.lit(1)).alias("members"), F.sum("a.n").alias("entries"))
+    both = _run_pairs(items, ["user_id", "item_id"]).groupBy(*names).agg(F.sum("a.n").alias("overlap"))
+    runs = sizes.select("run").distinct()
+    pairs = runs.select(F.col("run").alias("run_a")).crossJoin(F.broadcast(runs.select(F.col("run").alias("run_b")))).where("run_a != run_b")
+    zero = F.lit(0).cast("bigint")
+    found = pairs.join(shared, ["run_a", "run_b"], "left").join(both, ["run_a", "run_b"], "left").select(
+        "run_a", "run_b", *[F.coalesce(c, zero).alias(c) for c in ("members", "entries", "overlap")])
+    return found.withColumn("share", F.try_divide(F.col("overlap").cast("double"), F.col("entries")))
+
+
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of each submitted run: rows, blank members, members, entries, list sizes, truth coverage."""
     inputs = Inputs(spark, data_dir)

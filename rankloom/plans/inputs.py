@@ -32,7 +32,7 @@ class Inputs:
 
     @cached_property
     def active(self) -> DataFrame:
-        return tables.active_postings(self.spark, self.data_dir)
+        return tables.active_posting_ids(self.raw("postings"))
 
     @cached_property
     def interactions(self) -> DataFrame:

@@ -53,14 +53,18 @@ def _pivot(figures: list[DataFrame], names: list[str]) -> DataFrame:
 
 def dataset_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes, key coverage, activity and active-posting ratios of the whole data set."""
-    inputs = Inputs(spark, data_dir)
+    return report(Inputs(spark, data_dir))
+
+
+def report(inputs: Inputs) -> DataFrame:
+    """The figures of :func:`dataset_report` for any tables."""
     members = _ids(inputs.raw("members"), "user_id").withColumnRenamed("id", "user_id")
     postings = _ids(inputs.raw("postings"), "item_id").withColumnRenamed("id", "item_id")
     holdout = inputs.raw("holdout")
     test_users = _ids(holdout, "user_id").withColumnRenamed("id", "user_id")
     inter = inputs.raw("interactions")
     acting = _ids(inter, "user_id").withColumnRenamed("id", "user_id").withColumn("acted", F.lit(True))
-    shown_to = (_ids(events.shown_items(inputs.raw("impressions")), "user_id")
+    shown_to = (_ids(inputs.raw("impressions"), "user_id")
                 .withColumnRenamed("id", "user_id").withColumn("shown", F.lit(True)))
     tokens = holdout.select(F.explode(nonempty_tokens(F.col("items"))).alias("t"))
     test_items = tokens.select(F.col("t").try_cast("bigint").alias("item_id"))

@@ -723,7 +723,7 @@ DATASET_REPORT = f"""WITH {ACTIVE}, {SHOWN}, m AS (SELECT DISTINCT user_id FROM
 ), p AS (SELECT DISTINCT item_id FROM postings WHERE item_id IS NOT NULL
 ), t AS (SELECT DISTINCT user_id FROM holdout WHERE user_id IS NOT NULL
 ), acted AS (SELECT DISTINCT user_id FROM interactions WHERE user_id IS NOT NULL
-), shown_to AS (SELECT DISTINCT user_id FROM shown
+), shown_to AS (SELECT DISTINCT user_id FROM impressions WHERE user_id IS NOT NULL
 ), toks AS (
   SELECT TRY_CAST(unnest(list_filter(string_split(items, ','), lambda x: x <> '')) AS BIGINT) AS item_id
   FROM holdout

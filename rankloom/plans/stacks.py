@@ -17,10 +17,11 @@ from rankloom.operators.fusion import fuse_evaluation, fuse_linear
 from rankloom.operators.metrics import per_user_metrics, summarize
 from rankloom.operators.stacking import (as_run, config_table, grid_configs, grid_search, list_score,
                                          rank_configurations, union_runs)
+from rankloom.operators.topk import top_k
 from rankloom.plans.ensembles import EVALUATION_SCORES, FLAT_LINEAR_PARAMS
 from rankloom.plans.inputs import COLLABORATIVE_RUNS, CONTENT_RUNS, HISTORY_RUNS, TEN_RUNS, Inputs
 from rankloom.session import job_folder, materialize
-from rankloom.sources.runs import write_submissions
+from rankloom.sources.runs import RUN_COLUMNS, first_occurrences, write_submissions, written_run
 
 # (value, decay) of every input, per layer of the linear stack.
 LINEAR_LAYERS = {
@@ -41,15 +42,17 @@ EVALUATION_LAYERS = {
 
 
 def linear_stack(inputs: Inputs, layers: Mapping[str, Mapping[str, tuple[float, float]]] = LINEAR_LAYERS,
-                 keep: bool = False) -> dict[str, DataFrame]:
+                 keep: bool = False, runs: DataFrame | None = None) -> dict[str, DataFrame]:
     """All four layer outputs of the linear stack, ``user_id, item_id, rank, score`` each.
 
+    ``runs`` are the ten runs to stack, if not those of ``inputs`` as they are.
+
     With ``keep`` the input runs and every layer are materialised in the
     shared checkpoint folder as they are built, for callers that read each
     layer several times (each lower layer feeds the next one and a report).
     """
     hold = materialize if keep else (lambda df: df)
-    runs = hold(inputs.ten_runs())
+    runs = hold(inputs.ten_runs() if runs is None else runs)
     l11 = hold(fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.1"]))), layers["layer_1.1"]))
     l12 = hold(fuse_linear(runs.where(F.col("run").isin(list(layers["layer_1.2"]))), layers["layer_1.2"]))
     l2 = hold(fuse_linear(union_runs([as_run(l11, "layer_1.1"), as_run(l12, "layer_1.2")]), layers["layer_2"]))
@@ -71,6 +74,33 @@ def layered_linear_ensemble(spark: SparkSession, data_dir: str, out_dir: str | N
     return layers["layer_3"]
 
 
+def final_submission(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 30) -> DataFrame:
+    """Thirty active postings for every target member: the linear stack's list, filled up with popular postings.
+
+    Learner lists lose repeated and inactive postings before they are stacked.
+    ``source`` tells where an entry is from. A member's own list can hide at
+    most ``k`` popular postings, so the ``2 * k`` most popular ones, a bounded
+    list, fill every gap. The result is also written as one submission file.
+    """
+    inputs = Inputs(spark, data_dir)
+    listed = first_occurrences(inputs.learner_runs).join(inputs.active, "item_id", "left_semi")
+    learners = top_k(listed, ["run", "user_id"], None, [F.col("rank")], "place").select(
+        "run", "user_id", "item_id", F.col("place").alias("rank"))
+    stacked = linear_stack(inputs, runs=learners.unionByName(inputs.history.select(*RUN_COLUMNS)))["layer_3"]
+    counts = inputs.positive.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    popular = [r.item_id for r in inputs.active.join(counts, "item_id", "left").orderBy(
+        F.coalesce("n", F.lit(0)).desc(), "item_id").limit(2 * k).select("item_id").collect()]
+    own = stacked.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rank", "item_id"))).alias("own"))
+    everyone = F.array(*map(F.lit, popular)).cast("array<bigint>")
+    own_items = F.coalesce(F.transform("own", lambda e: e["item_id"]), F.array().cast("array<bigint>"))
+    lists = inputs.targets.join(own, "user_id", "left").select("user_id", own_items.alias("own"))
+    both = F.slice(F.concat("own", F.array_except(everyone, "own")), 1, k)
+    result = lists.select("user_id", F.size("own").alias("n_own"), F.posexplode(both).alias("place", "item_id")).select(
+        "user_id", "item_id", (F.col("place") + 1).cast("int").alias("rank"),
+        F.when(F.col("place") < F.col("n_own"), "ensemble").otherwise("popular").alias("source"))
+    return written_run(result, out_dir, "final")
+
+
 def evaluation_stack(inputs: Inputs, lin: Mapping[str, DataFrame], keep_last: bool = False
                      ) -> dict[str, DataFrame]:
     """The four layers weighted by leaderboard score, run size and the rank curve.

@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField, StructType)
+from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
+from rankloom.functions.weeks import iso_week_columns
 from rankloom.operators.history import eligible
 from rankloom.operators.topk import top_k_by_score
+from rankloom.plans.evaluation import LEDGER_COLUMNS, run_summary, upsert_ledger
 from rankloom.plans.inputs import Inputs
 from rankloom.session import job_folder
 from rankloom.sources import events, profiles, runs
@@ -92,13 +94,6 @@ WEEK_SCHEMA = StructType([StructField("user_id", LongType()), StructField("iso_y
                           StructField("events", LongType())])
 
 
-def iso_week_columns(ts_seconds):
-    """ISO-8601 year and week of a time in seconds since 1970-01-01 UTC, independent of session zone."""
-    day = F.date_from_unix_date(F.floor(ts_seconds / F.lit(86400)).cast("int"))
-    return (F.extract(F.lit("YEAROFWEEK"), day).cast("int").alias("iso_year"),
-            F.weekofyear(day).cast("int").alias("iso_week"))
-
-
 def streaming_weekly_activity(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                               files_per_batch: int | None = None) -> DataFrame:
     """Valid interactions per member, ISO week of their time and type; late rows land in their own week."""
@@ -154,6 +149,12 @@ TEXT_SCHEMA = StructType([StructField("run", StringType()), StructField("user_id
                           StructField("text", StringType())])
 
 
+def _list_texts(batch: DataFrame) -> DataFrame:
+    """The byte-wise first list text of each ``run, user_id``."""
+    return (batch.where(F.col("user_id").isNotNull()).groupBy("run", "user_id")
+            .agg(F.min("recommended_items").alias("text")))
+
+
 def incremental_run_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
                            files_per_batch: int | None = None) -> DataFrame:
     """Merge streamed recommendation lists into one run table keyed by run and member.
@@ -166,11 +167,44 @@ def incremental_run_upsert(spark: SparkSession, data_dir: str, state_dir: str |
     log = BatchLog(spark, f"{root}/lists", TEXT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = (batch.where(F.col("user_id").isNotNull()).groupBy("run", "user_id")
-                 .agg(F.min("recommended_items").alias("text")))
-        log.write(delta, batch_id)
+        log.write(_list_texts(batch), batch_id)
 
     run_until_caught_up(table_stream(spark, data_dir, "submissions", files_per_batch), handle,
                         f"{root}/checkpoint")
     lists = log.read().groupBy("run", "user_id").agg(F.min("text").alias("text"))
     return runs.ranked_lists_from_text(lists)
+
+
+LEDGER_SCHEMA = StructType([StructField(c, StringType() if c == "name" else DoubleType()) for c in LEDGER_COLUMNS])
+
+
+def incremental_leaderboard(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Keep the results ledger current while recommendation lists arrive in batches.
+
+    Every batch saves the whole ledger as a version of its own: the version
+    before it, with one entry for each run of the batch, scored over all lists
+    of that run so far. A batch that is delivered again starts from the same
+    earlier version and replaces its own, so it changes nothing. The first
+    version starts from ``results_ledger``.
+    """
+    root = state_dir or job_folder(spark, "leaderboard_stream")
+    inputs = Inputs(spark, data_dir)
+    lists = BatchLog(spark, f"{root}/lists", TEXT_SCHEMA)
+    versions = BatchLog(spark, f"{root}/ledger", LEDGER_SCHEMA)
+
+    def ledger(version: int | None) -> DataFrame:
+        if version is None or version < 0:
+            return inputs.raw("results_ledger").select(*LEDGER_COLUMNS)
+        return versions.read().where(F.col("batch_id") == version).select(*LEDGER_COLUMNS)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        delta = _list_texts(batch)
+        lists.write(delta, batch_id)
+        so_far = lists.read().where(F.col("batch_id") <= batch_id).join(delta.select("run").distinct(), "run", "left_semi")
+        ranked = runs.ranked_lists_from_text(so_far.groupBy("run", "user_id").agg(F.min("text").alias("text")))
+        fresh = run_summary(ranked, inputs.truth).withColumnRenamed("run", "name")
+        versions.write(upsert_ledger(ledger(batch_id - 1), fresh), batch_id)
+
+    run_until_caught_up(table_stream(spark, data_dir, "submissions", files_per_batch), handle, f"{root}/checkpoint")
+    return ledger(versions.read().agg(F.max("batch_id")).first()[0])

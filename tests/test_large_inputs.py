@@ -43,3 +43,11 @@ def test_runs_and_tables_are_written(spark, scratch_dir):
     assert read_submissions(spark, f"{scratch_dir}/run").count() == lists.select("user_id").distinct().count()
     loaded = loading.load_interactions(spark, data)
     assert loaded.inputFiles() and all("/interactions/" in f for f in loaded.inputFiles())
+
+
+def test_very_large_given_scores_are_summed(spark):
+    from rankloom.operators.fusion import fuse_scores
+    rows = [("a", 1, 5, 1, 1e30), ("b", 1, 5, 1, 1.0), ("a", 1, 6, 2, 0.1), ("b", 1, 6, 2, 0.2), ("a", 1, 4, 3, 0.3), ("a", 1, 7, 4, -1e200)]
+    scored = spark.createDataFrame(rows, "run string, user_id long, item_id long, position int, score double")
+    got = fuse_scores(scored, {"a": 1.0, "b": 1.0}).orderBy("rank").collect()
+    assert [r.item_id for r in got] == [5, 4, 6, 7] and got[0].score == 1e30

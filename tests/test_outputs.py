@@ -92,7 +92,7 @@ def test_stack_writes_every_layer(spark, scratch_dir):
 
 
 def test_exported_texts_keep_their_white_space(spark, scratch_dir):
-    from rankloom.plans.dataset import _tsv
-    _tsv(spark.createDataFrame([(1, " de"), (2, "at "), (3, "")], "id long, country string").coalesce(1), f"{scratch_dir}/t")
+    from rankloom.sources.rawfiles import write_lines
+    write_lines(spark.createDataFrame([(1, " de"), (2, "at "), (3, "")], "id long, country string").coalesce(1), f"{scratch_dir}/t")
     lines = "".join(open(f"{scratch_dir}/t/{f}").read() for f in os.listdir(f"{scratch_dir}/t") if f.startswith("part-"))
     assert lines == "id\tcountry\n1\t de\n2\tat \n3\t\n"

@@ -6,7 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+from pyspark.sql.functions import udf
+from pyspark.sql.readwriter import DataFrameWriter
 
+from rankloom.operators import fusion
 from rankloom.operators.recommenders import dense_ids
 from rankloom.plans import dataset, ensembles, evaluation, history, loading, profiling, stacks
 from tests.conftest import scale_dir
@@ -15,13 +19,37 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"
                 "PythonMapInArrow")
 
 
-def plan_text(df) -> str:
+def explained(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain(mode="formatted")
     return out.getvalue()
 
 
+@pytest.fixture
+def plan_text(spark, monkeypatch):
+    """The plans of everything that a job computes: frames it keeps or writes on the way, and its result."""
+    texts = []
+
+    def noted(owner, method, frame):
+        original = getattr(owner, method)
+
+        def call(self, *args, **kwargs):
+            texts.append(explained(frame(self)))
+            return original(self, *args, **kwargs)
+        monkeypatch.setattr(owner, method, call)
+
+    noted(ClassicDataFrame, "persist", lambda df: df)
+    for method in ("parquet", "csv"):
+        noted(DataFrameWriter, method, lambda writer: writer._df)
+
+    def run(job) -> str:
+        texts.clear()
+        texts.append(explained(job(spark, scale_dir("0.001"))))
+        return "\n".join(texts)
+    return run
+
+
 @pytest.mark.parametrize("job", [
     history.flagship_recommendations, history.seen_items, loading.load_member_profiles,
     loading.load_scored_runs, loading.load_similarity_lists, ensembles.voting_ensemble,
@@ -29,28 +57,33 @@ def plan_text(df) -> str:
     evaluation.metric_summary, stacks.layered_linear_ensemble, stacks.grid_search_layer,
     dataset.sample_training_users, profiling.dataset_report, profiling.approx_posting_reach,
 ], ids=lambda f: f.__name__)
-def test_no_python_evaluation(spark, job):
-    text = plan_text(job(spark, scale_dir("0.001")))
+def test_no_python_evaluation(plan_text, job):
+    text = plan_text(job)
+    assert "Scan parquet" in text
     assert not [n for n in PYTHON_NODES if n in text]
 
 
-def test_history_top_k_limits_before_shuffle(spark):
-    text = plan_text(history.history_recommendations(spark, scale_dir("0.001")))
+def test_python_in_a_written_result_is_seen(plan_text, monkeypatch):
+    same = udf(lambda x: x, "long")
+    original = fusion.first_occurrences
+    monkeypatch.setattr(fusion, "first_occurrences", lambda runs: original(runs).withColumn("item_id", same("item_id")))
+    assert "BatchEvalPython" in plan_text(ensembles.voting_ensemble)
+
+
+def test_history_top_k_limits_before_shuffle(plan_text):
+    text = plan_text(history.history_recommendations)
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
-def test_scans_are_pruned_and_filtered(spark):
-    text = plan_text(history.member_activity(spark, scale_dir("0.001")))
-    assert "ReadSchema: struct<user_id:bigint>" in text
-    text = plan_text(history.flagship_recommendations(spark, scale_dir("0.001")))
+def test_scans_are_pruned_and_filtered(plan_text):
+    assert "ReadSchema: struct<user_id:bigint>" in plan_text(history.member_activity)
+    text = plan_text(history.flagship_recommendations)
     assert "EqualTo(active_during_test,1)" in text
     assert "ReadSchema: struct<item_id:bigint,active_during_test:string>" in text
 
 
-def test_fusion_shuffles_run_entries_once(spark):
-    text = plan_text(ensembles.voting_ensemble(spark, scale_dir("0.001")))
-    fused = text.split("REPARTITION_BY_COL")[1] if "REPARTITION_BY_COL" in text else ""
-    assert fused, "run entries are hash-partitioned by member"
+def test_fusion_shuffles_run_entries_once(plan_text):
+    assert "REPARTITION_BY_COL" in plan_text(ensembles.voting_ensemble), "run entries are hash-partitioned by member"
 
 
 def test_dense_ids_are_a_permutation(spark):
