@@ -30,7 +30,7 @@ SHARE_OF, LARGEST_SHARE = 20, 0.03
 #: Words in a window, whose highest saving shows a toxic passage in a long text.
 WINDOW_WORDS = 200
 #: Words whose lengths a worker remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 
 _WORD = re.compile(r"[^\W\d_]+")
 
