@@ -93,16 +93,28 @@ def write_submission(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return runs.read_submissions(spark, out)
 
 
-def user_tag_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_counts(inputs: Inputs, tag_type: str) -> DataFrame:
+    """``user_id, tag, count`` of the target members, tags read as ``tag_type``: of equal tags the largest count holds.
+
+    Rows whose tag is not of that type are left out.
+    """
+    counts = inputs.raw("tag_counts").select("user_id", F.col("tag").try_cast(tag_type).alias("tag"), "count")
+    if tag_type != "string":
+        counts = counts.where(F.col("tag").isNotNull())
+    return (counts.where(F.col("user_id").isNotNull()).join(inputs.targets, "user_id", "left_semi")
+            .groupBy("user_id", "tag").agg(F.max("count").alias("count")))
+
+
+def user_tag_weights(spark: SparkSession, data_dir: str, tag_type: str = "string") -> DataFrame:
     """Tag weights of each target member relative to that member's largest count.
 
+    Tags are matched as texts, or as another ``tag_type``: as ``bigint``, '7', '07' and ' 7' are one tag.
+
     A repeated ``(user, tag)`` keeps its largest count; a member whose largest
     count is 0 gets NULL weights; a target with no tags gets one NULL row.
     """
     inputs = Inputs(spark, data_dir)
-    counts = (inputs.raw("tag_counts").where(F.col("user_id").isNotNull())
-              .join(inputs.targets, "user_id", "left_semi")
-              .groupBy("user_id", "tag").agg(F.max("count").alias("count")))
+    counts = tag_counts(inputs, tag_type)
     # Each member's largest count comes from a partial-then-final aggregate
     # (one row per member) joined back, so a member with a huge number of
     # tags is never gathered into one task; the join's large side can be
