@@ -168,10 +168,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
 
     Rows are told apart by id and text, so a text of its own stays even if its id
     is repeated or null, and copies with a null id go like others. Rows that
-    repeat both id and text stay once.
+    repeat both id and text stay once. A 64-bit hash of both stands for a row,
+    since every band's row carries it.
     """
-    key = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"))
-    rows = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
-    gone = near_duplicates(texts, words, percent, "key", "text").filter(~F.col("kept")).select("key")
-    return rows.join(gone, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")
+    key = F.xxhash64(id_col, text_col).alias("key")
+    texts = docs.select(key, F.col(text_col).alias("text"))
+    groups = near_duplicates(texts, words, percent, "key", "text").select("key", "component_id")
+    named = groups.join(docs.select(key, F.col(id_col).alias("id")), "key")
+    kept = named.groupBy("component_id").agg(F.min(F.struct("id", "key")).alias("first")).select("first.key")
+    rows = docs.select(key, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
