@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rankloom.operators import fusion
 from rankloom.operators.fusion import fuse_evaluation, fuse_linear
 from rankloom.operators.metrics import per_user_metrics, summarize
+from rankloom.operators.significance import paired_differences
 from rankloom.operators.stacking import (as_run, config_table, grid_configs, grid_search, list_score,
                                          rank_configurations, union_runs)
 from rankloom.operators.topk import top_k
@@ -246,32 +247,50 @@ def tuned_stack_ensemble(spark: SparkSession, data_dir: str, baseline: str = "po
     return result
 
 
-def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
-    """Every ensemble method scored against the held-out truth, one row per method.
-
-    Methods: plain and weighted voting, rank averaging, interleaving, the
-    single-layer linear and evaluation-weighted fusions, and layer 3 of the
-    linear and evaluation-weighted stacks. All fused lists are stacked under a
-    ``method`` key and scored in one plan with one join to the truth, so the
-    table compares methods on exactly the same members and truth.
-    """
-    inputs = Inputs(spark, data_dir)
+def every_ensemble(inputs: Inputs) -> dict[str, DataFrame]:
+    """The lists of every ensemble method over the ten runs, ``user_id, item_id, rank`` and more each."""
     lin = linear_stack(inputs, keep=True)
     runs = lin["runs"]
-    curve = inputs.raw("rank_curve")
-    methods = {
+    return {
         "voting": fusion.fuse_votes(runs, {r: 1 for r in TEN_RUNS}),
         "weighted_voting": fusion.fuse_votes(runs, {r: (4 if r in HISTORY_RUNS else 1) for r in TEN_RUNS}),
         "rank_average": fusion.fuse_rank_average(runs),
         "interleave": fusion.fuse_interleave(runs, {r: 30 for r in TEN_RUNS}),
         "flat_linear": fusion.fuse_linear(runs, FLAT_LINEAR_PARAMS),
-        "flat_evaluation": fusion.fuse_evaluation(runs, EVALUATION_SCORES, curve),
+        "flat_evaluation": fusion.fuse_evaluation(runs, EVALUATION_SCORES, inputs.raw("rank_curve")),
         "layered_linear": lin["layer_3"],
         "layered_evaluation": evaluation_stack(inputs, lin)["layer_3"],
     }
+
+
+def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
+    """Every ensemble method scored against the held-out truth, one row per method.
+
+    Methods: plain and weighted voting, rank averaging, interleaving, the
+    single-layer linear and evaluation-weighted fusions, and layer 3 of the
+    linear and evaluation-weighted stacks. All fused lists are stacked under a
+    ``method`` key and scored in one plan with one join to the truth, so the
+    table compares methods on exactly the same members and truth.
+    """
+    inputs = Inputs(spark, data_dir)
+    methods = every_ensemble(inputs)
     lists = union_runs([df.select(F.lit(name).alias("method"), "user_id", "item_id", "rank")
                         for name, df in methods.items()])
     per_user = per_user_metrics(lists, inputs.truth, ["method"], cutoff)
     names = spark.createDataFrame([(m,) for m in methods], "method string")
     s = summarize(per_user, names, ["method"])
     return s.select("method", "users", "recall", "ndcg", "competition_score")
+
+
+def run_significance(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
+    """For every pair of submitted runs, history runs and ensembles: is one better, or may it be chance?
+
+    Compares the challenge points that both give each member with truth; see
+    :func:`rankloom.operators.significance.paired_differences`.
+    """
+    inputs = Inputs(spark, data_dir)
+    lists = union_runs([inputs.learner_runs.select(*RUN_COLUMNS), inputs.history.select(*RUN_COLUMNS)]
+                       + [as_run(df, f"{name}_ensemble") for name, df in every_ensemble(inputs).items()])
+    lists, truth = materialize(lists), materialize(inputs.truth)
+    points = per_user_metrics(lists, truth, ["run"], cutoff).select("run", "user_id", F.col("challenge").alias("points"))
+    return paired_differences(points, lists.select("run").distinct(), truth.select("user_id").distinct())
