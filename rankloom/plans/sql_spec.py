@@ -700,6 +700,21 @@ SELECT user_id, item_id, rank, score FROM hist WHERE run = 'hist_interactions'""
 STREAMING_IMPRESSION_RECOMMENDATIONS = f"""WITH {HISTORY}
 SELECT user_id, item_id, rank, score FROM hist WHERE run = 'hist_impressions'"""
 
+STREAMING_POSTING_RESPONSE = f"""WITH {VALID}, {SHOWN}, prompted AS (
+  SELECT DISTINCT item_id, year AS iso_year, week AS iso_week, user_id FROM shown WHERE user_id IS NOT NULL
+), responses AS (
+  SELECT DISTINCT item_id, CAST(isoyear(epoch_ms(ts * 1000)) AS INTEGER) AS iso_year,
+         CAST(week(epoch_ms(ts * 1000)) AS INTEGER) AS iso_week, user_id
+  FROM valid WHERE interaction_type IN (1, 2, 3)
+), either AS (SELECT * FROM prompted UNION SELECT * FROM responses
+), c AS (
+  SELECT item_id, iso_year, iso_week,
+         count(*) FILTER (WHERE e IN (SELECT p FROM prompted p)) AS shown,
+         count(*) FILTER (WHERE e IN (SELECT p FROM prompted p) AND e IN (SELECT r FROM responses r)) AS responded,
+         count(*) FILTER (WHERE e NOT IN (SELECT p FROM prompted p)) AS unprompted
+  FROM either e GROUP BY ALL)
+SELECT *, CASE WHEN shown > 0 THEN responded / shown END AS rate FROM c"""
+
 STREAMING_WEEKLY_ACTIVITY = f"""WITH {VALID}
 SELECT user_id, CAST(isoyear(to_timestamp(ts)) AS INTEGER) AS iso_year,
        CAST(week(to_timestamp(ts)) AS INTEGER) AS iso_week, interaction_type,
@@ -819,6 +834,7 @@ BY_QUERY = {
     "streaming_history_recommendations": STREAMING_HISTORY_RECOMMENDATIONS,
     "streaming_impression_recommendations": STREAMING_IMPRESSION_RECOMMENDATIONS,
     "streaming_weekly_activity": STREAMING_WEEKLY_ACTIVITY,
+    "streaming_posting_response": STREAMING_POSTING_RESPONSE,
     "incremental_profile_upsert": LOAD_MEMBER_PROFILES,
     "incremental_run_upsert": LOAD_RUNS,
     "popularity_baseline": POPULARITY_BASELINE,

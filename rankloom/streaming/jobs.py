@@ -114,6 +114,50 @@ def streaming_weekly_activity(spark: SparkSession, data_dir: str, state_dir: str
             .agg(F.sum("events").cast("bigint").alias("events")))
 
 
+MET_KEYS = ["item_id", "iso_year", "iso_week", "user_id"]
+MET_SCHEMA = StructType([StructField("item_id", LongType()), StructField("iso_year", IntegerType()),
+                         StructField("iso_week", IntegerType()), StructField("user_id", LongType()),
+                         StructField("n", LongType())])
+
+
+def streaming_posting_response(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                               files_per_batch: int | None = None, compact_every: int = 20) -> DataFrame:
+    """How many members each posting was shown to in a week, how many of them responded, and who came unprompted.
+
+    Impressions and interactions arrive as two streams. Each keeps a log of
+    which members met which posting in which ISO week, and the logs are joined
+    when read, so neither the order of arrival nor repeated or late rows matter.
+    A response is a click, bookmark or reply. ``rate`` is null where a posting
+    was shown to nobody. Rows without a member count for nobody.
+    """
+    root = state_dir or job_folder(spark, "stream_response")
+
+    def shown(batch: DataFrame) -> DataFrame:
+        return events.shown_items(batch).withColumnsRenamed({"year": "iso_year", "week": "iso_week"})
+
+    def responses(batch: DataFrame) -> DataFrame:
+        positive = events.valid_interactions(batch).where(F.col("interaction_type").isin(events.POSITIVE_TYPES))
+        return positive.select("item_id", *iso_week_columns(F.col("ts")), "user_id")
+
+    def met(table: str, meetings) -> DataFrame:
+        log = CompactedLog(spark, f"{root}/{table}", MET_SCHEMA, MET_KEYS, "n", every=compact_every)
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            log.write(meetings(batch).where("user_id IS NOT NULL").groupBy(*MET_KEYS)
+                      .agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+        run_until_caught_up(table_stream(spark, data_dir, table, files_per_batch), handle, f"{root}/{table}-checkpoint")
+        return log.read()
+
+    prompted = met("impressions", shown).withColumnRenamed("n", "times_shown")
+    responded = met("interactions", responses).withColumnRenamed("n", "responses")
+    counts = (prompted.join(responded, MET_KEYS, "full").groupBy("item_id", "iso_year", "iso_week")
+              .agg(F.count("times_shown").alias("shown"),
+                   F.count_if(F.col("times_shown").isNotNull() & F.col("responses").isNotNull()).alias("responded"),
+                   F.count_if(F.col("times_shown").isNull()).alias("unprompted")))
+    return counts.withColumn("rate", F.try_divide(F.col("responded").cast("double"), F.col("shown")))
+
+
 PROFILE_SCHEMA = StructType([
     StructField("user_id", LongType()), StructField("jobroles", ArrayType(LongType())),
     *[StructField(c, IntegerType()) for c in ["career_level", "discipline_id", "industry_id"]],

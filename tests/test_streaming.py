@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from rankloom.plans import history
+from rankloom.plans.sql_spec import STREAMING_POSTING_RESPONSE
 from rankloom.streaming import jobs
 from tests.conftest import duck_views, frames_equal, scale_dir
 
@@ -63,6 +64,26 @@ def test_weekly_activity_stream_matches_iso_weeks(spark):
     frames_equal(got, want, ["user_id", "iso_year", "iso_week", "interaction_type"])
 
 
+def test_posting_response_survives_restart_and_any_split(spark):
+    src = scale_dir("0.001")
+    data_dir, later = split_copy(src, "interactions", parts=5, first=2)
+    shown = pq.read_table(os.path.join(src, "impressions.parquet"))
+    pq.write_table(shown, os.path.join(data_dir, "impressions.parquet"))
+    state = tempfile.mkdtemp(prefix="rankloom-state-")
+    run = lambda: jobs.streaming_posting_response(spark, data_dir, state_dir=state, files_per_batch=1, compact_every=2)
+    run()
+    for path, chunk in later:
+        pq.write_table(chunk, path)
+    # The first file arrives once more under another name: repeated rows change nothing.
+    folder = os.path.join(data_dir, "interactions.parquet")
+    pq.write_table(pq.read_table(os.path.join(folder, "part-000.parquet")), os.path.join(folder, "part-again.parquet"))
+    run()
+    got = run()
+    want = duck_views(src).execute(STREAMING_POSTING_RESPONSE).df()
+    assert (want["responded"] > 0).any() and (want["unprompted"] > 0).any() and (want["shown"] == 0).any()
+    frames_equal(got, want, ["item_id", "iso_year", "iso_week"], float_cols=["rate"])
+
+
 def test_run_upsert_ignores_arrival_order(spark):
     from rankloom.plans import loading
     src = scale_dir("0.001")
