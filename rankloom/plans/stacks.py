@@ -142,15 +142,21 @@ def layered_evaluation_ensemble(spark: SparkSession, data_dir: str, out_dir: str
 
 def layer_metrics(spark: SparkSession, data_dir: str, cutoff: int = 30) -> DataFrame:
     """Quality of every input run and every linear layer output, one row per stage."""
-    inputs = Inputs(spark, data_dir)
+    return stage_metrics(Inputs(spark, data_dir), cutoff)
+
+
+def stage_metrics(inputs: Inputs, cutoff: int = 30, out_dir: str | None = None) -> DataFrame:
+    """:func:`layer_metrics` of any tables; with ``out_dir`` every layer is written there as a submission file."""
     stack = linear_stack(inputs, keep=True)
     layers = {k: v for k, v in stack.items() if k.startswith("layer_")}
+    if out_dir:
+        _write_layers(layers, out_dir)
     runs = stack["runs"].withColumnRenamed("run", "stage")
     stages = union_runs([runs] + [as_run(df, name).withColumnRenamed("run", "stage")
                                   for name, df in layers.items()])
     per_user = per_user_metrics(stages, inputs.truth, ["stage"], cutoff)
     names = [(s,) for s in TEN_RUNS + list(layers)]
-    all_stages = spark.createDataFrame(names, "stage string")
+    all_stages = inputs.spark.createDataFrame(names, "stage string")
     s = summarize(per_user, all_stages, ["stage"])
     return s.select("stage", "users", "recall", "ndcg", "competition_score")
 
