@@ -113,12 +113,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     (true for that document).
 
     Equal sets become one class first, so copies cost one row. Classes that
-    share a MinHash bucket are then compared with the bucket's first class
-    alone, never each with each. Where that leaves a bucket in several
-    components, the members outside the first one's are compared with the
-    others too, so no link within a bucket is missed. Sketches are compared
-    inside the joins; only pairs they allow get their texts fetched and their
-    full sets compared.
+    share a MinHash bucket are then compared with the bucket's most central
+    class alone, never each with each: the one that meets most others over all
+    its buckets, such as the text that many edited copies come from. Where that
+    leaves a bucket in several components, the members outside the central one's
+    are compared with the others too, so no link within a bucket is missed; a
+    pair that meets in several buckets is compared in the first of them. Sketches
+    are compared inside the joins; only pairs they allow get their texts fetched
+    and their full sets compared.
 
     Null and empty texts have no shingles and are linked with nothing; a null
     id forms no group. Repeated ids count as one document. An empty table gives
@@ -129,10 +131,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     classes = stored(full.groupBy("same").agg(F.min(F.struct("id", "bands", "n_shingles", "sketch")).alias("first"))
                      .select("same", "first.*"), "shingle-classes")
     rows = classes.select("id", F.explode("bands").alias("bucket"))
-    heads = rows.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).filter("head < last")
-    shared = stored(rows.join(heads.select("bucket", "head"), "bucket"), "shared-buckets")
+    sizes = rows.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
+    met = stored(rows.join(sizes, "bucket"), "shared-buckets")
+    central = met.join(met.groupBy("id").agg(F.sum("size").alias("near")), "id")
+    heads = central.groupBy("bucket").agg(F.min(F.struct(-F.col("near"), "id"))["id"].alias("head"))
+    shared = stored(met.select("bucket", "id").join(heads, "bucket"), "bucket-heads")
     of = lambda side: classes.select(F.col("id").alias(side), F.struct("n_shingles", "sketch").alias(f"sketch_{side}"))
-    pairs = (shared.filter("id > head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
+    pairs = (shared.filter("id != head").select(F.col("id").alias("a"), F.col("head").alias("b")).distinct()
              .join(of("a"), "a").join(of("b"), "b").filter(_close("sketch_a", "sketch_b", percent)).select("a", "b"))
     links = stored(confirmed(pairs, docs, words, percent, id_col, text_col), "near-links")
     groups = components(links)
@@ -142,13 +147,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80,
     labelled = labelled.join(shared.filter("id = head").select("bucket", "head").join(heads, "head", "left").select(
         "bucket", F.coalesce("first", "head").alias("first")), "bucket")
     labelled = stored(labelled, "bucket-components")
+    bands = lambda side: classes.select(F.col("id").alias(side), F.col("bands").alias(f"bands_{side}"))
     outside = labelled.filter("component != first").select(
-        "bucket", F.col("id").alias("a"), F.col("component").alias("own")).join(of("a"), "a")
+        "bucket", F.col("id").alias("a"), F.col("component").alias("own")).join(of("a"), "a").join(bands("a"), "a")
     open_buckets = outside.select("bucket").distinct()
     members = labelled.join(open_buckets, "bucket", "left_semi").select(
-        "bucket", F.col("id").alias("b"), "component").join(of("b"), "b")
+        "bucket", F.col("id").alias("b"), "component", "first").join(of("b"), "b").join(bands("b"), "b")
     more = (outside.join(members, "bucket").filter(F.col("own") != F.col("component"))
+            .filter((F.col("component") == F.col("first")) | (F.col("a") > F.col("b")))
             .filter(_close("sketch_a", "sketch_b", percent))
+            .filter(F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket"))
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     more = stored(confirmed(more, docs, words, percent, id_col, text_col), "near-links")
     if not more.isEmpty():

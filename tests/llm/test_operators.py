@@ -215,3 +215,24 @@ def test_reply_trees_become_conversations(spark):
                     (1, 2): ([("user", "q"), ("assistant", said)], said), (2, 1): ([("system", "alone")], ""),
                     (None, 1): ([("user", "whose"), ("assistant", "nobody's")], "nobody's")}
     assert {r.tree_id for r in chat.format_conversations(messages, keep=1).filter("rank = 1").collect()} == {1, 2, None}
+
+
+def test_edited_copies_are_compared_with_the_text_they_come_from(spark, monkeypatch):
+    from rankloom.llm import neardup
+    # Made-up words. Every copy is close to the text with the largest id, and too far from all other copies.
+    words = [f"word{n}" for n in range(200)]
+    rows = [(99, " ".join(words))]
+    for i in range(20):
+        rows.append((i, " ".join(f"edit{i}" if n in (5 + 3 * i, 70 + 3 * i, 135 + 3 * i) else w for n, w in enumerate(words))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    compared = []
+    confirmed = neardup.confirmed
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(neardup, "confirmed", counted)
+    got = neardup.near_duplicates(docs).collect()
+    assert {r.component_id for r in got} == {0}
+    assert compared == [20, 0]
