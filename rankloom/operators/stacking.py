@@ -7,9 +7,11 @@ fused scores are dropped, so a stack is not one big sum.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import add, or_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankloom.functions.exact import fixed
@@ -60,18 +62,13 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
                 cutoff: int = 30, partitions: int | None = None, rows_per_task: int = 4_000_000) -> DataFrame:
     """Challenge score of the linear fusion under every configuration, in one plan.
 
-    Hits are marked once on the first-occurrence entries, which are then
-    hash-partitioned by member into ``partitions`` parts. By default the
-    count is sized from the data: entries times configurations divided by
-    ``rows_per_task`` expanded rows per task, and never fewer than the
-    session's shuffle partitions. These partitions are never merged, since
-    the rows multiply next. Where that takes more than :data:`MOST_TASKS`, the
-    configurations are searched in groups, one after the other.
-
-    The configuration table, a parameter table of configurations times runs
-    built on the driver, is broadcast; the per-configuration sums, the top-k
-    window (which also counts hits cumulatively) and the metrics all run inside
-    the member partitioning, so expanded rows never shuffle and are computed once.
+    Every member's entries are gathered into one row, see :func:`member_items`,
+    and :func:`score_settings` ranks only the hits. The rows are dealt by
+    member into ``partitions`` parts. By default the count is sized from the
+    data: entries times configurations divided by ``rows_per_task``, and never
+    fewer than the session's shuffle partitions. Where that takes more than
+    :data:`MOST_TASKS`, the configurations are searched in groups, one after
+    the other.
 
     Returns ``config_id, competition_score``.
     """
@@ -89,11 +86,71 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     if groups > 1:
         return union_runs([grid_search(runs, truth, configs.where(F.pmod("config_id", F.lit(groups)) == g), k, cutoff,
                                        MOST_TASKS) for g in range(groups)])
-    expanded = marked_entries(first, truth, partitions).join(F.broadcast(configs), "run")
-    term = F.col("value") - F.col("rank").cast("long") * F.col("decay")
-    totals = score_configurations(expanded.withColumn("term", term), truth, k, cutoff)
-    ids = configs.select("config_id").distinct()
-    return ids.join(totals, "config_id", "left").select(
+    names = sorted(r.run for r in configs.select("run").distinct().collect())
+    return score_settings(member_items(first, truth, names, partitions), truth, configs, names, k, cutoff)
+
+
+def member_items(first: DataFrame, truth: DataFrame, names: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``user_id, items``: what the runs ``names`` list for each member, with ``hit`` and the rank in every run.
+
+    ``first`` holds first occurrences. Ranks are ``r0``, ``r1``... in the order of ``names``, NULL where a run doesn't
+    list the item. Members whom no run hits are left out; they score 0 in every fusion of the runs.
+    """
+    marked = first.where(F.col("run").isin(list(names))).join(
+        truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
+    ranks = [F.max(F.when(F.col("run") == name, F.col("rank").cast("long"))).alias(f"r{n}") for n, name in enumerate(names)]
+    items = colocate(marked, partitions).groupBy("user_id", "item_id").agg(
+        F.coalesce(F.max("hit"), F.lit(False)).alias("hit"), *ranks)
+    entry = F.struct("item_id", "hit", *[f"r{n}" for n in range(len(names))])
+    return items.groupBy("user_id").agg(F.collect_list(entry).alias("items")).where(F.exists("items", lambda i: i["hit"]))
+
+
+def score_settings(listed: DataFrame, truth: DataFrame, configs: DataFrame, names: Sequence[str], k: int = 30,
+                   cutoff: int = 30) -> DataFrame:
+    """``config_id, competition_score`` of the linear fusion of :func:`member_items` under every configuration.
+
+    A run that a configuration leaves out takes no part in it. Only hits earn
+    points, and a hit's rank is the number of the member's items that do at
+    least as well. So no list is sorted, and a task holds one count per hit
+    and configuration. The configurations, a parameter table, are broadcast.
+    """
+    runs = range(len(names))
+
+    # Which runs list an item or take part, as the bits of whole numbers, 60 runs in each.
+    words = range(0, len(names), 60)
+
+    def bits(holds: Callable[[int], Column], name: str) -> list[Column]:
+        return [reduce(add, [F.when(holds(n), F.lit(1 << n - start).cast("long")).otherwise(0) for n in runs[start:start + 60]])
+                .alias(f"{name}{start}") for start in words]
+
+    def meets(name: str) -> Column:
+        return reduce(or_, [F.col(f"{name}{start}").bitwiseAND(F.col(f"used{start}")) != 0 for start in words])
+
+    settings = configs.groupBy("config_id").agg(*[
+        F.coalesce(F.max(F.when(F.col("run") == name, F.col(c))), F.lit(0)).alias(f"{c}{n}")
+        for n, name in enumerate(names) for c in ("value", "decay")],
+        *bits(lambda n: F.bool_or(F.col("run") == names[n]), "used"))
+
+    pairs = (listed.select("user_id", "items", F.explode(F.filter("items", lambda i: i["hit"])).alias("own"))
+             .select("user_id", "own", F.explode("items").alias("other")))
+    # By how much the other item leads does not depend on the configuration, up to each run's value and decay.
+    lead = [(F.when(F.col(f"other.r{n}").isNotNull(), 1).otherwise(0) - F.when(F.col(f"own.r{n}").isNotNull(), 1).otherwise(0))
+            .cast("long").alias(f"more{n}") for n in runs]
+    lead += [(F.coalesce(f"other.r{n}", F.lit(0)) - F.coalesce(f"own.r{n}", F.lit(0))).cast("long").alias(f"later{n}") for n in runs]
+    compared = pairs.select("user_id", F.col("own.item_id").alias("item_id"), (F.col("other.item_id") <= F.col("own.item_id")).alias("first"),
+                            *bits(lambda n: F.col(f"own.r{n}").isNotNull(), "own_runs"),
+                            *bits(lambda n: F.col(f"other.r{n}").isNotNull(), "other_runs"), *lead)
+    ahead_by = reduce(add, [F.col(f"more{n}") * F.col(f"value{n}") - F.col(f"later{n}") * F.col(f"decay{n}") for n in runs])
+    # An item does as well as itself, so the best one has rank 1.
+    ahead = compared.join(F.broadcast(settings), meets("own_runs") & meets("other_runs")
+                          & (ahead_by >= F.when(F.col("first"), 0).otherwise(1)))
+    hits = (ahead.groupBy("user_id", "config_id", "item_id").agg(F.count(F.lit(1)).cast("int").alias("rank"))
+            .where(F.col("rank") <= k))
+    cum = F.row_number().over(Window.partitionBy("user_id", "config_id").orderBy("rank")).cast("double")
+    ranked = hits.select("config_id", "user_id", "rank", F.lit(True).alias("hit"), cum.alias("cum"))
+    per_user = metrics_from_ranked(ranked, truth_sizes(truth), ["config_id"], cutoff)
+    totals = per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
+    return configs.select("config_id").distinct().join(totals, "config_id", "left").select(
         "config_id", F.coalesce("competition_score", F.lit(0.0)).cast("double").alias("competition_score"))
 
 

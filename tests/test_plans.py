@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
@@ -86,6 +87,11 @@ def test_fusion_shuffles_run_entries_once(plan_text):
     assert "REPARTITION_BY_COL" in plan_text(ensembles.voting_ensemble), "run entries are hash-partitioned by member"
 
 
+def test_grid_search_sorts_hits_only(plan_text):
+    text = plan_text(stacks.grid_search_layer)
+    assert not re.search(r"user_id#\d+L? ASC[^\]]* score#\d+L? DESC", text), "lists are sorted under every configuration"
+
+
 def test_dense_ids_are_a_permutation(spark):
     ids = spark.createDataFrame([(i * 7919 + 3_000_000_000,) for i in range(500)] + [(None,), (3,)],
                                 "item_id bigint").repartition(5)

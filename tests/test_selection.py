@@ -46,6 +46,19 @@ def test_grouped_grid_search_gives_the_same_scores(spark, monkeypatch):
     assert scores() == whole
 
 
+def test_a_run_left_out_takes_no_part_among_many(spark):
+    from rankloom.operators.stacking import member_items, score_settings
+    names = [f"r{n:02}" for n in range(65)]
+    # Item 9 is the only hit. The last run puts it first; the one before lists others.
+    entries = spark.createDataFrame([(names[64], 1, 9, 1), (names[63], 1, 5, 1), (names[63], 1, 6, 2)], "run string, user_id long, item_id long, rank int")
+    truth = spark.createDataFrame([(1, 9)], "user_id long, item_id long")
+    configs = spark.createDataFrame([("last", names[64], 0, 1), ("both", names[64], 0, 1), ("both", names[63], 10, 1), ("none", names[63], 10, 1)],
+                                    "config_id string, run string, value long, decay long")
+    got = {r.config_id: r.competition_score for r in score_settings(member_items(entries, truth, names), truth, configs, names).collect()}
+    # First place earns 20 * (1/2 + 1/4 + 2) + 10 * (1/6 + 1/20); third place misses the 1/2.
+    assert got == {"last": pytest.approx(57 + 1 / 6), "both": pytest.approx(47 + 1 / 6), "none": 0.0}
+
+
 def test_learned_lists_beat_voting_and_ignore_their_own_truth(spark, monkeypatch):
     d = scale_dir("0.01")
     inputs = Inputs(spark, d)
