@@ -37,7 +37,7 @@ def flagship_recommendations(spark: SparkSession, data_dir: str, out_dir: str |
     per member and posting and the best 30 are kept.
     """
     inputs = Inputs(spark, data_dir)
-    history = inputs.history.select("run", "user_id", "item_id", "rank")
+    history = materialize(inputs.history.select("run", "user_id", "item_id", "rank"))
     return written_run(fuse_linear(history, FLAGSHIP_PARAMS), out_dir, "flagship")
 
 

@@ -87,7 +87,7 @@ def final_submission(spark: SparkSession, data_dir: str, out_dir: str | None = N
     listed = first_occurrences(inputs.learner_runs).join(inputs.active, "item_id", "left_semi")
     learners = top_k(listed, ["run", "user_id"], None, [F.col("rank")], "place").select(
         "run", "user_id", "item_id", F.col("place").alias("rank"))
-    stacked = linear_stack(inputs, runs=learners.unionByName(inputs.history.select(*RUN_COLUMNS)))["layer_3"]
+    stacked = linear_stack(inputs, keep=True, runs=learners.unionByName(inputs.history.select(*RUN_COLUMNS)))["layer_3"]
     counts = inputs.positive.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
     popular = [r.item_id for r in inputs.active.join(counts, "item_id", "left").orderBy(
         F.coalesce("n", F.lit(0)).desc(), "item_id").limit(2 * k).select("item_id").collect()]

@@ -87,6 +87,19 @@ def test_fusion_shuffles_run_entries_once(plan_text):
     assert "REPARTITION_BY_COL" in plan_text(ensembles.voting_ensemble), "run entries are hash-partitioned by member"
 
 
+@pytest.mark.parametrize("job", [ensembles.exponential_ensemble],
+                         ids=lambda f: f.__name__)
+def test_large_tables_are_dealt_into_parts_of_bounded_size(plan_text, monkeypatch, job):
+    monkeypatch.setattr(fusion, "MOST_ENTRIES", 100)
+    assert "REPARTITION_BY_NUM" in plan_text(job)
+
+
+def test_parts_grow_in_number_and_not_in_size(spark, monkeypatch):
+    monkeypatch.setattr(fusion, "MOST_ENTRIES", 10)
+    runs = spark.range(1000).selectExpr("'a' AS run", "id AS user_id", "id AS item_id", "1 AS rank")
+    assert fusion.colocate(runs).rdd.getNumPartitions() == 100
+
+
 def test_grid_search_sorts_hits_only(plan_text):
     text = plan_text(stacks.grid_search_layer)
     assert not re.search(r"user_id#\d+L? ASC[^\]]* score#\d+L? DESC", text), "lists are sorted under every configuration"
