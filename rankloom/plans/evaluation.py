@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankloom.operators.fusion import colocate
 from rankloom.operators.metrics import METRIC_COLUMNS, per_user_metrics, summarize
 from rankloom.plans.inputs import Inputs
 from rankloom.session import job_folder, materialize
@@ -133,7 +134,8 @@ def run_overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     Only members with a list in both runs count, empty lists included. A low
     ``share`` means that the pair brings diversity to an ensemble.
     """
-    lists = Inputs(spark, data_dir).learner_runs
+    # Dealt by member once, all that follows stays local until the sums over pairs of runs.
+    lists = colocate(materialize(Inputs(spark, data_dir).learner_runs))
     sizes = lists.groupBy("user_id", "run").agg(F.count("item_id").alias("n"))
     items = lists.where("item_id IS NOT NULL").groupBy("user_id", "item_id", "run").agg(F.count(F.lit(1)).alias("n"))
     names = [F.col("a.run").alias("run_a"), F.col("b.run").alias("run_b")]
