@@ -120,15 +120,18 @@ def rolling_backtest(spark: SparkSession, data_dir: str, k: int = 30) -> DataFra
     events = (Inputs(spark, data_dir).interactions.where(F.col("interaction_type").isin(POSITIVE_TYPES))
               .select("user_id", "item_id", year, week).withColumn("week", F.col("iso_year") * 100 + F.col("iso_week")))
     counts = materialize(events.groupBy("user_id", "item_id", "week").agg(F.count(F.lit(1)).alias("n")))
-    weeks = counts.groupBy("user_id").agg(F.array_sort(F.collect_set("week")).alias("weeks"))
+    # The weeks of a member and the counts that they meet are dealt alike, into parts that don't grow with the events.
+    by_member = colocate(counts)
+    weeks = by_member.groupBy("user_id").agg(F.array_sort(F.collect_set("week")).alias("weeks"))
     by_item = Window.partitionBy("user_id", "item_id").orderBy("week")
-    states = counts.select("user_id", "item_id", "week", F.sum("n").over(by_item).alias("score"), F.lead("week").over(by_item).alias("until"))
+    states = by_member.select("user_id", "item_id", "week", F.sum("n").over(by_item).alias("score"), F.lead("week").over(by_item).alias("until"))
     served = F.filter("weeks", lambda w: (w > F.col("week")) & (F.col("until").isNull() | (w <= F.col("until"))))
     # A member is another one each week, so that every list meets the truth of its own week.
     member = lambda w: F.struct(F.col(w).alias("week"), "user_id").alias("user_id")
     lists = (states.join(weeks, "user_id").select("user_id", "item_id", "score", F.explode(served).alias("at"))
              .select(F.col("at").alias("week"), member("at"), "item_id", "score"))
-    ranked = top_k_by_score(lists, k, keys=("week", "user_id"))
+    # The metrics read the lists twice.
+    ranked = materialize(top_k_by_score(lists, k, keys=("week", "user_id")).drop("score"))
     truth = counts.select(member("week"), "item_id")
     members = weeks.select(F.posexplode("weeks").alias("place", "week")).groupBy("week").agg(
         F.count_if(F.col("place") == 0).alias("new_members"))

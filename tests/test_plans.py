@@ -13,7 +13,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from rankloom.operators import fusion
 from rankloom.operators.recommenders import dense_ids
-from rankloom.plans import dataset, ensembles, evaluation, history, loading, profiling, stacks
+from rankloom.plans import dataset, ensembles, evaluation, history, loading, profiling, selection, stacks
 from tests.conftest import scale_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas", "FlatMapGroupsInPandas",
@@ -87,7 +87,7 @@ def test_fusion_shuffles_run_entries_once(plan_text):
     assert "REPARTITION_BY_COL" in plan_text(ensembles.voting_ensemble), "run entries are hash-partitioned by member"
 
 
-@pytest.mark.parametrize("job", [ensembles.exponential_ensemble, evaluation.run_overlap_matrix],
+@pytest.mark.parametrize("job", [ensembles.exponential_ensemble, evaluation.run_overlap_matrix, selection.rolling_backtest],
                          ids=lambda f: f.__name__)
 def test_large_tables_are_dealt_into_parts_of_bounded_size(plan_text, monkeypatch, job):
     monkeypatch.setattr(fusion, "MOST_ENTRIES", 100)
