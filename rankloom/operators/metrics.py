@@ -35,9 +35,9 @@ def truth_sizes(truth: DataFrame) -> DataFrame:
 
 def first_hits(ranked: DataFrame, truth: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ranks at which a list hits: ``<keys>, user_id, rank`` for first occurrences in truth."""
-    first = (ranked.where(F.col("item_id").isNotNull())
-             .groupBy(*keys, "user_id", "item_id").agg(F.min("rank").alias("rank")))
-    return first.join(truth, ["user_id", "item_id"], "left_semi").select(*keys, "user_id", "rank")
+    # Few entries hit, so only those are grouped.
+    hits = ranked.join(truth, ["user_id", "item_id"], "left_semi")
+    return hits.groupBy(*keys, "user_id", "item_id").agg(F.min("rank").alias("rank")).select(*keys, "user_id", "rank")
 
 
 def _ideal_dcg(n: Column, cutoff: int) -> Column:

@@ -280,8 +280,9 @@ def ensemble_results(spark: SparkSession, data_dir: str, cutoff: int = 30) -> Da
     """
     inputs = Inputs(spark, data_dir)
     methods = every_ensemble(inputs)
-    lists = union_runs([df.select(F.lit(name).alias("method"), "user_id", "item_id", "rank")
-                        for name, df in methods.items()])
+    # The metrics read the lists twice.
+    lists = materialize(union_runs([df.select(F.lit(name).alias("method"), "user_id", "item_id", "rank")
+                                    for name, df in methods.items()]))
     per_user = per_user_metrics(lists, inputs.truth, ["method"], cutoff)
     names = spark.createDataFrame([(m,) for m in methods], "method string")
     s = summarize(per_user, names, ["method"])

@@ -94,6 +94,10 @@ def test_large_tables_are_dealt_into_parts_of_bounded_size(plan_text, monkeypatc
     assert "REPARTITION_BY_NUM" in plan_text(job)
 
 
+def test_ensembles_are_fused_once_for_all_metrics(spark):
+    assert "WindowGroupLimit" not in explained(stacks.ensemble_results(spark, scale_dir("0.001")))
+
+
 def test_parts_grow_in_number_and_not_in_size(spark, monkeypatch):
     monkeypatch.setattr(fusion, "MOST_ENTRIES", 10)
     runs = spark.range(1000).selectExpr("'a' AS run", "id AS user_id", "id AS item_id", "1 AS rank")
