@@ -57,6 +57,11 @@ def _hit_stats(hits: DataFrame, keys: Sequence[str], cutoff: int) -> list[Column
     return aggs
 
 
+def challenge_points(p2, p4, p6, p20, success, recall):
+    """The challenge's points, of columns or of arrays."""
+    return 20.0 * (p2 + p4 + success + recall) + 10.0 * (p6 + p20)
+
+
 def _finish(stats: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
     """Metric columns from per-member hit counts, AP sums, DCG and truth size ``n``."""
     n = F.col("n").cast("double")
@@ -69,9 +74,8 @@ def _finish(stats: DataFrame, keys: Sequence[str], cutoff: int) -> DataFrame:
     cols["dcg"] = F.col("dcg")
     cols["ndcg"] = F.col("dcg") / _ideal_dcg(F.col("n"), cutoff)
     out = stats.select(*keys, "user_id", *[v.alias(k) for k, v in cols.items()])
-    challenge = (20.0 * (F.col("p2") + F.col("p4") + F.col("success").cast("double") + F.col("recall"))
-                 + 10.0 * (F.col("p6") + F.col("p20")))
-    return out.withColumn("challenge", challenge)
+    return out.withColumn("challenge", challenge_points(
+        *map(F.col, ["p2", "p4", "p6", "p20"]), F.col("success").cast("double"), F.col("recall")))
 
 
 def metrics_from_hits(members: DataFrame, hits: DataFrame, sizes: DataFrame, keys: Sequence[str],
@@ -93,25 +97,6 @@ def metrics_from_hits(members: DataFrame, hits: DataFrame, sizes: DataFrame, key
     return _finish(scored, keys, cutoff)
 
 
-def metrics_from_ranked(ranked: DataFrame, sizes: DataFrame, keys: Sequence[str], cutoff: int = 30) -> DataFrame:
-    """Per-member metrics of lists without repeats that carry ``hit`` and ``cum`` on every row.
-
-    ``ranked``: ``<keys>, user_id, rank, hit, cum`` where ``cum`` counts hits
-    up to and including the row's rank. One aggregate gives both the list
-    members and their hit statistics, so the lists are read once.
-    """
-    keys = list(keys)
-    only_hits = F.col("hit")
-    r = F.col("rank")
-    aggs = [F.count_if(only_hits & (r <= k)).alias(f"h{k}") for k in sorted(set(PRECISION_AT) | {cutoff})]
-    aggs += [F.sum(F.when(only_hits & (r <= k), F.col("cum") / r.cast("double")).otherwise(0.0)).alias(f"aps{k}")
-             for k in AP_AT]
-    aggs.append(F.sum(F.when(only_hits & (r <= cutoff), F.lit(1.0) / F.log(r.cast("double") + 1.0))
-                      .otherwise(0.0)).alias("dcg"))
-    stats = ranked.groupBy(*keys, "user_id").agg(*aggs)
-    return _finish(stats.join(sizes, "user_id"), keys, cutoff)
-
-
 def per_user_metrics(ranked: DataFrame, truth: DataFrame, keys: Sequence[str] = ("run",),
                      cutoff: int = 30) -> DataFrame:
     """Metrics of every member with truth in every list of ``ranked``.

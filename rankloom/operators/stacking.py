@@ -7,16 +7,17 @@ fused scores are dropped, so a stack is not one big sum.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import add, or_
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rankloom.functions.exact import fixed
 from rankloom.operators.fusion import colocate
-from rankloom.operators.metrics import metrics_from_ranked, per_user_metrics, truth_sizes
+from rankloom.operators.metrics import challenge_points, per_user_metrics, truth_sizes
 from rankloom.sources.runs import first_occurrences
 
 
@@ -109,74 +110,66 @@ def score_settings(listed: DataFrame, truth: DataFrame, configs: DataFrame, name
                    cutoff: int = 30) -> DataFrame:
     """``config_id, competition_score`` of the linear fusion of :func:`member_items` under every configuration.
 
-    A run that a configuration leaves out takes no part in it. Only hits earn
-    points, and a hit's rank is the number of the member's items that do at
-    least as well. So no list is sorted, and a task holds one count per hit
-    and configuration. The configurations, a parameter table, are broadcast.
+    A run that a configuration leaves out takes no part in it.
     """
-    runs = range(len(names))
-
-    # Which runs list an item or take part, as the bits of whole numbers, 60 runs in each.
-    words = range(0, len(names), 60)
-
-    def bits(holds: Callable[[int], Column], name: str) -> list[Column]:
-        return [reduce(add, [F.when(holds(n), F.lit(1 << n - start).cast("long")).otherwise(0) for n in runs[start:start + 60]])
-                .alias(f"{name}{start}") for start in words]
-
-    def meets(name: str) -> Column:
-        return reduce(or_, [F.col(f"{name}{start}").bitwiseAND(F.col(f"used{start}")) != 0 for start in words])
-
-    settings = configs.groupBy("config_id").agg(*[
-        F.coalesce(F.max(F.when(F.col("run") == name, F.col(c))), F.lit(0)).alias(f"{c}{n}")
-        for n, name in enumerate(names) for c in ("value", "decay")],
-        *bits(lambda n: F.bool_or(F.col("run") == names[n]), "used"))
-
-    pairs = (listed.select("user_id", "items", F.explode(F.filter("items", lambda i: i["hit"])).alias("own"))
-             .select("user_id", "own", F.explode("items").alias("other")))
-    # By how much the other item leads does not depend on the configuration, up to each run's value and decay.
-    lead = [(F.when(F.col(f"other.r{n}").isNotNull(), 1).otherwise(0) - F.when(F.col(f"own.r{n}").isNotNull(), 1).otherwise(0))
-            .cast("long").alias(f"more{n}") for n in runs]
-    lead += [(F.coalesce(f"other.r{n}", F.lit(0)) - F.coalesce(f"own.r{n}", F.lit(0))).cast("long").alias(f"later{n}") for n in runs]
-    compared = pairs.select("user_id", F.col("own.item_id").alias("item_id"), (F.col("other.item_id") <= F.col("own.item_id")).alias("first"),
-                            *bits(lambda n: F.col(f"own.r{n}").isNotNull(), "own_runs"),
-                            *bits(lambda n: F.col(f"other.r{n}").isNotNull(), "other_runs"), *lead)
-    ahead_by = reduce(add, [F.col(f"more{n}") * F.col(f"value{n}") - F.col(f"later{n}") * F.col(f"decay{n}") for n in runs])
-    # An item does as well as itself, so the best one has rank 1.
-    ahead = compared.join(F.broadcast(settings), meets("own_runs") & meets("other_runs")
-                          & (ahead_by >= F.when(F.col("first"), 0).otherwise(1)))
-    hits = (ahead.groupBy("user_id", "config_id", "item_id").agg(F.count(F.lit(1)).cast("int").alias("rank"))
-            .where(F.col("rank") <= k))
-    cum = F.row_number().over(Window.partitionBy("user_id", "config_id").orderBy("rank")).cast("double")
-    ranked = hits.select("config_id", "user_id", "rank", F.lit(True).alias("hit"), cum.alias("cum"))
-    per_user = metrics_from_ranked(ranked, truth_sizes(truth), ["config_id"], cutoff)
-    totals = per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
-    return configs.select("config_id").distinct().join(totals, "config_id", "left").select(
-        "config_id", F.coalesce("competition_score", F.lit(0.0)).cast("double").alias("competition_score"))
-
-
-def marked_entries(first: DataFrame, truth: DataFrame, partitions: int | None = None) -> DataFrame:
-    """First-occurrence entries with ``hit``, dealt by member; members whom no run hits are left out.
-
-    Such members score 0 in every fusion of the runs.
+    return score_members(listed.join(truth_sizes(truth), "user_id"), configs, names, k, cutoff)
+
+
+def score_members(listed: DataFrame, configs: DataFrame, names: Sequence[str], k: int = 30, cutoff: int = 30) -> DataFrame:
+    """:func:`score_settings` of members that carry the size ``n`` of their truth.
+
+    Only hits earn points, and a hit's rank is the number of the member's
+    items that do at least as well. So no list is sorted, no row is multiplied,
+    and a task returns one sum per configuration and batch of members. The
+    configurations, a parameter table, are read by the driver.
     """
-    marked = first.join(truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
-    marked = colocate(marked.withColumn("hit", F.coalesce("hit", F.lit(False))), partitions)
-    any_hit = F.max("hit").over(Window.partitionBy("user_id"))
-    return marked.withColumn("any_hit", any_hit).where("any_hit").drop("any_hit")
-
-
-def score_configurations(entries: DataFrame, truth: DataFrame, k: int = 30, cutoff: int = 30) -> DataFrame:
-    """``config_id, competition_score`` of fusing ``config_id, user_id, item_id, term, hit`` by the sum of terms."""
-    fused = entries.groupBy("config_id", "user_id", "item_id").agg(
-        F.sum("term").alias("score"), F.max("hit").alias("hit"))
-    w = Window.partitionBy("config_id", "user_id").orderBy(F.col("score").desc(), F.col("item_id"))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    top = (fused.select("config_id", "user_id", "hit",
-                        F.row_number().over(w).cast("int").alias("rank"),
-                        F.sum(F.col("hit").cast("int")).over(running).cast("double").alias("cum"))
-           .where(F.col("rank") <= k))
-    per_user = metrics_from_ranked(top, truth_sizes(truth), ["config_id"], cutoff)
-    return per_user.groupBy("config_id").agg(F.sum("challenge").alias("competition_score"))
+    spark = listed.sparkSession
+    rows = configs.collect()
+    ids = sorted({r["config_id"] for r in rows})
+    used, value, decay = (np.zeros((len(names), len(ids)), np.int64) for _ in range(3))
+    for r in rows:
+        at = names.index(r["run"]), ids.index(r["config_id"])
+        used[at], value[at], decay[at] = 1, r["value"], r["decay"]
+
+    def earned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _points(batch["items"], batch["n"].to_numpy(), used, value, decay, k, cutoff)
+            yield pa.RecordBatch.from_pydict({"setting": np.arange(len(ids), dtype=np.int32), "points": points})
+
+    totals = (listed.select("items", "n").mapInArrow(earned, "setting int, points double")
+              .groupBy("setting").agg(F.sum("points").alias("competition_score")))
+    numbered = spark.createDataFrame(list(enumerate(ids)), StructType([
+        StructField("setting", IntegerType()), configs.schema["config_id"]]))
+    return numbered.join(totals, "setting", "left").select(
+        "config_id", F.coalesce("competition_score", F.lit(0.0)).alias("competition_score"))
+
+
+def _points(items: pa.ListArray, sizes: np.ndarray, used: np.ndarray, value: np.ndarray, decay: np.ndarray, k: int,
+            cutoff: int) -> np.ndarray:
+    """Challenge points of all members under every configuration, a column of ``used``, ``value`` and ``decay``."""
+    entries, ends = items.flatten(), np.cumsum(items.value_lengths().to_numpy())
+    item, hit = entries.field("item_id").to_numpy(), entries.field("hit").to_numpy(zero_copy_only=False)
+    ranks = np.stack([entries.field(f"r{n}").fill_null(0).to_numpy() for n in range(len(used))], axis=1)
+    # Products of doubles are much faster, and exact as long as no score needs more than 53 bits.
+    largest = np.abs(value).sum(0).max() + int(ranks.max(initial=0)) * int(np.abs(decay).sum(0).max())
+    kind = np.float64 if largest < 2 ** 53 else np.int64
+    terms, used = np.concatenate([value, -decay]).astype(kind), used.astype(np.float64)
+    total = np.zeros(used.shape[1])
+    for start, end, size in zip(np.concatenate([[0], ends[:-1]]), ends, sizes):
+        rank, ids = ranks[start:end], item[start:end]
+        lists = rank > 0
+        score = np.concatenate([lists, rank], axis=1).astype(kind) @ terms
+        takes_part = lists.astype(np.float64) @ used > 0
+        places = []
+        for own in np.flatnonzero(hit[start:end]):
+            # Of equal scores the smaller id comes first. An item does as well as itself, so the best one has rank 1.
+            ahead = takes_part & (score >= score[own] + (ids > ids[own])[:, None])
+            place = np.count_nonzero(ahead, axis=0)
+            places.append(np.where(takes_part[own] & (place <= k), place, np.iinfo(np.int64).max))
+        hits = {at: np.count_nonzero(np.stack(places) <= at, axis=0) for at in (2, 4, 6, 20, cutoff)}
+        total += challenge_points(hits[2] / 2, hits[4] / 4, hits[6] / 6, hits[20] / 20, hits[cutoff] > 0,
+                                  hits[cutoff] / min(size, cutoff))
+    return total
 
 
 def rank_configurations(scores: DataFrame) -> DataFrame:

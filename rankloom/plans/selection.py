@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from rankloom.functions.exact import fixed, fixed_from_double
 from rankloom.functions.weeks import iso_week_columns
 from rankloom.operators.fusion import colocate, fuse_linear, fuse_terms
-from rankloom.operators.metrics import per_user_metrics, summarize
-from rankloom.operators.stacking import marked_entries, score_configurations
+from rankloom.operators.metrics import per_user_metrics, summarize, truth_sizes
+from rankloom.operators.stacking import member_items, score_members
 from rankloom.operators.topk import top_k_by_score
 from rankloom.plans.inputs import TEN_RUNS, Inputs
 from rankloom.session import job_folder, materialize
@@ -26,33 +26,28 @@ def greedy_run_selection(spark: SparkSession, data_dir: str, out_dir: str | None
     """Start with the best submitted run and keep adding the one that raises the ensemble's challenge score most.
 
     Returns ``step, run, competition_score`` until no run raises the score.
-    Every step scores all remaining runs in one plan: the sums of the runs
-    already chosen are kept, and each candidate's entries are added to a copy
-    of them. The chosen set's fused lists are written as a submission file.
+    What the runs list for a member is gathered into one row and stored, and
+    every step scores all remaining runs in one pass over these rows. The
+    chosen set's fused lists are written as a submission file.
     """
     inputs = Inputs(spark, data_dir)
     runs = materialize(inputs.learner_runs)
     truth = materialize(inputs.truth)
     value, decay = map(fixed, GREEDY_PARAMS)
-    term = F.lit(value) - F.col("rank").cast("long") * F.lit(decay)
-    entries = materialize(marked_entries(first_occurrences(runs), truth).withColumn("term", term))
-    left = sorted((r.run for r in runs.select("run").distinct().collect()), key=str.encode)
-    steps, best, sums = [], 0.0, None
+    names = sorted((r.run for r in runs.select("run").distinct().collect()), key=str.encode)
+    listed = materialize(member_items(first_occurrences(runs), truth, names).join(truth_sizes(truth), "user_id"))
+    left, steps, best = list(names), [], 0.0
     while left:
-        tried = entries.where(F.col("run").isin(left)).select(F.col("run").alias("config_id"), "user_id", "item_id", "term", "hit")
-        if sums is not None:
-            names = F.explode(F.array(*map(F.lit, left)))
-            tried = tried.unionByName(sums.select(names.alias("config_id"), "user_id", "item_id", "term", "hit"))
-        scores = {r.config_id: round(r.competition_score, 6) for r in score_configurations(tried, truth, k).collect()}
-        run = max(left, key=lambda r: scores.get(r, 0.0))  # the first name of equal ones
-        if scores.get(run, 0.0) <= best:
+        chosen = [run for _, run, _ in steps]
+        tried = spark.createDataFrame([(run, member, value, decay) for run in left for member in [*chosen, run]],
+                                      "config_id string, run string, value long, decay long")
+        scores = {r.config_id: round(r.competition_score, 6) for r in score_members(listed, tried, names, k).collect()}
+        run = max(left, key=scores.get)  # the first name of equal ones
+        if scores[run] <= best:
             break
         best = scores[run]
         left.remove(run)
         steps.append((len(steps) + 1, run, best))
-        own = entries.where(F.col("run") == run).select("user_id", "item_id", "term", "hit")
-        both = own if sums is None else sums.unionByName(own)
-        sums = materialize(both.groupBy("user_id", "item_id").agg(F.sum("term").alias("term"), F.max("hit").alias("hit")))
     if steps:
         fused = fuse_linear(runs, {run: GREEDY_PARAMS for _, run, _ in steps}, k)
         write_submissions(fused.withColumn("run", F.lit("greedy_selection")), out_dir or job_folder(spark, "greedy_selection"))

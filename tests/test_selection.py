@@ -59,6 +59,21 @@ def test_a_run_left_out_takes_no_part_among_many(spark):
     assert got == {"last": pytest.approx(57 + 1 / 6), "both": pytest.approx(47 + 1 / 6), "none": 0.0}
 
 
+def test_configurations_are_scored_without_multiplying_rows(spark, capsys):
+    from rankloom.operators.stacking import member_items, score_settings
+    # Item 1 is always first. Item 7 leads by one unit or is behind by one, which doubles could not tell apart.
+    names, rows = ["a", "b", "c"], [("a", 1, 9, 1), ("b", 1, 7, 1), ("c", 1, 1, 1)]
+    entries = spark.createDataFrame(rows, "run string, user_id long, item_id long, rank int")
+    truth = spark.createDataFrame([(1, 9)], "user_id long, item_id long")
+    configs = spark.createDataFrame([(c, run, value, 0) for c, lead in ((1, 1), (2, -1))
+                                     for run, value in (("a", 2 ** 60), ("b", 2 ** 60 + lead), ("c", 2 ** 61))],
+                                    "config_id int, run string, value long, decay long")
+    scores = score_settings(member_items(entries, truth, names), truth, configs, names)
+    assert {r.config_id: r.competition_score for r in scores.collect()} == {1: pytest.approx(47 + 1 / 6), 2: pytest.approx(57 + 1 / 6)}
+    scores.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_learned_lists_beat_voting_and_ignore_their_own_truth(spark, monkeypatch):
     d = scale_dir("0.01")
     inputs = Inputs(spark, d)
