@@ -191,7 +191,8 @@ def _best_of_layer(spark: SparkSession, runs: DataFrame, truth: DataFrame, names
     table, _ = _grid(spark, layer_runs, truth, names, values, decays)
     # One row: the position-1 configuration of a table with one row per configuration.
     best = table.where(F.col("position") == 1).first()
-    evaluation = fuse_evaluation(layer_runs, eval_scores, None, max_rank=None, keep_last=True)
+    # Scored below, and returned if it wins.
+    evaluation = materialize(fuse_evaluation(layer_runs, eval_scores, None, max_rank=None, keep_last=True))
     # The grid already scored the winning configuration's lists.
     lin_score = round(best.competition_score, 6)
     ev_score = round(list_score(evaluation, truth).first()[0], 6)

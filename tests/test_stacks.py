@@ -55,6 +55,16 @@ def test_select_best_is_consistent(spark, grid):
         assert best["config_id"].isna().all()
 
 
+def test_a_winning_evaluation_fusion_is_computed_once(spark, capsys):
+    # One run lists the only hit first, so no configuration can beat the other fusion.
+    runs = spark.createDataFrame([("a", 1, 9, 1), ("a", 1, 5, 2)], "run string, user_id long, item_id long, rank int")
+    truth = spark.createDataFrame([(1, 9)], "user_id long, item_id long")
+    variant, _, lists = stacks._best_of_layer(spark, runs, truth, ["a"], {"a": 1.0}, (1,), (0.001,))
+    assert variant == "evaluation" and [r.item_id for r in lists.orderBy("rank").collect()] == [5, 9]
+    lists.explain()
+    assert "Window" not in capsys.readouterr().out
+
+
 def test_layered_linear_is_fusion_of_layer_outputs(spark):
     """Layer 3 equals a plain linear fusion of the history runs and layer 2's order."""
     inputs = Inputs(spark, scale_dir("0.01"))
