@@ -16,6 +16,7 @@ from pyspark.sql.functions import sum as _sum
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
+from rankloom.operators.fusion import colocate
 from rankloom.session import data_path
 
 
@@ -83,7 +84,8 @@ class CompactedLog:
         if base is not None:
             snap = self.compacted.read()
             parts = snap.where(snap.batch_id == base).select(*self.schema_names()).unionByName(parts)
-        return parts.groupBy(*self.keys).agg(_sum(self.value).alias(self.value))
+        # Dealt into parts that don't grow with the log.
+        return colocate(parts, keys=self.keys).groupBy(*self.keys).agg(_sum(self.value).alias(self.value))
 
     def schema_names(self) -> list[str]:
         return self.deltas.schema.fieldNames()

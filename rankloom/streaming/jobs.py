@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, IntegerType, LongType, StringType, StructField, StructType)
 
 from rankloom.functions.weeks import iso_week_columns
+from rankloom.operators.fusion import colocate
 from rankloom.operators.history import eligible
 from rankloom.operators.topk import top_k_by_score
 from rankloom.plans.evaluation import LEDGER_COLUMNS, run_summary, upsert_ledger
@@ -143,7 +144,8 @@ def streaming_posting_response(spark: SparkSession, data_dir: str, state_dir: st
         log = CompactedLog(spark, f"{root}/{table}", MET_SCHEMA, MET_KEYS, "n", every=compact_every)
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            log.write(meetings(batch).where("user_id IS NOT NULL").groupBy(*MET_KEYS)
+            known = colocate(meetings(batch).where("user_id IS NOT NULL"), keys=MET_KEYS)
+            log.write(known.groupBy(*MET_KEYS)
                       .agg(F.count(F.lit(1)).alias("n")), batch_id)
 
         run_until_caught_up(table_stream(spark, data_dir, table, files_per_batch), handle, f"{root}/{table}-checkpoint")

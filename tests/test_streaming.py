@@ -119,3 +119,15 @@ def test_compaction_survives_a_crash_while_it_is_written(spark, scratch_dir):
     assert total() == 120  # an unfinished compaction is passed over
     log.write(batch, 2)
     assert total() == 120
+
+
+def test_a_large_log_is_summed_in_parts_that_do_not_grow(spark, scratch_dir, monkeypatch):
+    from rankloom.operators import fusion
+    from rankloom.streaming.batchlog import CompactedLog
+    monkeypatch.setattr(fusion, "MOST_ENTRIES", 10)
+    log = CompactedLog(spark, scratch_dir, spark.range(0).selectExpr("id AS k", "id AS n").schema, ["k"], "n")
+    for batch in range(2):
+        log.write(spark.range(500).selectExpr("id AS k", "id AS n"), batch)
+    summed = log.read()
+    assert summed.rdd.getNumPartitions() == 100
+    assert {r.k: r.n for r in summed.collect()} == {k: 2 * k for k in range(500)}
