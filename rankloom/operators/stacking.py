@@ -18,7 +18,6 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from rankloom.functions.exact import fixed
 from rankloom.operators.fusion import colocate
 from rankloom.operators.metrics import challenge_points, per_user_metrics, truth_sizes
-from rankloom.sources.runs import first_occurrences
 
 
 #: Most tasks of one grid search.
@@ -74,7 +73,6 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
     Returns ``config_id, competition_score``.
     """
     spark = runs.sparkSession
-    first = first_occurrences(runs)
     n_configs = 1
     if partitions is None:
         # Two scalars: the configuration count and the layer's entry count
@@ -88,22 +86,23 @@ def grid_search(runs: DataFrame, truth: DataFrame, configs: DataFrame, k: int =
         return union_runs([grid_search(runs, truth, configs.where(F.pmod("config_id", F.lit(groups)) == g), k, cutoff,
                                        MOST_TASKS) for g in range(groups)])
     names = sorted(r.run for r in configs.select("run").distinct().collect())
-    return score_settings(member_items(first, truth, names, partitions), truth, configs, names, k, cutoff)
+    return score_settings(member_items(runs, truth, names, partitions), truth, configs, names, k, cutoff)
 
 
-def member_items(first: DataFrame, truth: DataFrame, names: Sequence[str], partitions: int | None = None) -> DataFrame:
+def member_items(runs: DataFrame, truth: DataFrame, names: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``user_id, items``: what the runs ``names`` list for each member, with ``hit`` and the rank in every run.
 
-    ``first`` holds first occurrences. Ranks are ``r0``, ``r1``... in the order of ``names``, NULL where a run doesn't
-    list the item. Members whom no run hits are left out; they score 0 in every fusion of the runs.
+    Ranks, those of first occurrences, are ``r0``, ``r1``... in the order of ``names``, NULL where a run doesn't list the
+    item. Members whom no run hits are left out; they score 0 in every fusion of the runs. Entries are dealt by member
+    once, and meet each member's truth as one row.
     """
-    marked = first.where(F.col("run").isin(list(names))).join(
-        truth.withColumn("hit", F.lit(True)), ["user_id", "item_id"], "left")
-    ranks = [F.max(F.when(F.col("run") == name, F.col("rank").cast("long"))).alias(f"r{n}") for n, name in enumerate(names)]
-    items = colocate(marked, partitions).groupBy("user_id", "item_id").agg(
-        F.coalesce(F.max("hit"), F.lit(False)).alias("hit"), *ranks)
-    entry = F.struct("item_id", "hit", *[f"r{n}" for n in range(len(names))])
-    return items.groupBy("user_id").agg(F.collect_list(entry).alias("items")).where(F.exists("items", lambda i: i["hit"]))
+    relevant = truth.groupBy("user_id").agg(F.collect_set("item_id").alias("relevant"))
+    entries = colocate(runs.where(F.col("run").isin(list(names)) & F.col("item_id").isNotNull()), partitions)
+    ranks = [F.min(F.when(F.col("run") == name, F.col("rank").cast("long"))).alias(f"r{n}") for n, name in enumerate(names)]
+    entry = F.struct("item_id", *[f"r{n}" for n in range(len(names))])
+    listed = entries.groupBy("user_id", "item_id").agg(*ranks).groupBy("user_id").agg(F.collect_list(entry).alias("items"))
+    marked = F.transform("items", lambda i: i.withField("hit", F.array_contains("relevant", i["item_id"])))
+    return listed.join(relevant, "user_id").select("user_id", marked.alias("items")).where(F.exists("items", lambda i: i["hit"]))
 
 
 def score_settings(listed: DataFrame, truth: DataFrame, configs: DataFrame, names: Sequence[str], k: int = 30,

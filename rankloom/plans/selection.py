@@ -35,7 +35,7 @@ def greedy_run_selection(spark: SparkSession, data_dir: str, out_dir: str | None
     truth = materialize(inputs.truth)
     value, decay = map(fixed, GREEDY_PARAMS)
     names = sorted((r.run for r in runs.select("run").distinct().collect()), key=str.encode)
-    listed = materialize(member_items(first_occurrences(runs), truth, names).join(truth_sizes(truth), "user_id"))
+    listed = materialize(member_items(runs, truth, names).join(truth_sizes(truth), "user_id"))
     left, steps, best = list(names), [], 0.0
     while left:
         chosen = [run for _, run, _ in steps]

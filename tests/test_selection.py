@@ -74,6 +74,18 @@ def test_configurations_are_scored_without_multiplying_rows(spark, capsys):
     assert "Generate" not in capsys.readouterr().out
 
 
+def test_run_entries_are_dealt_once_for_scoring(spark, capsys):
+    from rankloom.operators.stacking import member_items
+    entries = spark.createDataFrame([("a", 1, 9, 4), ("a", 1, 9, 2), ("a", 1, None, None), ("b", 1, 7, 1), ("b", 2, 7, 1)],
+                                    "run string, user_id long, item_id long, rank int")
+    listed = member_items(entries, spark.createDataFrame([(1, 9), (2, 5)], "user_id long, item_id long"), ["a", "b"], 5)
+    (row,) = listed.collect()
+    assert row.user_id == 1 and {(i.item_id, i.r0, i.r1, i.hit) for i in row["items"]} == {(9, 2, None, True), (7, None, 1, False)}
+    listed.explain()
+    plan = capsys.readouterr().out.split("Initial Plan")[-1]
+    assert "hashpartitioning(user_id" in plan and not [line for line in plan.splitlines() if "hashpartitioning" in line and "item_id" in line]
+
+
 def test_learned_lists_beat_voting_and_ignore_their_own_truth(spark, monkeypatch):
     d = scale_dir("0.01")
     inputs = Inputs(spark, d)
